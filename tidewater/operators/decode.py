@@ -83,6 +83,7 @@ def decode_by_schema_id(
     id_col: str = "schema_id",
     error_col: str = "error",
     reader_for_id: dict[int, Node] | None = None,
+    unwrap_for_id: dict[int, str] | None = None,
 ) -> DataFrame:
     """Append ``id_col``, ``error_col`` and ``out_col`` decoded with the header's writer schema.
 
@@ -90,13 +91,19 @@ def decode_by_schema_id(
     unknown_schema, incompatible_schema, malformed. Header checks are native
     expressions; only messages that pass them reach the Avro kernel.
     ``reader_for_id`` overrides the reader per writer id (a reader that follows
-    the header, as for topics carrying several record types).
+    the header, as for topics carrying several record types); ``unwrap_for_id``
+    names a top-level record field whose value is kept instead of the record,
+    so that a wrapper record and its bare members decode to one shape.
     """
     reader_for_id = reader_for_id or {}
+    unwrap = {sid: readers_field for sid, readers_field in (unwrap_for_id or {}).items()}
     readers: dict[int, Node] = {sid: reader_for_id.get(sid, reader) for sid in registry.ids}
     known = registry.ids
     readable = [sid for sid in known if sid in registry.readable_ids(readers[sid])]
     specs = {sid: (registry.inlined_json(sid), _schema_text(readers[sid])) for sid in readable}
+    unwrap_pos = {
+        sid: [f.name for f in readers[sid].fields].index(name) for sid, name in unwrap.items() if sid in specs
+    }
     out_type = spark_type(reader)
     arrow_type = to_arrow_type(out_type)
 
@@ -119,8 +126,10 @@ def decode_by_schema_id(
             for i, err in enumerate(errors):
                 if err is not None:
                     continue
+                sid = ids[i]
                 try:
-                    out[i] = decode(fns[ids[i]], values[i], E.HEADER_BYTES)
+                    v = decode(fns[sid], values[i], E.HEADER_BYTES)
+                    out[i] = v[unwrap_pos[sid]] if sid in unwrap_pos else v
                 except Malformed:
                     errors[i] = E.MALFORMED
                 except Incompatible:

@@ -42,11 +42,12 @@ def _schema_text(node: Node) -> str:
     return json.dumps(to_json(node))
 
 
-def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip: int = 0) -> DataFrame:
+def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip: int = 0, exact: bool = False) -> DataFrame:
     """Append ``out_col``: each value decoded with ``schema`` after skipping ``skip`` bytes.
 
     A null value, too few bytes, or bytes that are not one datum give null.
-    Bytes after a complete datum are ignored.
+    Bytes after a complete datum are ignored, unless ``exact`` asks that the
+    datum use every byte (a stricter test for bytes of unknown origin).
     """
     text = _schema_text(schema)
     out_type = spark_type(schema)
@@ -65,9 +66,15 @@ def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip
                     append(None)
                     continue
                 try:
-                    append(decode(fn, v, skip))
+                    if exact:
+                        value, end = fn(v, skip)
+                        append(value if end == len(v) else None)
+                    else:
+                        append(decode(fn, v, skip))
                 except (Malformed, Incompatible):
                     append(None)
+                except (IndexError, ValueError, OverflowError, RecursionError, MemoryError):
+                    append(None)
             arr = pa.array(out, type=arrow_type)
             yield pa.RecordBatch.from_arrays(batch.columns + [arr], names=batch.schema.names + [out_col])
 

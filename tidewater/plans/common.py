@@ -57,3 +57,10 @@ def finite(c: Column | str) -> Column:
 def utc_instant(text: str) -> Column:
     """A timestamp literal read as UTC wall-clock time (``2026-03-05 00:00:00``)."""
     return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

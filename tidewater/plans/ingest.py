@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.routing import DLQ, RAW, ZONE_COLUMNS, ingest_transform
+from tidewater.functions import envelope as E
+from tidewater.operators.decode import decode_fixed, distinct_messages
+from tidewater.operators.routing import DLQ, ORDER_FIELDS, RAW, ZONE_COLUMNS, ingest_transform
 from tidewater.plans import common as C
-from tidewater.session import work_dir
-from tidewater.sources.log import read_log_stream
+from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
+from tidewater.session import checkpoint_root, work_dir
+from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
 from tidewater.streaming.ingest import run_stream_ingest
 
@@ -144,3 +147,133 @@ def ingest_retry_duplicates(spark: SparkSession, sf_dir: str, split: str = "2026
         spark.read.parquet(dlq_path).withColumn("zone", F.lit(DLQ))
     )
     return stored.groupBy("zone", *ZONE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# ------------------------------------------------------------ registry-checked ingest
+
+VALIDATED_COLUMNS = [
+    "zone", "topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "value",
+    "order_index", "order_id", "customer", "description", "price", "products",
+]
+
+
+def validated_rows(messages: DataFrame, reg) -> DataFrame:
+    """Messages -> zone rows decoded by header id into v2 shape, errors and full bytes kept."""
+    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID))
+    rows = decoded.select(
+        "topic", "partition", "offset", E.key_decode("key").alias("key"), "timestamp", "schema_id", "error", "value",
+        F.posexplode_outer("records").alias("order_index", "record"),
+    ).select(
+        "topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "value", "order_index",
+        *[F.col(f"record.{f}").alias(f) for f in ORDER_FIELDS],
+    )
+    zone = F.when(F.col("order_id").isNotNull(), F.lit(RAW)).otherwise(F.lit(DLQ))
+    return rows.withColumn("zone", zone).select(*VALIDATED_COLUMNS)
+
+
+def validated_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest checking each header against the registry; failures go to the DLQ with a reason and the original bytes."""
+    root = work_dir(spark, "validated_ingest")
+    reg = C.registry(spark, sf_dir)
+    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
+    validated_rows(messages, reg).write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
+    return spark.read.parquet(f"{root}/zones").select(*VALIDATED_COLUMNS)
+
+
+def replay_dead_letters(dlq: DataFrame, reg, bare_schema=None) -> DataFrame:
+    """Re-decode dead-lettered messages with the current registry; returns zone rows with ``replay``.
+
+    Each message is decoded again by its header id. With ``bare_schema``,
+    messages that still have no usable header (a producer that skipped the
+    framing) are tried as one bare datum of that schema that must use every
+    byte. ``replay`` is 'header' or 'bare' for rows that now decode, null for
+    rows that stay dead-lettered.
+    """
+    messages = dlq.select(*MESSAGE_COLUMNS).distinct()
+    again = validated_rows(messages, reg)
+    if bare_schema is None:
+        return again.withColumn("replay", F.when(F.col("zone") == RAW, F.lit("header")))
+    headerless = again.where((F.col("zone") == DLQ) & F.col("error").isin(E.BAD_MAGIC, E.TOO_SHORT))
+    keep = again.join(headerless.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+    bare = decode_fixed(
+        headerless.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "value"),
+        "value", bare_schema, "records", exact=True,
+    )
+    bare_rows = bare.select(
+        "topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "value",
+        F.posexplode_outer("records").alias("order_index", "record"),
+    ).select(
+        "topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "value", "order_index",
+        *[F.col(f"record.{f}").alias(f) for f in ORDER_FIELDS],
+    )
+    moved = F.col("order_id").isNotNull()
+    bare_rows = bare_rows.withColumn("zone", F.when(moved, F.lit(RAW)).otherwise(F.lit(DLQ))).withColumn(
+        "error", F.when(moved, F.lit(None).cast("string")).otherwise(F.col("error"))
+    ).withColumn("replay", F.when(moved, F.lit("bare")))
+    return keep.withColumn("replay", F.when(F.col("zone") == RAW, F.lit("header"))).unionByName(
+        bare_rows.select(*VALIDATED_COLUMNS, "replay")
+    )
+
+
+def dlq_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest with registry checks, then replay the DLQ and move messages that now decode to the raw zone.
+
+    The replay reads the dead-letter zone back from storage, decodes each
+    message again with the registry as it is now, and treats messages with no
+    header as bare datums of the subject's latest order schema. Rows that now
+    decode are appended to the raw zone; the rest form the new DLQ. Returns
+    every replayed message's rows with ``replay`` ('header', 'bare' or null).
+    """
+    root = work_dir(spark, "dlq_replay")
+    reg = C.registry(spark, sf_dir)
+    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
+    validated_rows(messages, reg).write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
+    dlq = spark.read.parquet(f"{root}/zones").where(F.col("zone") == DLQ)
+    replayed = replay_dead_letters(dlq, reg, reg.node(reg.latest("shop.orders-value").schema_id))
+    replayed.write.mode("append").partitionBy("zone").parquet(f"{root}/replayed")
+    out = spark.read.parquet(f"{root}/replayed")
+    out.where(F.col("zone") == RAW).drop("replay").write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
+    return out.select(*VALIDATED_COLUMNS, "replay")
+
+
+# ------------------------------------------------------------ idempotent ingest
+
+IDEMPOTENT_KEY = ["topic", "partition", "offset", "order_index"]
+
+
+def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Merge zone rows into ``root`` so that repeated rows and retried batches never duplicate.
+
+    The root is partitioned by zone, topic and partition. A merge reads the
+    stored rows of the log partitions the new rows touch, keeps one row per
+    (topic, partition, offset, order_index), cuts the lineage with a
+    checkpoint, and overwrites only those partitions (dynamic overwrite).
+    """
+    parts = ["zone", "topic", "partition"]
+    incoming = rows
+    if C.path_exists(spark, f"{root}/_SUCCESS"):
+        touched = rows.select("topic", "partition").distinct()
+        stored = spark.read.parquet(root).join(touched, ["topic", "partition"], "left_semi")
+        incoming = stored.select(*rows.columns).unionByName(rows)
+    checkpoint_root(spark)
+    merged = incoming.dropDuplicates(IDEMPOTENT_KEY).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(root)
+    )
+    return spark.read.parquet(root)
+
+
+def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest with the fixed decode so that repeated log rows and reruns never duplicate zone rows."""
+    root = work_dir(spark, "idempotent_ingest")
+    reg = C.registry(spark, sf_dir)
+    messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
+    rows = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), with_index=True)
+    stored = idempotent_merge(spark, f"{root}/zones", rows)
+    return stored.select(*IDEMPOTENT_COLUMNS)
+
+
+IDEMPOTENT_COLUMNS = ["zone"] + ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]

@@ -144,24 +144,6 @@ def decode_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def header_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five-byte header of every message: length, magic byte, schema id and whether it is usable.
-
-    The header fields are computed before the dedup, so the shuffle carries a
-    few small columns instead of the message bytes.
-    """
-    fields = C.both_logs(spark, sf_dir).select(
-        "topic",
-        "partition",
-        "offset",
-        E.value_length("value").alias("value_length"),
-        E.header_magic("value").alias("magic"),
-        E.header_schema_id("value").alias("schema_id"),
-        E.header_ok("value").alias("header_ok"),
-    )
-    return fields.distinct()
-
-
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per product line of each order, ``line_index`` from 0; orders without products give none."""
     return orders.select(

@@ -46,6 +46,24 @@ def topic_replay(spark: SparkSession, sf_dir: str, topic: str = "shop.orders", e
     return replay(C.order_log(spark, sf_dir), topic, end_offset)
 
 
+def header_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five-byte header of every message: length, magic byte, schema id and whether it is usable.
+
+    The header fields are computed before the dedup, so the shuffle carries a
+    few small columns instead of the message bytes.
+    """
+    fields = C.both_logs(spark, sf_dir).select(
+        "topic",
+        "partition",
+        "offset",
+        E.value_length("value").alias("value_length"),
+        E.header_magic("value").alias("magic"),
+        E.header_schema_id("value").alias("schema_id"),
+        E.header_ok("value").alias("header_ok"),
+    )
+    return fields.distinct()
+
+
 def topic_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Topics with messages in the logs, with partition and message counts."""
     per_partition = positions(C.both_logs(spark, sf_dir)).groupBy("topic", "partition").agg(
@@ -265,3 +283,116 @@ def compact(msgs: DataFrame) -> DataFrame:
 def topic_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each topic compacted to the latest value per key, as a compacted topic keeps it."""
     return compact(positions(C.both_logs(spark, sf_dir), "key", "timestamp", "value"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their names)
+# that state what the jobs above return; tests compare each job with its SQL.
+
+_BOTH_LOGS = "(SELECT * FROM order_log UNION ALL SELECT * FROM mixed_log)"
+_HEADER_ID = "TRY_CAST('0x' || substr(hex(value), 3, 8) AS BIGINT)"
+_FRAMED_ID = (
+    f"CASE WHEN octet_length(value) > 5 AND substr(hex(value), 1, 2) = '00' AND {_HEADER_ID} <= 2147483647 "
+    f"THEN CAST({_HEADER_ID} AS INTEGER) END"
+)
+
+HEADER_PARSE_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset",
+  CAST(octet_length(value) AS INTEGER) AS value_length,
+  CASE WHEN octet_length(value) >= 1 THEN TRY_CAST('0x' || substr(hex(value), 1, 2) AS INTEGER) END AS magic,
+  CASE WHEN octet_length(value) >= 5 AND {_HEADER_ID} <= 2147483647 THEN CAST({_HEADER_ID} AS INTEGER) END AS schema_id,
+  COALESCE(octet_length(value) > 5 AND substr(hex(value), 1, 2) = '00' AND {_HEADER_ID} <= 2147483647, false) AS header_ok
+FROM {_BOTH_LOGS}
+"""
+
+TOPIC_LIST_SQL = f"""
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM {_BOTH_LOGS})
+SELECT topic, count(DISTINCT "partition") AS n_partitions, count(*) AS n_messages FROM p GROUP BY topic
+"""
+
+SUBJECT_LATEST_VERSION_SQL = """
+SELECT subject, version, schema_id, schema_json, n_versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY version DESC) AS rn,
+         count(*) OVER (PARTITION BY subject) AS n_versions
+  FROM registry_schemas) WHERE rn = 1
+"""
+
+SCHEMA_USAGE_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", {_FRAMED_ID} AS sid FROM {_BOTH_LOGS}),
+c AS (SELECT sid AS schema_id, count(*) AS n FROM m WHERE sid IS NOT NULL GROUP BY sid),
+r AS (SELECT schema_id, subject, version, version = max(version) OVER (PARTITION BY subject) AS is_latest FROM registry_schemas)
+SELECT r.schema_id, subject, version, is_latest, coalesce(c.n, 0) AS n_messages FROM r LEFT JOIN c USING (schema_id)
+UNION ALL
+SELECT schema_id, NULL, NULL, NULL, n FROM c WHERE schema_id NOT IN (SELECT schema_id FROM registry_schemas)
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM {_BOTH_LOGS} GROUP BY ALL),
+gt AS (SELECT DISTINCT group_id, topic FROM reader_offsets),
+lc AS (SELECT group_id, topic, "partition", committed_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM reader_offsets) WHERE rn = 1)
+SELECT gt.group_id, e.topic, e."partition", e.end_offset, lc.committed_offset,
+       e.end_offset - coalesce(lc.committed_offset, 0) AS lag
+FROM gt JOIN ends e ON gt.topic = e.topic
+LEFT JOIN lc ON lc.group_id = gt.group_id AND lc.topic = e.topic AND lc."partition" = e."partition"
+"""
+
+KEY_MESSAGE_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, coalesce(octet_length(value), 0) AS n_bytes FROM order_log),
+k AS (SELECT key, count(*) AS n_messages, sum(n_bytes) AS total_bytes FROM m GROUP BY key)
+SELECT key, n_messages, n_messages / (SELECT count(*) FROM m) AS share, CAST(total_bytes AS BIGINT) AS total_bytes
+FROM k ORDER BY n_messages DESC, key ASC NULLS LAST LIMIT 20
+"""
+
+PARTITION_OFFSET_AUDIT_SQL = f"""
+SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing,
+       count(*) - count(DISTINCT "offset") AS n_repeated
+FROM {_BOTH_LOGS} GROUP BY topic, "partition"
+"""
+
+LOG_EXACT_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM order_log GROUP BY ALL HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, value FROM order_log WHERE value IS NOT NULL),
+g AS (SELECT *, min("offset") OVER (PARTITION BY topic, "partition", key, value) AS first_offset FROM m)
+SELECT topic, "partition", "offset", first_offset FROM g WHERE "offset" > first_offset
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM {_BOTH_LOGS}),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water FROM m)
+SELECT topic, "partition", "offset", "timestamp", high_water,
+       CAST(floor((epoch_us(high_water) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness_seconds
+FROM h WHERE epoch_us(high_water) - epoch_us("timestamp") > 3600000000
+"""
+
+MESSAGE_SIZE_STATS_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", {_FRAMED_ID} AS schema_id,
+                  CAST(octet_length(value) AS BIGINT) AS n FROM {_BOTH_LOGS} WHERE value IS NOT NULL)
+SELECT topic, schema_id, count(*) AS n_messages, CAST(min(n) AS INTEGER) AS min_bytes,
+       CAST(max(n) AS INTEGER) AS max_bytes, CAST(sum(n) AS BIGINT) AS total_bytes, sum(n) / count(*) AS avg_bytes
+FROM m GROUP BY topic, schema_id
+"""
+
+SCHEMA_VERSION_MIX_BY_DAY_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+                  {_FRAMED_ID} AS schema_id FROM {_BOTH_LOGS}),
+c AS (SELECT day, topic, schema_id, count(*) AS n_messages FROM m GROUP BY ALL)
+SELECT day, topic, schema_id, n_messages, n_messages / sum(n_messages) OVER (PARTITION BY day, topic) AS share FROM c
+"""
+
+TOPIC_COMPACTION_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, "timestamp", value FROM {_BOTH_LOGS} WHERE key IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn FROM m)
+SELECT topic, key, "partition", "offset", "timestamp", value FROM r WHERE rn = 1 AND value IS NOT NULL
+"""
+
+TOPIC_REPLAY_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM order_log WHERE topic = 'shop.orders'
+"""

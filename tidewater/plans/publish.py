@@ -231,3 +231,17 @@ def publish_input_check(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit("line").alias("source"), "order_id", "line_no", "problem"
     )
     return order_problems.unionByName(line_rows)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the problems
+# publish_input_check lists, one row per problem.
+PUBLISH_INPUT_CHECK_SQL = """
+SELECT 'order' AS source, order_id, CAST(NULL AS INTEGER) AS line_no, 'null_customer' AS problem FROM shop_orders WHERE customer IS NULL
+UNION ALL SELECT 'order', order_id, NULL, 'null_description' FROM shop_orders WHERE description IS NULL
+UNION ALL SELECT 'order', order_id, NULL, 'null_price' FROM shop_orders WHERE price IS NULL
+UNION ALL SELECT 'line', order_id, line_no, 'null_line_name' FROM order_products WHERE name IS NULL
+UNION ALL SELECT 'line', order_id, line_no, 'null_line_price' FROM order_products WHERE price IS NULL
+UNION ALL SELECT 'line', order_id, line_no, 'orphan_line' FROM order_products WHERE order_id NOT IN (SELECT order_id FROM shop_orders)
+UNION ALL SELECT 'line', order_id, line_no, 'duplicate_line' FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, line_no, name, price, uuid) AS rn FROM order_products) WHERE rn > 1
+"""

@@ -42,6 +42,22 @@ def _schema_text(node: Node) -> str:
     return json.dumps(to_json(node))
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give CPU-bound Python work at least one task per core.
+
+    A batch input read as fewer partitions than the cluster has cores (one
+    small file, one row group) is spread round-robin over the cores; inputs
+    that already have enough partitions, and streams, are left as they are,
+    so at scale this adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip: int = 0, exact: bool = False) -> DataFrame:
     """Append ``out_col``: each value decoded with ``schema`` after skipping ``skip`` bytes.
 
@@ -49,6 +65,7 @@ def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip
     Bytes after a complete datum are ignored, unless ``exact`` asks that the
     datum use every byte (a stricter test for bytes of unknown origin).
     """
+    df = spread_for_python(df)
     text = _schema_text(schema)
     out_type = spark_type(schema)
     arrow_type = to_arrow_type(out_type)
@@ -114,7 +131,7 @@ def decode_by_schema_id(
     out_type = spark_type(reader)
     arrow_type = to_arrow_type(out_type)
 
-    staged = df.withColumn(id_col, E.header_schema_id(value_col)).withColumn(
+    staged = spread_for_python(df).withColumn(id_col, E.header_schema_id(value_col)).withColumn(
         error_col, E.header_error(value_col, known, readable)
     )
     out_schema = T.StructType(staged.schema.fields + [T.StructField(out_col, out_type, True)])

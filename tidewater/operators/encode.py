@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tidewater.operators.avro_codec import EncodeError, compile_writer
 from tidewater.operators.avro_schema import Node, parse_schema, to_json
+from tidewater.operators.decode import spread_for_python
 from tidewater.session import ship_package
 
 
@@ -31,6 +32,7 @@ def encode_column(df: DataFrame, value_col: str, schema: Node, out_col: str, on_
     """Append ``out_col`` (binary): ``value_col`` encoded as one datum of ``schema``, with no header."""
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
+    df = spread_for_python(df)
     text = json.dumps(to_json(schema))
     out_schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.BinaryType(), True)])
     idx = df.columns.index(value_col)

@@ -108,6 +108,7 @@ def decode_by_schema_id(
     error_col: str = "error",
     reader_for_id: dict[int, Node] | None = None,
     unwrap_for_id: dict[int, str] | None = None,
+    keep_value: bool = False,
 ) -> DataFrame:
     """Append ``id_col``, ``error_col`` and ``out_col`` decoded with the header's writer schema.
 
@@ -118,6 +119,8 @@ def decode_by_schema_id(
     the header, as for topics carrying several record types); ``unwrap_for_id``
     names a top-level record field whose value is kept instead of the record,
     so that a wrapper record and its bare members decode to one shape.
+    The value column is dropped from the output unless ``keep_value``, so the
+    bytes are not sent back from Python when no later step reads them.
     """
     reader_for_id = reader_for_id or {}
     unwrap = {sid: readers_field for sid, readers_field in (unwrap_for_id or {}).items()}
@@ -134,8 +137,9 @@ def decode_by_schema_id(
     staged = spread_for_python(df).withColumn(id_col, E.header_schema_id(value_col)).withColumn(
         error_col, E.header_error(value_col, known, readable)
     )
-    out_schema = T.StructType(staged.schema.fields + [T.StructField(out_col, out_type, True)])
     value_idx = staged.columns.index(value_col)
+    kept = [f for i, f in enumerate(staged.schema.fields) if keep_value or i != value_idx]
+    out_schema = T.StructType(kept + [T.StructField(out_col, out_type, True)])
     id_idx = staged.columns.index(id_col)
     err_idx = staged.columns.index(error_col)
     ship_package(df.sparkSession)
@@ -160,8 +164,11 @@ def decode_by_schema_id(
                     errors[i] = E.INCOMPATIBLE_SCHEMA
             cols = list(batch.columns)
             cols[err_idx] = pa.array(errors, type=pa.string())
+            names = list(batch.schema.names)
+            if not keep_value:
+                del cols[value_idx], names[value_idx]
             cols.append(pa.array(out, type=arrow_type))
-            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names + [out_col])
+            yield pa.RecordBatch.from_arrays(cols, names=names + [out_col])
 
     return staged.mapInArrow(kernel, out_schema)
 

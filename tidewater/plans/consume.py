@@ -22,9 +22,11 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 ORDER_COLUMNS = ["order_id", "customer", "description", "price", "products"]
 
 
-def decode_orders(messages: DataFrame, reg: Registry, reader: Node) -> DataFrame:
+def decode_orders(messages: DataFrame, reg: Registry, reader: Node, keep_value: bool = False) -> DataFrame:
     """Message rows -> message rows with ``schema_id``, ``error`` and ``records`` (the order array)."""
-    return decode_by_schema_id(messages.select(*MESSAGE_COLUMNS), "value", reg, reader, "records")
+    return decode_by_schema_id(
+        messages.select(*MESSAGE_COLUMNS), "value", reg, reader, "records", keep_value=keep_value
+    )
 
 
 def order_rows(decoded: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ VALIDATED_COLUMNS = [
 
 def validated_rows(messages: DataFrame, reg) -> DataFrame:
     """Messages -> zone rows decoded by header id into v2 shape, errors and full bytes kept."""
-    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID))
+    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID), keep_value=True)
     rows = decoded.select(
         "topic", "partition", "offset", E.key_decode("key").alias("key"), "timestamp", "schema_id", "error", "value",
         F.posexplode_outer("records").alias("order_index", "record"),

@@ -19,7 +19,7 @@ from tidewater.operators.decode import decode_by_schema_id
 from tidewater.operators.encode import encode_column
 from tidewater.operators.nest import merge_types, nest_orders
 from tidewater.plans import common as C
-from tidewater.session import checkpoint_root, work_dir
+from tidewater.session import work_dir
 from tidewater.sources.log_sink import append_log, assign_offsets, delivery_report, key_partition, log_end_offsets
 from tidewater.sources.registry import Registry
 
@@ -57,12 +57,22 @@ def encode_orders(nested: DataFrame, schema: Node, topic: str, n_partitions: int
     )
 
 
-def publish(spark: SparkSession, messages: DataFrame, log_path: str, order_col: str) -> DataFrame:
-    """Number ``messages`` after the log's current end, checkpoint them, append them to the log."""
-    checkpoint_root(spark)
-    numbered = assign_offsets(messages, order_col, start=log_end_offsets(spark, log_path)).checkpoint(eager=True)
-    append_log(numbered, log_path)
-    return numbered
+def publish(spark: SparkSession, messages: DataFrame, log_path: str, order_col: str, work: str) -> DataFrame:
+    """Encode once, number after the log's current end, append to the log; returns the published record.
+
+    The encoded messages are staged as a Parquet table under ``work`` so that
+    the numbering's passes over (topic, partition, order) read three narrow
+    columns instead of running the encoder again. The numbered messages are
+    written once as the published record (message position per source row)
+    and the log receives their envelope columns.
+    """
+    messages.write.mode("overwrite").parquet(f"{work}/staged")
+    staged = spark.read.parquet(f"{work}/staged")
+    numbered = assign_offsets(staged, order_col, start=log_end_offsets(spark, log_path))
+    numbered.write.mode("overwrite").parquet(f"{work}/published")
+    published = spark.read.parquet(f"{work}/published")
+    append_log(published, log_path)
+    return published
 
 
 def framed_orders(spark: SparkSession, sf_dir: str, topic: str = "shop.orders.out", n_partitions: int = 6, subject: str = ORDER_SUBJECT):
@@ -80,7 +90,7 @@ def order_publish_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "order_publish_framed")
     messages, quarantined, _ = framed_orders(spark, sf_dir)
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
-    written = publish(spark, messages, f"{root}/log", "order_id")
+    written = publish(spark, messages, f"{root}/log", "order_id", root)
     delivery_report(written).write.mode("append").parquet(f"{root}/delivery_report")
     return written.select("topic", "partition", "offset", "key", "value", "order_id", "n_products")
 
@@ -95,7 +105,7 @@ def order_publish_bare(spark: SparkSession, sf_dir: str) -> DataFrame:
         detail = ", ".join(f"{r['quarantine']}: {r['count']}" for r in bad)
         raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
     messages = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None)
-    written = publish(spark, messages, f"{root}/log", "order_id")
+    written = publish(spark, messages, f"{root}/log", "order_id", root)
     return written.select("topic", "partition", "offset", "key", "value", "order_id")
 
 
@@ -149,7 +159,7 @@ def mixed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages, quarantined = mixed_messages(spark, sf_dir)
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
     log_rows = messages.withColumnRenamed("key", "key_text").withColumnRenamed("key_bytes", "key")
-    written = publish(spark, log_rows, f"{root}/log", "_order")
+    written = publish(spark, log_rows, f"{root}/log", "_order", root)
     return written.select(
         "topic", "partition", "offset", F.col("key_text").alias("key"), "value", "record_type", "record_id"
     )
@@ -159,7 +169,7 @@ def publish_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Topic partitions the framed order publish reached, offsets written and orders quarantined."""
     root = work_dir(spark, "publish_delivery_report")
     messages, quarantined, _ = framed_orders(spark, sf_dir)
-    written = publish(spark, messages, f"{root}/log", "order_id")
+    written = publish(spark, messages, f"{root}/log", "order_id", root)
     n_q = quarantined.agg(F.count(F.lit(1)).alias("n_quarantined")).withColumn("_one", F.lit(1))
     return (
         delivery_report(written)

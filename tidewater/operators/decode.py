@@ -1,11 +1,10 @@
 """Decode operators: Avro message bodies to typed nested columns.
 
 Both operators are DataFrame -> DataFrame and work the same on batch and
-streaming frames. The Avro work runs in one ``mapInArrow`` pass per partition
-(Arrow batches in and out, no per-row serialisation through Spark), every other
-step stays in native Spark expressions. Select only the columns you need before
-calling: ``mapInArrow`` passes its input columns through unchanged and Spark
-cannot prune columns across it.
+streaming frames. The Avro work is one column function per row
+(:mod:`tidewater.functions.avro`): Spark's native ``from_avro`` when the
+session has it, otherwise a scalar Arrow UDF that receives only the message
+bytes. Header checks, routing and flattening stay native expressions.
 
 * :func:`decode_fixed` reads every body with one schema and turns any failure
   into null, the way ``from_avro`` does in PERMISSIVE mode.
@@ -15,33 +14,15 @@ cannot prune columns across it.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from functools import lru_cache
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.functions import envelope as E
-from tidewater.operators.avro_codec import Incompatible, Malformed, compile_reader, decode
-from tidewater.operators.avro_schema import Node, parse_schema, spark_type, to_json
-from tidewater.session import ship_package
+from tidewater.functions.avro import avro_decode, avro_decode_by_id, schema_text
+from tidewater.operators.avro_schema import Node
 from tidewater.sources.registry import Registry
 
 
-@lru_cache(maxsize=64)
-def _reader_for(writer_json: str, reader_json: str):
-    """Compile once per task process and schema pair."""
-    return compile_reader(parse_schema(writer_json), parse_schema(reader_json))
-
-
-def _schema_text(node: Node) -> str:
-    return json.dumps(to_json(node))
-
-
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give CPU-bound Python work at least one task per core.
 
@@ -65,37 +46,7 @@ def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip
     Bytes after a complete datum are ignored, unless ``exact`` asks that the
     datum use every byte (a stricter test for bytes of unknown origin).
     """
-    df = spread_for_python(df)
-    text = _schema_text(schema)
-    out_type = spark_type(schema)
-    arrow_type = to_arrow_type(out_type)
-    out_schema = T.StructType(df.schema.fields + [T.StructField(out_col, out_type, True)])
-    value_idx = df.columns.index(value_col)
-    ship_package(df.sparkSession)
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fn = _reader_for(text, text)
-        for batch in batches:
-            out = []
-            append = out.append
-            for v in batch.column(value_idx).to_pylist():
-                if v is None:
-                    append(None)
-                    continue
-                try:
-                    if exact:
-                        value, end = fn(v, skip)
-                        append(value if end == len(v) else None)
-                    else:
-                        append(decode(fn, v, skip))
-                except (Malformed, Incompatible):
-                    append(None)
-                except (IndexError, ValueError, OverflowError, RecursionError, MemoryError):
-                    append(None)
-            arr = pa.array(out, type=arrow_type)
-            yield pa.RecordBatch.from_arrays(batch.columns + [arr], names=batch.schema.names + [out_col])
-
-    return df.mapInArrow(kernel, out_schema)
+    return spread_for_python(df).withColumn(out_col, avro_decode(value_col, schema, skip=skip, exact=exact))
 
 
 def decode_by_schema_id(
@@ -114,63 +65,34 @@ def decode_by_schema_id(
 
     Error codes, first that applies: tombstone, too_short, bad_magic,
     unknown_schema, incompatible_schema, malformed. Header checks are native
-    expressions; only messages that pass them reach the Avro kernel.
-    ``reader_for_id`` overrides the reader per writer id (a reader that follows
-    the header, as for topics carrying several record types); ``unwrap_for_id``
-    names a top-level record field whose value is kept instead of the record,
-    so that a wrapper record and its bare members decode to one shape.
-    The value column is dropped from the output unless ``keep_value``, so the
-    bytes are not sent back from Python when no later step reads them.
+    expressions; only messages that pass them are decoded. ``reader_for_id``
+    overrides the reader per writer id (a reader that follows the header, as
+    for topics carrying several record types); ``unwrap_for_id`` names a
+    top-level record field whose value is kept instead of the record, so that
+    a wrapper record and its bare members decode to one shape. The value
+    column is dropped unless ``keep_value``.
     """
     reader_for_id = reader_for_id or {}
-    unwrap = {sid: readers_field for sid, readers_field in (unwrap_for_id or {}).items()}
     readers: dict[int, Node] = {sid: reader_for_id.get(sid, reader) for sid in registry.ids}
     known = registry.ids
     readable = [sid for sid in known if sid in registry.readable_ids(readers[sid])]
-    specs = {sid: (registry.inlined_json(sid), _schema_text(readers[sid])) for sid in readable}
+    specs = {sid: (registry.inlined_json(sid), schema_text(readers[sid])) for sid in readable}
     unwrap_pos = {
-        sid: [f.name for f in readers[sid].fields].index(name) for sid, name in unwrap.items() if sid in specs
+        sid: [f.name for f in readers[sid].fields].index(name)
+        for sid, name in (unwrap_for_id or {}).items()
+        if sid in specs
     }
-    out_type = spark_type(reader)
-    arrow_type = to_arrow_type(out_type)
-
     staged = spread_for_python(df).withColumn(id_col, E.header_schema_id(value_col)).withColumn(
         error_col, E.header_error(value_col, known, readable)
     )
-    value_idx = staged.columns.index(value_col)
-    kept = [f for i, f in enumerate(staged.schema.fields) if keep_value or i != value_idx]
-    out_schema = T.StructType(kept + [T.StructField(out_col, out_type, True)])
-    id_idx = staged.columns.index(id_col)
-    err_idx = staged.columns.index(error_col)
-    ship_package(df.sparkSession)
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fns = {sid: _reader_for(w, r) for sid, (w, r) in specs.items()}
-        for batch in batches:
-            values = batch.column(value_idx).to_pylist()
-            ids = batch.column(id_idx).to_pylist()
-            errors = batch.column(err_idx).to_pylist()
-            out = [None] * len(values)
-            for i, err in enumerate(errors):
-                if err is not None:
-                    continue
-                sid = ids[i]
-                try:
-                    v = decode(fns[sid], values[i], E.HEADER_BYTES)
-                    out[i] = v[unwrap_pos[sid]] if sid in unwrap_pos else v
-                except Malformed:
-                    errors[i] = E.MALFORMED
-                except Incompatible:
-                    errors[i] = E.INCOMPATIBLE_SCHEMA
-            cols = list(batch.columns)
-            cols[err_idx] = pa.array(errors, type=pa.string())
-            names = list(batch.schema.names)
-            if not keep_value:
-                del cols[value_idx], names[value_idx]
-            cols.append(pa.array(out, type=arrow_type))
-            yield pa.RecordBatch.from_arrays(cols, names=names + [out_col])
-
-    return staged.mapInArrow(kernel, out_schema)
+    result = avro_decode_by_id(value_col, id_col, error_col, specs, reader, unwrap_pos, E.HEADER_BYTES)
+    out = (
+        staged.withColumn("_decoded", result)
+        .withColumn(error_col, F.col("_decoded.error"))
+        .withColumn(out_col, F.col("_decoded.decoded"))
+        .drop("_decoded")
+    )
+    return out if keep_value else out.drop(value_col)
 
 
 def distinct_messages(log: DataFrame, *columns: str) -> DataFrame:
@@ -183,9 +105,3 @@ def distinct_messages(log: DataFrame, *columns: str) -> DataFrame:
     """
     cols = ["topic", "partition", "offset"] + [c for c in columns if c not in ("topic", "partition", "offset")]
     return log.select(*cols).distinct()
-
-
-def explode_records(df: DataFrame, array_col: str, index_col: str = "order_index", record_col: str = "record") -> DataFrame:
-    """One row per array element with its index; a null or empty array gives one row of nulls."""
-    others = [c for c in df.columns if c != array_col]
-    return df.select(*others, F.posexplode_outer(array_col).alias(index_col, record_col))

@@ -1,58 +1,21 @@
 """Encode operator: a struct or array column to Avro binary.
 
-Runs in one ``mapInArrow`` pass; the value column must already have the shape
-of the schema (``spark_type`` of it). A value that breaks the schema, such as
-a null in a required field or an int out of range, raises by default (the job
-fails and the commit protocol keeps its output from appearing); with
-``on_error="null"`` it gives a null body instead.
+The value column must already have the shape of the schema (``spark_type`` of
+it). A value that breaks the schema, such as a null in a required field or an
+int out of range, raises by default (the job fails and the commit protocol
+keeps its output from appearing); with ``on_error="null"`` it gives a null
+body instead.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from functools import lru_cache
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from tidewater.operators.avro_codec import EncodeError, compile_writer
-from tidewater.operators.avro_schema import Node, parse_schema, to_json
+from tidewater.functions.avro import avro_encode
+from tidewater.operators.avro_schema import Node
 from tidewater.operators.decode import spread_for_python
-from tidewater.session import ship_package
-
-
-@lru_cache(maxsize=64)
-def _writer_for(schema_json: str):
-    return compile_writer(parse_schema(schema_json))
 
 
 def encode_column(df: DataFrame, value_col: str, schema: Node, out_col: str, on_error: str = "raise") -> DataFrame:
     """Append ``out_col`` (binary): ``value_col`` encoded as one datum of ``schema``, with no header."""
-    if on_error not in ("raise", "null"):
-        raise ValueError("on_error must be 'raise' or 'null'")
-    df = spread_for_python(df)
-    text = json.dumps(to_json(schema))
-    out_schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.BinaryType(), True)])
-    idx = df.columns.index(value_col)
-    raise_errors = on_error == "raise"
-    ship_package(df.sparkSession)
-
-    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write = _writer_for(text)
-        for batch in batches:
-            out = []
-            for v in batch.column(idx).to_pylist():
-                buf = bytearray()
-                try:
-                    write(buf, v)
-                    out.append(bytes(buf))
-                except (EncodeError, TypeError, ValueError) as exc:
-                    if raise_errors:
-                        raise EncodeError(f"record breaks the schema: {exc}") from None
-                    out.append(None)
-            arr = pa.array(out, type=pa.binary())
-            yield pa.RecordBatch.from_arrays(batch.columns + [arr], names=batch.schema.names + [out_col])
-
-    return df.mapInArrow(kernel, out_schema)
+    return spread_for_python(df).withColumn(out_col, avro_encode(value_col, schema, on_error=on_error))

@@ -36,13 +36,16 @@ def _order_payload(nested: DataFrame) -> DataFrame:
     order = F.struct("order_id", "customer", "description", "price", "products")
     return nested.select(
         "order_id", "account_key", "created_at", F.array(order).alias("payload"),
-        F.size("products").alias("n_products"),
+        F.size("products").alias("n_products"), "quarantine",
     )
 
 
-def encode_orders(nested: DataFrame, schema: Node, topic: str, n_partitions: int, schema_id: int | None) -> DataFrame:
-    """Nested orders -> envelope rows (``value`` framed when ``schema_id`` is given) with partition, no offsets yet."""
-    encoded = encode_column(_order_payload(nested), "payload", schema, "body")
+def encode_orders(nested: DataFrame, schema: Node, topic: str, n_partitions: int, schema_id: int | None, on_error: str = "raise") -> DataFrame:
+    """Nested orders -> envelope rows (``value`` framed when ``schema_id`` is given) with partition, no offsets yet.
+
+    ``quarantine`` and ``source`` (the order as a struct) are carried along.
+    """
+    encoded = encode_column(_order_payload(nested), "payload", schema, "body", on_error=on_error)
     value = E.header_add(schema_id, F.col("body")) if schema_id is not None else F.col("body")
     key = F.encode("account_key", "UTF-8")
     return encoded.select(
@@ -54,20 +57,26 @@ def encode_orders(nested: DataFrame, schema: Node, topic: str, n_partitions: int
         F.lit(0).alias("timestampType"),
         "order_id",
         "n_products",
+        "quarantine",
+        F.col("payload")[0].alias("source"),
     )
 
 
-def publish(spark: SparkSession, messages: DataFrame, log_path: str, order_col: str, work: str) -> DataFrame:
-    """Encode once, number after the log's current end, append to the log; returns the published record.
+def stage(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
+    """Write rows once as a Parquet table under ``work`` and read them back (cuts the lineage)."""
+    rows.write.mode("overwrite").parquet(f"{work}/staged")
+    return spark.read.parquet(f"{work}/staged")
+
+
+def publish(spark: SparkSession, staged: DataFrame, log_path: str, order_col: str, work: str) -> DataFrame:
+    """Number staged messages after the log's current end, append them to the log; returns the published record.
 
-    The encoded messages are staged as a Parquet table under ``work`` so that
-    the numbering's passes over (topic, partition, order) read three narrow
-    columns instead of running the encoder again. The numbered messages are
-    written once as the published record (message position per source row)
-    and the log receives their envelope columns.
+    The messages are a staged table, so the numbering's passes over (topic,
+    partition, order) read three narrow columns instead of running the
+    encoder again. The numbered messages are written once as the published
+    record (message position per source row) and the log receives their
+    envelope columns.
     """
-    messages.write.mode("overwrite").parquet(f"{work}/staged")
-    staged = spark.read.parquet(f"{work}/staged")
     numbered = assign_offsets(staged, order_col, start=log_end_offsets(spark, log_path))
     numbered.write.mode("overwrite").parquet(f"{work}/published")
     published = spark.read.parquet(f"{work}/published")
@@ -75,20 +84,29 @@ def publish(spark: SparkSession, messages: DataFrame, log_path: str, order_col:
     return published
 
 
-def framed_orders(spark: SparkSession, sf_dir: str, topic: str = "shop.orders.out", n_partitions: int = 6, subject: str = ORDER_SUBJECT):
-    """Nested and quarantined orders, and the framed messages of those that can be encoded."""
+def framed_orders(spark: SparkSession, sf_dir: str, work: str, topic: str = "shop.orders.out", n_partitions: int = 6, subject: str = ORDER_SUBJECT):
+    """Framed messages of the orders that can be encoded, and the orders quarantined with their reason.
+
+    Nesting, the schema checks and the encoding run in one pass whose result
+    is staged under ``work``: rows that break the schema are encoded as null
+    and routed to quarantine, and a good row without a body fails the job.
+    """
     reg = C.registry(spark, sf_dir)
     entry = reg.latest(subject)
     nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
-    good = nested.where(F.col("quarantine").isNull())
-    quarantined = nested.where(F.col("quarantine").isNotNull()).select("order_id", F.col("quarantine").alias("reason"))
-    return encode_orders(good, reg.node(entry.schema_id), topic, n_partitions, entry.schema_id), quarantined, nested
+    encoded = encode_orders(nested, reg.node(entry.schema_id), topic, n_partitions, entry.schema_id, on_error="null")
+    staged = stage(spark, encoded, work)
+    if staged.where(F.col("quarantine").isNull() & F.col("value").isNull()).limit(1).count():
+        raise SchemaViolation("an order that passed the schema checks could not be encoded")
+    quarantined = staged.where(F.col("quarantine").isNotNull()).select("order_id", F.col("quarantine").alias("reason"))
+    messages = staged.where(F.col("quarantine").isNull()).drop("quarantine", "source")
+    return messages, quarantined, staged
 
 
 def order_publish_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish flat orders as framed v2 order messages to a log table; quarantine orders that break the schema."""
     root = work_dir(spark, "order_publish_framed")
-    messages, quarantined, _ = framed_orders(spark, sf_dir)
+    messages, quarantined, _ = framed_orders(spark, sf_dir, root)
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
     written = publish(spark, messages, f"{root}/log", "order_id", root)
     delivery_report(written).write.mode("append").parquet(f"{root}/delivery_report")
@@ -105,7 +123,8 @@ def order_publish_bare(spark: SparkSession, sf_dir: str) -> DataFrame:
         detail = ", ".join(f"{r['quarantine']}: {r['count']}" for r in bad)
         raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
     messages = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None)
-    written = publish(spark, messages, f"{root}/log", "order_id", root)
+    staged = stage(spark, messages.drop("quarantine", "source"), root)
+    written = publish(spark, staged, f"{root}/log", "order_id", root)
     return written.select("topic", "partition", "offset", "key", "value", "order_id")
 
 
@@ -159,7 +178,7 @@ def mixed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages, quarantined = mixed_messages(spark, sf_dir)
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
     log_rows = messages.withColumnRenamed("key", "key_text").withColumnRenamed("key_bytes", "key")
-    written = publish(spark, log_rows, f"{root}/log", "_order", root)
+    written = publish(spark, stage(spark, log_rows, root), f"{root}/log", "_order", root)
     return written.select(
         "topic", "partition", "offset", F.col("key_text").alias("key"), "value", "record_type", "record_id"
     )
@@ -168,7 +187,7 @@ def mixed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Topic partitions the framed order publish reached, offsets written and orders quarantined."""
     root = work_dir(spark, "publish_delivery_report")
-    messages, quarantined, _ = framed_orders(spark, sf_dir)
+    messages, quarantined, _ = framed_orders(spark, sf_dir, root)
     written = publish(spark, messages, f"{root}/log", "order_id", root)
     n_q = quarantined.agg(F.count(F.lit(1)).alias("n_quarantined")).withColumn("_one", F.lit(1))
     return (
@@ -193,12 +212,9 @@ def roundtrip_differences(messages: DataFrame, reg: Registry, reader: Node) -> D
 def publish_roundtrip_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders whose published message decodes to something other than the source row (none when correct)."""
     reg = C.registry(spark, sf_dir)
-    messages, _, nested = framed_orders(spark, sf_dir)
-    source = nested.where(F.col("quarantine").isNull()).select(
-        "order_id", F.struct("order_id", "customer", "description", "price", "products").alias("source")
-    )
-    with_source = messages.select("order_id", "value").join(source, "order_id")
-    return roundtrip_differences(with_source, reg, reg.node(C.ORDERS_V2_ID))
+    _, _, staged = framed_orders(spark, sf_dir, work_dir(spark, "publish_roundtrip_check"))
+    published = staged.where(F.col("quarantine").isNull()).select("order_id", "value", "source")
+    return roundtrip_differences(published, reg, reg.node(C.ORDERS_V2_ID))
 
 
 def publish_input_check(spark: SparkSession, sf_dir: str) -> DataFrame:

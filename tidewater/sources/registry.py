@@ -92,12 +92,11 @@ class Registry:
 
 def registry_rows(df: DataFrame) -> list[RegisteredSchema]:
     """Collect a registry table to the driver after checking it is metadata-sized."""
-    df = df.select(*REGISTRY_COLUMNS)
-    n = df.count()
-    if n > MAX_REGISTRY_ROWS:
-        raise ValueError(f"registry has {n} rows; more than {MAX_REGISTRY_ROWS} is not a registry")
+    rows = df.select(*REGISTRY_COLUMNS).limit(MAX_REGISTRY_ROWS + 1).collect()
+    if len(rows) > MAX_REGISTRY_ROWS:
+        raise ValueError(f"registry has more than {MAX_REGISTRY_ROWS} rows; that is not a registry")
     out = []
-    for r in df.collect():
+    for r in rows:
         refs = tuple((x["name"], x["subject"], int(x["version"])) for x in (r["refs"] or []))
         out.append(RegisteredSchema(int(r["schema_id"]), r["subject"], int(r["version"]), r["schema_json"], refs))
     return out

@@ -3,7 +3,8 @@
 A curated table is a Parquet folder. A merge reads the current table, combines
 it with the new rows, cuts the lineage with a reliable checkpoint (so the
 result no longer depends on the files about to be replaced), and overwrites
-the folder.
+the folder. The first merge into a new table has nothing to replace and
+writes directly.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def merge_into(spark: SparkSession, path: str, new_rows: DataFrame, combine: Cal
     ``combine`` must be order-independent (a keyed maximum or sum), so merging
     batches one by one gives the same table as merging them at once.
     """
-    rows = new_rows
-    if _exists(spark, path):
-        rows = spark.read.parquet(path).unionByName(new_rows)
+    if not _exists(spark, path):
+        combine(new_rows).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    rows = spark.read.parquet(path).unionByName(new_rows)
     checkpoint_root(spark)
     merged = combine(rows).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)

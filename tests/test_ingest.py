@@ -110,3 +110,24 @@ def test_validated_ingest_keeps_bytes_and_reasons(spark, sf001):
     joined = rows.join(log.select("topic", "partition", "offset", F.col("value").alias("original")).distinct(),
                        ["topic", "partition", "offset"])
     assert joined.where("not (value <=> original)").count() == 0
+
+
+def test_reconciliation_finds_every_message_in_one_zone(spark, sf001):
+    rows = I.ingest_reconciliation(spark, sf001).collect()
+    log = C.order_log(spark, sf001)
+    assert sum(r["n_messages"] for r in rows) == log.select("topic", "partition", "offset").distinct().count()
+    for r in rows:
+        assert r["in_both_zones"] == 0 and r["missing"] == 0 and r["unknown"] == 0
+        assert r["raw_messages"] + r["dlq_messages"] == r["n_messages"]
+
+
+def test_reconciliation_reports_missing_and_doubled_messages(spark):
+    import datetime as dt
+    ts = dt.datetime(2026, 3, 2)
+    # made-up positions: offset 1 never stored, offset 2 stored in both zones
+    log = spark.createDataFrame([("t", 0, 0), ("t", 0, 1), ("t", 0, 2)], "topic string, partition int, offset bigint")
+    zones = spark.createDataFrame(
+        [("raw", "t", 0, 0), ("raw", "t", 0, 2), ("dlq", "t", 0, 2)], "zone string, topic string, partition int, offset bigint"
+    )
+    r = I.reconcile_zones(log, zones).collect()[0]
+    assert (r["n_messages"], r["missing"], r["in_both_zones"], r["raw_messages"], r["dlq_messages"]) == (3, 1, 1, 2, 1)

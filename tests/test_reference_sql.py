@@ -21,6 +21,7 @@ CASES = [
     (L.schema_version_mix_by_day, L.SCHEMA_VERSION_MIX_BY_DAY_SQL),
     (L.topic_compaction, L.TOPIC_COMPACTION_SQL),
     (L.topic_replay, L.TOPIC_REPLAY_SQL),
+    (L.key_partition_spread, L.KEY_PARTITION_SPREAD_SQL),
     (P.publish_input_check, P.PUBLISH_INPUT_CHECK_SQL),
 ]
 

@@ -277,3 +277,35 @@ def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 IDEMPOTENT_COLUMNS = ["zone"] + ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]
+
+
+def reconcile_zones(log: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per topic: log messages, messages found in each zone, in both zones, and in neither.
+
+    Both sides are reduced to narrow per-position rows before the join, so
+    the shuffle never carries message bytes.
+    """
+    pos = ["topic", "partition", "offset"]
+    messages = log.select(*pos).distinct().withColumn("in_log", F.lit(True))
+    stored = zones.groupBy(*pos).agg(
+        F.max(F.col("zone") == RAW).alias("in_raw"), F.max(F.col("zone") == DLQ).alias("in_dlq")
+    )
+    joined = messages.join(stored, pos, "full_outer")
+    raw = F.coalesce("in_raw", F.lit(False))
+    dlq = F.coalesce("in_dlq", F.lit(False))
+    return joined.groupBy("topic").agg(
+        F.count(F.when(F.col("in_log"), 1)).alias("n_messages"),
+        F.count(F.when(raw, 1)).alias("raw_messages"),
+        F.count(F.when(dlq, 1)).alias("dlq_messages"),
+        F.count(F.when(raw & dlq, 1)).alias("in_both_zones"),
+        F.count(F.when(F.col("in_log") & ~raw & ~dlq, 1)).alias("missing"),
+        F.count(F.when(F.col("in_log").isNull(), 1)).alias("unknown"),
+    )
+
+
+def ingest_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the order log, read the zones back and check that every message landed in exactly one zone."""
+    root = work_dir(spark, "ingest_reconciliation")
+    log = C.order_log(spark, sf_dir)
+    zones = batch_ingest(spark, log, C.table(sf_dir, "registry_schemas"), f"{root}/zones")
+    return reconcile_zones(log, zones)

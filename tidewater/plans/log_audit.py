@@ -267,6 +267,28 @@ def distinct_accounts_approx(spark: SparkSession, sf_dir: str, rsd: float = 0.01
     )
 
 
+def key_partition_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keys whose messages sit in more than one partition of a topic.
+
+    A key partitioner pins each key to one partition, which per-key ordering
+    and co-partitioned joins rely on; a spread key shows a producer that
+    partitions differently. Counted per (topic, key, partition) first, so a
+    hot key costs one partial row per partition and task.
+    """
+    msgs = positions(C.both_logs(spark, sf_dir).where(F.col("key").isNotNull()), "key")
+    per_partition = msgs.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_partition.groupBy("topic", "key")
+        .agg(
+            F.count(F.lit(1)).alias("n_partitions"),
+            F.sum("n").cast("bigint").alias("n_messages"),
+            F.min("partition").alias("min_partition"),
+            F.max("partition").alias("max_partition"),
+        )
+        .where(F.col("n_partitions") > 1)
+    )
+
+
 def compact(msgs: DataFrame) -> DataFrame:
     """Latest message per (topic, key) by (timestamp, partition, offset); tombstoned keys dropped."""
     latest = (
@@ -396,3 +418,10 @@ SELECT topic, key, "partition", "offset", "timestamp", value FROM r WHERE rn = 1
 TOPIC_REPLAY_SQL = """
 SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM order_log WHERE topic = 'shop.orders'
 """
+
+KEY_PARTITION_SPREAD_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM {_BOTH_LOGS} WHERE key IS NOT NULL)
+SELECT topic, key, count(DISTINCT "partition") AS n_partitions, count(*) AS n_messages,
+       min("partition") AS min_partition, max("partition") AS max_partition
+FROM m GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
+"""

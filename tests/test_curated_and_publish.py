@@ -125,7 +125,7 @@ def test_offsets_numbered_in_slices_match_a_sort(spark):
     rows = [("t", 0 if i % 10 else 1 + (i % 3 == 0), i * 7 % 1000 + i * 1000) for i in range(600)]
     df = spark.createDataFrame(rows, "topic string, partition int, k bigint")
     start = spark.createDataFrame([("t", 1, 100)], "topic string, partition int, next_offset bigint")
-    got = assign_offsets(df, "k", start=start, slices=7).collect()
+    got = assign_offsets(df, "k", start=start, slices=7, hot_rows=50).collect()
     expected = {}
     for p in {r[1] for r in rows}:
         ks = sorted(r[2] for r in rows if r[1] == p)
@@ -162,3 +162,31 @@ def test_bad_key_report_brute_force(spark, sf01):
         if text != text.strip():
             expected[pos] = "outer_space"
     assert got == expected
+
+
+def test_revision_numbering_in_slices_matches_one_task(spark, sf001):
+    orders = Q.decoded_orders(spark, sf001)
+    sliced = Cu.revision_history(orders, hot_rows=2)
+    whole = Cu.revision_history(orders, hot_rows=1 << 40)
+    assert spark_rows(sliced) == spark_rows(whole)
+    assert orders.groupBy("order_id").count().where("count > 2").count() > 0
+
+
+def test_revision_history_brute_force(spark, sf001):
+    import math
+    got = {(r["order_id"], r["revision"]): r for r in Cu.order_revision_history(spark, sf001).collect()}
+    by_id = {}
+    for r in Q.decoded_orders(spark, sf001).collect():
+        by_id.setdefault(r["order_id"], []).append(r)
+    n = 0
+    for oid, rows in by_id.items():
+        rows.sort(key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"], r["order_index"]))
+        for i, r in enumerate(rows, start=1):
+            g = got[(oid, i)]
+            assert (g["offset"], g["order_index"]) == (r["offset"], r["order_index"])
+            prev = rows[i - 2]["price"] if i > 1 else None
+            assert (g["prev_price"] is None) == (prev is None)
+            if prev is not None and not math.isnan(prev):
+                assert g["prev_price"] == prev
+            n += 1
+    assert n == len(got)

@@ -10,11 +10,12 @@ and merging batch by batch equals merging everything at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
 from tidewater.plans import common as C
+from tidewater.operators.sequence import number_in_groups
 from tidewater.plans.consume import decode_mixed, decoded_orders
 from tidewater.session import work_dir
 from tidewater.sources.tables import merge_into
@@ -107,16 +108,19 @@ def order_price_quantiles_approx(spark: SparkSession, sf_dir: str, accuracy: int
     )
 
 
-def order_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every version of each order id in log order, numbered, with the previous price."""
-    w = Window.partitionBy("order_id").orderBy(*ORDER_VERSION_FIELDS)
-    prev = F.lag("price").over(w)
+def revision_history(orders: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Decoded order rows numbered per order id in log order, with the previous revision's price.
+
+    An order id re-sent very often (a producer stuck on id 0) is numbered in
+    time slices rather than in one task.
+    """
+    numbered = number_in_groups(
+        orders.select("order_id", *ORDER_VERSION_FIELDS, "price", "description"),
+        ["order_id"], F.unix_micros("timestamp"), ORDER_VERSION_FIELDS,
+        rn_col="revision", prev_cols={"prev_price": "price"}, hot_rows=hot_rows,
+    )
     return (
-        decoded_orders(spark, sf_dir)
-        .select(
-            "order_id", F.row_number().over(w).alias("revision"), "topic", "partition", "offset",
-            "order_index", "timestamp", "price", prev.alias("prev_price"), "description",
-        )
+        numbered.withColumn("revision", F.col("revision").cast("int"))
         .withColumn("price_changed", F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price")))
         .select(
             "order_id", "revision", "topic", "partition", "offset", "order_index", "timestamp",
@@ -125,6 +129,11 @@ def order_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def order_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each order id seen in the log, numbered in log order, with the previous price."""
+    return revision_history(decoded_orders(spark, sf_dir))
+
+
 # ------------------------------------------------------------- customers and products
 
 ENTITY_SPECS = {

@@ -181,17 +181,36 @@ def log_exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def producer_retry_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Messages sent again after a producer retry: same key and value later in the same partition."""
-    msgs = positions(C.order_log(spark, sf_dir), "key", "value").where(F.col("value").isNotNull())
-    w = Window.partitionBy("topic", "partition", "key", "value")
+def retry_duplicates(msgs: DataFrame) -> DataFrame:
+    """Every message that repeats an earlier (topic, partition, key, value), with the group's first offset.
+
+    The first offset per group is a keyed minimum with map-side partial
+    aggregation, so one message re-sent a huge number of times costs one
+    partial row per task. Only groups with repeats are joined back, on a
+    null-safe key (null keys are equal), and adaptive execution splits a
+    skewed join partition.
+    """
+    group = ["topic", "partition", "key", "value"]
+    firsts = (
+        msgs.groupBy(*group)
+        .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+        .select(*[F.col(c).alias(f"g_{c}") for c in group], "first_offset")
+    )
+    cond = [msgs[c].eqNullSafe(firsts[f"g_{c}"]) for c in group]
     return (
-        msgs.withColumn("first_offset", F.min("offset").over(w))
+        msgs.join(firsts, cond)
         .where(F.col("offset") > F.col("first_offset"))
         .select(*POSITION, "first_offset")
     )
 
 
+def producer_retry_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages sent again after a producer retry: same key and value later in the same partition."""
+    return retry_duplicates(positions(C.order_log(spark, sf_dir), "key", "value").where(F.col("value").isNotNull()))
+
+
 def late_messages(msgs: DataFrame, threshold_seconds: int = 3600, block_size: int = 1_000_000) -> DataFrame:
     """Messages whose timestamp trails the partition's earlier high-water mark by more than a threshold.
 

@@ -190,3 +190,15 @@ def test_revision_history_brute_force(spark, sf001):
                 assert g["prev_price"] == prev
             n += 1
     assert n == len(got)
+
+
+def test_merges_write_new_versions_and_keep_old_ones(spark, sf001, tmp_path):
+    from tidewater.sources.tables import current_version, read_current
+    orders = Q.decoded_orders(spark, sf001)
+    path = str(tmp_path / "orders")
+    Cu.merge_orders(spark, path, orders.limit(10))
+    assert current_version(spark, path) == 0
+    Cu.merge_orders(spark, path, orders)
+    assert current_version(spark, path) == 1
+    assert (tmp_path / "orders" / "version=0" / "_SUCCESS").exists()
+    assert read_current(spark, path).count() == orders.select("order_id").distinct().count()

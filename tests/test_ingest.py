@@ -131,3 +131,13 @@ def test_reconciliation_reports_missing_and_doubled_messages(spark):
     )
     r = I.reconcile_zones(log, zones).collect()[0]
     assert (r["n_messages"], r["missing"], r["in_both_zones"], r["raw_messages"], r["dlq_messages"]) == (3, 1, 1, 2, 1)
+
+
+def test_idempotent_merge_of_overlapping_batches_equals_one_run(spark, sf001, tmp_path):
+    reg = C.registry(spark, sf001)
+    rows = ingest_transform(C.order_log(spark, sf001), reg.node(2), with_index=True)
+    early = rows.where(F.col("timestamp") < F.lit("2026-03-05T00:00:00Z").cast("timestamp"))
+    once = spark_rows(I.idempotent_merge(spark, str(tmp_path / "once"), rows))
+    I.idempotent_merge(spark, str(tmp_path / "twice"), early)
+    twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows))
+    assert once == twice

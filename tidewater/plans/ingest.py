@@ -16,7 +16,7 @@ from tidewater.operators.decode import decode_fixed, distinct_messages
 from tidewater.operators.routing import DLQ, ORDER_FIELDS, RAW, ZONE_COLUMNS, ingest_transform
 from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
-from tidewater.session import checkpoint_root, work_dir
+from tidewater.session import work_dir
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
 from tidewater.streaming.ingest import run_stream_ingest
@@ -242,27 +242,22 @@ IDEMPOTENT_KEY = ["topic", "partition", "offset", "order_index"]
 
 
 def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Merge zone rows into ``root`` so that repeated rows and retried batches never duplicate.
-
-    The root is partitioned by zone, topic and partition. A merge reads the
-    stored rows of the log partitions the new rows touch, keeps one row per
-    (topic, partition, offset, order_index), cuts the lineage with a
-    checkpoint, and overwrites only those partitions (dynamic overwrite).
+    """Append zone rows to ``root`` so that repeated rows and retried batches never duplicate.
+
+    The root is partitioned by zone, topic and partition. Rows are first made
+    unique per (topic, partition, offset, order_index); messages whose
+    position is already stored are then left out with an anti-join on the
+    narrow position columns, and the rest is appended in one write, whose
+    commit covers both zones. A rerun of the same input appends nothing; a
+    batch whose write failed left nothing committed and is appended whole when
+    retried. Nothing stored is rewritten or removed.
     """
     parts = ["zone", "topic", "partition"]
-    incoming = rows
+    incoming = rows.dropDuplicates(IDEMPOTENT_KEY)
     if C.path_exists(spark, f"{root}/_SUCCESS"):
-        touched = rows.select("topic", "partition").distinct()
-        stored = spark.read.parquet(root).join(touched, ["topic", "partition"], "left_semi")
-        incoming = stored.select(*rows.columns).unionByName(rows)
-    checkpoint_root(spark)
-    merged = incoming.dropDuplicates(IDEMPOTENT_KEY).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(root)
-    )
+        stored = spark.read.parquet(root).select("topic", "partition", "offset").distinct()
+        incoming = incoming.join(stored, ["topic", "partition", "offset"], "left_anti")
+    incoming.write.mode("append").partitionBy(*parts).parquet(root)
     return spark.read.parquet(root)
 
 

@@ -63,8 +63,8 @@ def encode_orders(nested: DataFrame, schema: Node, topic: str, n_partitions: int
 
 
 def stage(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
-    """Write rows once as a Parquet table under ``work`` and read them back (cuts the lineage)."""
-    rows.write.mode("overwrite").parquet(f"{work}/staged")
+    """Write rows once as a new Parquet table under ``work`` and read them back (cuts the lineage)."""
+    rows.write.mode("errorifexists").parquet(f"{work}/staged")
     return spark.read.parquet(f"{work}/staged")
 
 
@@ -78,7 +78,7 @@ def publish(spark: SparkSession, staged: DataFrame, log_path: str, order_col: st
     envelope columns.
     """
     numbered = assign_offsets(staged, order_col, start=log_end_offsets(spark, log_path))
-    numbered.write.mode("overwrite").parquet(f"{work}/published")
+    numbered.write.mode("errorifexists").parquet(f"{work}/published")
     published = spark.read.parquet(f"{work}/published")
     append_log(published, log_path)
     return published

@@ -1,10 +1,11 @@
-"""Curated tables kept current by merging new rows into them.
-
-A curated table is a Parquet folder. A merge reads the current table, combines
-it with the new rows, cuts the lineage with a reliable checkpoint (so the
-result no longer depends on the files about to be replaced), and overwrites
-the folder. The first merge into a new table has nothing to replace and
-writes directly.
+"""Curated tables kept current by merging new rows into them, without deleting files.
+
+A curated table is a folder of versions, ``<table>/version=<n>``, each a
+complete Parquet snapshot. A merge reads the newest committed version,
+combines it with the new rows and writes the result as the next version; it
+never rewrites or removes an existing version, so a failed merge leaves the
+previous version current and readers never see a half-written table. Old
+versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -13,27 +14,49 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.session import checkpoint_root
+VERSION_PREFIX = "version="
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS"))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest committed version of the table, or None when it has none."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        try:
+            n = int(name[len(VERSION_PREFIX):])
+        except ValueError:
+            continue
+        if fs.exists(status.getPath().suffix("/_SUCCESS")) and (best is None or n > best):
+            best = n
+    return best
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of a curated table, or None."""
+    n = current_version(spark, path)
+    return None if n is None else spark.read.parquet(f"{path}/{VERSION_PREFIX}{n}")
 
 
 def merge_into(spark: SparkSession, path: str, new_rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``new_rows`` into the table at ``path``; ``combine`` reduces current + new rows to the table.
+    """Merge ``new_rows`` into the table at ``path`` as a new version; returns the new version.
 
-    ``combine`` must be order-independent (a keyed maximum or sum), so merging
-    batches one by one gives the same table as merging them at once.
+    ``combine`` reduces current + new rows to the table and must be
+    order-independent (a keyed maximum or sum), so merging batches one by one
+    gives the same table as merging them at once.
     """
-    if not _exists(spark, path):
-        combine(new_rows).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    rows = spark.read.parquet(path).unionByName(new_rows)
-    checkpoint_root(spark)
-    merged = combine(rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    n = current_version(spark, path)
+    rows = new_rows if n is None else spark.read.parquet(f"{path}/{VERSION_PREFIX}{n}").unionByName(new_rows)
+    target = f"{path}/{VERSION_PREFIX}{0 if n is None else n + 1}"
+    combine(rows).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -137,7 +137,7 @@ def test_idempotent_merge_of_overlapping_batches_equals_one_run(spark, sf001, tm
     reg = C.registry(spark, sf001)
     rows = ingest_transform(C.order_log(spark, sf001), reg.node(2), with_index=True)
     early = rows.where(F.col("timestamp") < F.lit("2026-03-05T00:00:00Z").cast("timestamp"))
-    once = spark_rows(I.idempotent_merge(spark, str(tmp_path / "once"), rows))
+    once = spark_rows(I.idempotent_merge(spark, str(tmp_path / "once"), rows).select(*I.IDEMPOTENT_COLUMNS))
     I.idempotent_merge(spark, str(tmp_path / "twice"), early)
-    twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows))
+    twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows).select(*I.IDEMPOTENT_COLUMNS))
     assert once == twice

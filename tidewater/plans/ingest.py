@@ -256,7 +256,7 @@ def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame) -> DataFra
     incoming = rows.dropDuplicates(IDEMPOTENT_KEY)
     if C.path_exists(spark, f"{root}/_SUCCESS"):
         stored = spark.read.parquet(root).select("topic", "partition", "offset").distinct()
-        incoming = incoming.join(stored, ["topic", "partition", "offset"], "left_anti")
+        incoming = incoming.join(stored, ["topic", "partition", "offset"], "left_anti").select(*rows.columns)
     incoming.write.mode("append").partitionBy(*parts).parquet(root)
     return spark.read.parquet(root)
 

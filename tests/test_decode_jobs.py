@@ -82,9 +82,11 @@ def _java_orders(rec):
     return out
 
 
-def test_decoding_agrees_with_the_bundled_avro_reader(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_decoding_agrees_with_the_bundled_avro_reader(spark, request, which):
     from tidewater.plans import common as C
 
+    sf001 = request.getfixturevalue(which)
     reg = C.registry(spark, sf001)
     log = C.order_log(spark, sf001)
     decoded = order_rows(decode_orders(log.dropDuplicates(["topic", "partition", "offset"]), reg, reg.node(2)))
@@ -115,3 +117,49 @@ def test_decoding_agrees_with_the_bundled_avro_reader(spark, sf001):
             assert java is None and mine is None, key
         checked += 1
     assert checked > 100
+
+
+def _java_mixed(rec):
+    member = rec.get("oneof_type") if rec.getSchema().getName() == "AllTypes" else rec
+    name = member.getSchema().getName()
+    if name == "Customer":
+        return ("customer", int(member.get("customer_id")), str(member.get("customer_name")),
+                str(member.get("customer_email")), str(member.get("customer_address")))
+    return ("product", int(member.get("product_id")), str(member.get("product_name")), float(member.get("product_price")))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_mixed_decoding_agrees_with_the_bundled_avro_reader(spark, request, which):
+    from tidewater.plans import common as C
+    from tidewater.plans.consume import mixed_consume
+
+    sf = request.getfixturevalue(which)
+    reg = C.registry(spark, sf)
+    ours = {}
+    for r in mixed_consume(spark, sf).collect():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if r["record_type"] == "customer":
+            ours[pos] = ("customer", r["customer_id"], r["customer_name"], r["customer_email"], r["customer_address"])
+        elif r["record_type"] == "product":
+            ours[pos] = ("product", r["product_id"], r["product_name"], r["product_price"])
+        else:
+            ours[pos] = r["error"]
+    checked = 0
+    for m in C.mixed_log(spark, sf).collect():
+        pos = (m["topic"], m["partition"], m["offset"])
+        v = None if m["value"] is None else bytes(m["value"])
+        if v is None or len(v) <= 5 or v[0] != 0:
+            assert isinstance(ours[pos], str)
+            continue
+        sid = int.from_bytes(v[1:5], "big")
+        if sid not in (3, 4, 5):
+            assert ours[pos] in ("unknown_schema", "incompatible_schema")
+            continue
+        schema = reg.inlined_json(sid)
+        try:
+            java = _java_mixed(_java_decode(spark, schema, schema, v[5:]))
+        except Exception:
+            java = "malformed"
+        assert ours[pos] == java, pos
+        checked += 1
+    assert checked > 20

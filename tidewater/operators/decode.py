@@ -26,13 +26,19 @@ from tidewater.sources.registry import Registry
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Give CPU-bound Python work at least one task per core.
 
-    A batch input read as fewer partitions than the cluster has cores (one
-    small file, one row group) is spread round-robin over the cores; inputs
-    that already have enough partitions, and streams, are left as they are,
-    so at scale this adds no shuffle.
+    A batch scan read as fewer partitions than the cluster has cores (one
+    small file, one row group) is spread round-robin over the cores; scans
+    that already have enough partitions, inputs behind a shuffle and streams
+    are left as they are, so at scale this adds no shuffle. Checking costs
+    planning only, never a job.
     """
     if df.isStreaming:
         return df
+    # Behind a shuffle the partitions are already sized by adaptive execution;
+    # asking such a plan for its partition count would run the shuffle.
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

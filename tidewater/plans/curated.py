@@ -130,8 +130,17 @@ def revision_history(orders: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
 
 
 def order_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every version of each order id seen in the log, numbered in log order, with the previous price."""
-    return revision_history(decoded_orders(spark, sf_dir))
+    """Every version of each order id seen in the log, numbered in log order, with the previous price.
+
+    The decoded versions are staged once as a narrow table, because the
+    numbering first measures the groups and then numbers them; both passes
+    read the staged table instead of decoding the log twice.
+    """
+    staged = f"{work_dir(spark, 'order_revision_history')}/versions"
+    decoded_orders(spark, sf_dir).select(
+        "order_id", *ORDER_VERSION_FIELDS, "price", "description"
+    ).write.mode("errorifexists").parquet(staged)
+    return revision_history(spark.read.parquet(staged))
 
 
 # ------------------------------------------------------------- customers and products

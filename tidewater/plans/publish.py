@@ -118,13 +118,13 @@ def order_publish_bare(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "order_publish_bare")
     reg = C.registry(spark, sf_dir)
     nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
-    bad = nested.where(F.col("quarantine").isNotNull()).groupBy("quarantine").count().collect()
+    encoded = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None, on_error="null")
+    staged = stage(spark, encoded, root)
+    bad = staged.where(F.col("quarantine").isNotNull() | F.col("value").isNull()).groupBy("quarantine").count().collect()
     if bad:
-        detail = ", ".join(f"{r['quarantine']}: {r['count']}" for r in bad)
+        detail = ", ".join(f"{r['quarantine'] or 'not_encodable'}: {r['count']}" for r in bad)
         raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
-    messages = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None)
-    staged = stage(spark, messages.drop("quarantine", "source"), root)
-    written = publish(spark, staged, f"{root}/log", "order_id", root)
+    written = publish(spark, staged.drop("quarantine", "source"), f"{root}/log", "order_id", root)
     return written.select("topic", "partition", "offset", "key", "value", "order_id")
 
 

@@ -16,7 +16,7 @@ from tidewater.operators.decode import decode_fixed, distinct_messages
 from tidewater.operators.routing import DLQ, ORDER_FIELDS, RAW, ZONE_COLUMNS, ingest_transform
 from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
-from tidewater.session import work_dir
+from tidewater.session import concurrent_writers, work_dir
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
 from tidewater.streaming.ingest import run_stream_ingest
@@ -89,7 +89,8 @@ def partitioned_raw_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     reg = C.registry(spark, sf_dir)
     zoned = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID))
     raw = zoned.where(F.col("zone") == RAW).select(C.utc_date("timestamp").alias("event_date"), *ZONE_COLUMNS)
-    raw.write.mode("append").partitionBy("event_date").parquet(f"{root}/raw")
+    with concurrent_writers(spark, 16):
+        raw.write.mode("append").partitionBy("event_date").parquet(f"{root}/raw")
     return spark.read.parquet(f"{root}/raw").select("event_date", *ZONE_COLUMNS)
 
 
@@ -176,7 +177,8 @@ def validated_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "validated_ingest")
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    validated_rows(messages, reg).write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
+    with concurrent_writers(spark, 2):
+        validated_rows(messages, reg).write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
     return spark.read.parquet(f"{root}/zones").select(*VALIDATED_COLUMNS)
 
 

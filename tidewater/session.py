@@ -82,3 +82,43 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
         sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+class session_conf:
+    """Set SQL settings for the duration of a block and restore them afterwards.
+
+    Used around writes whose best physical strategy differs from the
+    session's defaults; a streaming query started inside the block keeps the
+    settings for its whole life, because it runs on a copy of the session's
+    settings taken at start.
+    """
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark = spark
+        self.settings = settings
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
+def concurrent_writers(spark: SparkSession, n: int) -> session_conf:
+    """Let each write task keep ``n`` partition folders open instead of sorting its rows by partition.
+
+    For outputs with a few partition values per task (two zones, a few
+    dates) this removes a full per-task sort; a task that meets more values
+    falls back to sorting the rest.
+    """
+    current = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")
+    return session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(max(n, int(current or 0)))})

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.avro_schema import Node
 from tidewater.operators.routing import ingest_transform
+from tidewater.session import concurrent_writers
 from tidewater.sources.zones import write_split_zones
 
 
@@ -31,7 +32,8 @@ def start_stream_ingest(stream: DataFrame, schema: Node, zones_root: str, checkp
         writer = writer.trigger(availableNow=True)
     elif trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    with concurrent_writers(stream.sparkSession, 2):
+        return writer.start()
 
 
 def batches_with_input(query: StreamingQuery) -> int:

@@ -202,3 +202,23 @@ def test_merges_write_new_versions_and_keep_old_ones(spark, sf001, tmp_path):
     assert current_version(spark, path) == 1
     assert (tmp_path / "orders" / "version=0" / "_SUCCESS").exists()
     assert read_current(spark, path).count() == orders.select("order_id").distinct().count()
+
+
+def test_line_catalog_check_brute_force(spark, sf001):
+    import math
+    got = {(r["order_id"], r["line_index"]): r["problem"] for r in Cu.line_catalog_check(spark, sf001).collect()}
+    catalog = {r["product_id"]: r for r in Cu.current_products(spark, sf001).collect()}
+    expected = {}
+    for o in Cu.current_orders(spark, sf001).collect():
+        for i, p in enumerate(o["products"]):
+            if p["uuid"] is None:
+                continue
+            c = catalog.get(p["uuid"])
+            if c is None:
+                expected[(o["order_id"], i)] = "unknown_product"
+            elif p["name"] != c["product_name"]:
+                expected[(o["order_id"], i)] = "name_differs"
+            elif c["product_price"] is None or math.isnan(p["price"]) or math.isnan(c["product_price"]) \
+                    or abs(p["price"] - c["product_price"]) > 0.005:
+                expected[(o["order_id"], i)] = "price_differs"
+    assert got == expected

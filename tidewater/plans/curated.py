@@ -195,3 +195,41 @@ def customers_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def products_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current product table from the mixed topic: records replace, tombstones delete."""
     return entity_upsert(spark, sf_dir, "product")
+
+
+def current_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product catalogue as the mixed topic has it now (last event per id, deleted ids left out)."""
+    reg = C.registry(spark, sf_dir)
+    events = entity_events(decode_mixed(C.mixed_log(spark, sf_dir), reg), "product")
+    return latest_entities(events, "product").where("upsert").select("product_id", "product_name", "product_price")
+
+
+def line_catalog_check(spark: SparkSession, sf_dir: str, tolerance: float = 0.005) -> DataFrame:
+    """Product lines of current orders whose uuid names no current product, or whose name or price differs.
+
+    The lines are joined to the catalogue on the product id. A few ids (the
+    default 1123, a best seller) carry a large share of the lines; the join is
+    left to adaptive execution, which broadcasts the catalogue when its
+    measured size allows and otherwise splits skewed partitions of the lines.
+    """
+    lines = (
+        current_orders(spark, sf_dir)
+        .select("order_id", F.posexplode("products").alias("line_index", "line"))
+        .select(
+            "order_id", "line_index", F.col("line.uuid").alias("uuid"),
+            F.col("line.name").alias("name"), F.col("line.price").alias("price"),
+        )
+        .where(F.col("uuid").isNotNull())
+    )
+    catalog = current_products(spark, sf_dir)
+    joined = lines.join(catalog, lines["uuid"] == catalog["product_id"], "left")
+    problem = (
+        F.when(F.col("product_id").isNull(), F.lit("unknown_product"))
+        .when(~F.col("name").eqNullSafe(F.col("product_name")), F.lit("name_differs"))
+        .when(~(F.abs(F.col("price") - F.col("product_price")) <= F.lit(tolerance)), F.lit("price_differs"))
+    )
+    return joined.select(
+        "order_id", "line_index", "uuid", "name", "price",
+        F.col("product_name").alias("catalog_name"), F.col("product_price").alias("catalog_price"),
+        problem.alias("problem"),
+    ).where(F.col("problem").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import envelope as E
 from tidewater.plans import common as C
 from tidewater.session import work_dir
-from tidewater.sources.log import ENVELOPE_COLUMNS, read_log, topic_replay as replay
+from tidewater.sources.log import ENVELOPE_COLUMNS, topic_replay as replay
 from tidewater.sources.log import topic_stream_scan as stream_scan
 from tidewater.sources.registry import registry_frame
 

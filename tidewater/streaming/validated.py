@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import stateful_stream_conf
 from tidewater.sources.registry import load_registry
 from tidewater.streaming.counts import dedup_positions
 
@@ -46,4 +47,5 @@ def start_validated_stream(
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with stateful_stream_conf(spark):
+        return writer.start()

@@ -12,7 +12,9 @@ from tidewater.plans import publish as P
 from tidewater.sources.log_sink import assign_offsets
 
 
-def test_orders_upsert_winner_is_the_latest_version(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_orders_upsert_winner_is_the_latest_version(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     table = {r["order_id"]: r for r in Cu.orders_upsert(spark, sf001).collect()}
     versions = {}
     for r in Q.decoded_orders(spark, sf001).collect():
@@ -35,7 +37,9 @@ def test_merging_in_two_batches_equals_one(spark, sf001, tmp_path):
     assert spark_rows(one) == spark_rows(two)
 
 
-def test_customers_upsert_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_customers_upsert_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     got = {r["customer_id"]: r for r in Cu.customers_upsert(spark, sf001).collect()}
     from tidewater.plans import common as C
     import re
@@ -172,7 +176,9 @@ def test_revision_numbering_in_slices_matches_one_task(spark, sf001):
     assert orders.groupBy("order_id").count().where("count > 2").count() > 0
 
 
-def test_revision_history_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_revision_history_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     import math
     got = {(r["order_id"], r["revision"]): r for r in Cu.order_revision_history(spark, sf001).collect()}
     by_id = {}
@@ -204,7 +210,9 @@ def test_merges_write_new_versions_and_keep_old_ones(spark, sf001, tmp_path):
     assert read_current(spark, path).count() == orders.select("order_id").distinct().count()
 
 
-def test_line_catalog_check_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_line_catalog_check_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     import math
     got = {(r["order_id"], r["line_index"]): r["problem"] for r in Cu.line_catalog_check(spark, sf001).collect()}
     catalog = {r["product_id"]: r for r in Cu.current_products(spark, sf001).collect()}

@@ -1,5 +1,6 @@
 """Ingest laws: zones, stream versus batch, restart, retries, idempotency, date partitions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import spark_rows
@@ -8,7 +9,9 @@ from tidewater.plans import common as C
 from tidewater.plans import ingest as I
 
 
-def test_batch_ingest_laws(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_batch_ingest_laws(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     zones = I.order_batch_ingest(spark, sf001)
     assert zones.columns == ["zone", "key", "partition", "offset", "topic", "timestamp", "avro_value",
                              "order_id", "customer", "description", "price", "products"]
@@ -112,7 +115,9 @@ def test_validated_ingest_keeps_bytes_and_reasons(spark, sf001):
     assert joined.where("not (value <=> original)").count() == 0
 
 
-def test_reconciliation_finds_every_message_in_one_zone(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_reconciliation_finds_every_message_in_one_zone(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     rows = I.ingest_reconciliation(spark, sf001).collect()
     log = C.order_log(spark, sf001)
     assert sum(r["n_messages"] for r in rows) == log.select("topic", "partition", "offset").distinct().count()

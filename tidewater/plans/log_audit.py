@@ -145,17 +145,15 @@ def key_message_counts(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFra
 
     The per-key aggregate combines map-side, so a key holding a third of the
     log costs one partial row per task; the top-k is a per-partition heap
-    merged once.
+    merged once; the total is a scalar subquery.
     """
     msgs = positions(C.order_log(spark, sf_dir), "key", F.coalesce(F.length("value"), F.lit(0)).alias("n_bytes"))
     per_key = msgs.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum("n_bytes").cast("bigint").alias("total_bytes")
     )
-    total = msgs.agg(F.count(F.lit(1)).alias("all_messages")).withColumn("_one", F.lit(1))
-    top = per_key.orderBy(F.desc("n_messages"), F.asc_nulls_last("key")).limit(k).withColumn("_one", F.lit(1))
-    return top.join(F.broadcast(total), "_one").select(
-        "key", "n_messages", (F.col("n_messages") / F.col("all_messages")).alias("share"), "total_bytes"
-    )
+    total = msgs.agg(F.count(F.lit(1))).scalar()
+    top = per_key.orderBy(F.desc("n_messages"), F.asc_nulls_last("key")).limit(k)
+    return top.select("key", "n_messages", (F.col("n_messages") / total).alias("share"), "total_bytes")
 
 
 def partition_offset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -189,12 +189,9 @@ def publish_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "publish_delivery_report")
     messages, quarantined, _ = framed_orders(spark, sf_dir, root)
     written = publish(spark, messages, f"{root}/log", "order_id", root)
-    n_q = quarantined.agg(F.count(F.lit(1)).alias("n_quarantined")).withColumn("_one", F.lit(1))
-    return (
-        delivery_report(written)
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(n_q), "_one")
-        .select("topic", "partition", "n_messages", "min_offset", "max_offset", "n_quarantined")
+    n_quarantined = quarantined.agg(F.count(F.lit(1))).scalar()
+    return delivery_report(written).select(
+        "topic", "partition", "n_messages", "min_offset", "max_offset", n_quarantined.alias("n_quarantined")
     )
 
 

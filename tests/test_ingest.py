@@ -146,3 +146,20 @@ def test_idempotent_merge_of_overlapping_batches_equals_one_run(spark, sf001, tm
     I.idempotent_merge(spark, str(tmp_path / "twice"), early)
     twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows).select(*I.IDEMPOTENT_COLUMNS))
     assert once == twice
+
+
+def test_dlq_replay_moves_messages_once_the_registry_knows_their_schema(spark, sf001):
+    from tidewater.sources.registry import Registry, registry_rows
+
+    full = C.registry(spark, sf001)
+    # a registry missing the older orders schema, as before it was registered
+    partial = Registry(registry_rows(spark.read.parquet(f"{sf001}/registry_schemas.parquet").where("schema_id != 1")))
+    messages = C.order_log(spark, sf001).select("topic", "partition", "offset", "key", "value", "timestamp").distinct()
+    first = I.validated_rows(messages, partial)
+    stuck = first.where("zone = 'dlq' and error = 'unknown_schema' and schema_id = 1")
+    n_stuck = stuck.select("topic", "partition", "offset").distinct().count()
+    assert n_stuck > 0
+    replayed = I.replay_dead_letters(first.where("zone = 'dlq'"), full)
+    moved = replayed.where("replay = 'header'").select("topic", "partition", "offset").distinct()
+    assert moved.count() == n_stuck
+    assert replayed.where("zone = 'raw' and schema_id = 1").where(F.exists("products", lambda p: p["uuid"] != 1123)).count() == 0

@@ -32,16 +32,13 @@ class SchemaError(ValueError):
 
 @dataclass(eq=False)
 class Node:
-    """One Avro type. ``kind`` is a primitive name or record/array/map/union/enum/fixed."""
+    """One Avro type. ``kind`` is a primitive name, ``record``, ``array`` or ``union``."""
 
     kind: str
-    name: str | None = None  # full name for named types
+    name: str | None = None  # full name of a record
     fields: list[Field] = field(default_factory=list)  # record
     items: Node | None = None  # array
-    values: Node | None = None  # map
     branches: list[Node] = field(default_factory=list)  # union
-    symbols: list[str] = field(default_factory=list)  # enum
-    size: int = 0  # fixed
 
     @property
     def short_name(self) -> str | None:
@@ -95,23 +92,17 @@ def _parse(obj: Any, named: dict[str, Node], namespace: str | None) -> Node:
         return Node(kind)
     if kind == "array":
         return Node("array", items=_parse(obj["items"], named, namespace))
-    if kind == "map":
-        return Node("map", values=_parse(obj["values"], named, namespace))
-    if kind in ("record", "error", "enum", "fixed"):
+    if kind in ("map", "enum", "fixed"):
+        raise SchemaError(f"{kind} types are not used by the message schemas and are not supported")
+    if kind in ("record", "error"):
         ns = obj.get("namespace", namespace)
         full = _full_name(obj["name"], ns)
         inner_ns = full.rsplit(".", 1)[0] if "." in full else None
-        if kind == "enum":
-            node = Node("enum", name=full, symbols=list(obj["symbols"]))
-        elif kind == "fixed":
-            node = Node("fixed", name=full, size=int(obj["size"]))
-        else:
-            node = Node("record", name=full)
+        node = Node("record", name=full)
         named[full] = node
-        if node.kind == "record":
-            for f in obj["fields"]:
-                ftype = _parse(f["type"], named, inner_ns)
-                node.fields.append(Field(f["name"], ftype, "default" in f, f.get("default")))
+        for f in obj["fields"]:
+            ftype = _parse(f["type"], named, inner_ns)
+            node.fields.append(Field(f["name"], ftype, "default" in f, f.get("default")))
         return node
     if isinstance(kind, str):
         # A named type written as {"type": "demo.Customer"}.
@@ -136,17 +127,11 @@ def to_json(node: Node) -> Any:
             return n.kind
         if n.kind == "array":
             return {"type": "array", "items": go(n.items)}
-        if n.kind == "map":
-            return {"type": "map", "values": go(n.values)}
         if n.kind == "union":
             return [go(b) for b in n.branches]
         if n.name in seen:
             return n.name
         seen.add(n.name)
-        if n.kind == "enum":
-            return {"type": "enum", "name": n.name, "symbols": n.symbols}
-        if n.kind == "fixed":
-            return {"type": "fixed", "name": n.name, "size": n.size}
         out_fields = []
         for f in n.fields:
             d = {"name": f.name, "type": go(f.type)}
@@ -168,11 +153,7 @@ def _non_null(node: Node) -> list[Node]:
 def matches(writer: Node, reader: Node) -> bool:
     """True when a writer type may be read as a reader type, ignoring nested fields."""
     if writer.kind == reader.kind:
-        if writer.kind in ("record", "enum", "fixed"):
-            if writer.short_name != reader.short_name:
-                return False
-            return writer.kind != "fixed" or writer.size == reader.size
-        return True
+        return writer.kind != "record" or writer.short_name == reader.short_name
     return reader.kind in PROMOTIONS.get(writer.kind, ())
 
 
@@ -204,8 +185,6 @@ def check_resolvable(writer: Node, reader: Node, _seen: set | None = None) -> No
         raise SchemaError(f"writer {writer.kind} {writer.name or ''} cannot be read as {reader.kind} {reader.name or ''}")
     if writer.kind == "array":
         check_resolvable(writer.items, reader.items, seen)
-    elif writer.kind == "map":
-        check_resolvable(writer.values, reader.values, seen)
     elif writer.kind == "record":
         wf = {f.name: f for f in writer.fields}
         for rf in reader.fields:
@@ -232,15 +211,11 @@ def spark_type(node: Node, _depth: int = 0) -> T.DataType:
         "double": T.DoubleType(),
         "bytes": T.BinaryType(),
         "string": T.StringType(),
-        "enum": T.StringType(),
-        "fixed": T.BinaryType(),
     }
     if k in simple:
         return simple[k]
     if k == "array":
         return T.ArrayType(spark_type(node.items, _depth + 1), True)
-    if k == "map":
-        return T.MapType(T.StringType(), spark_type(node.values, _depth + 1), True)
     if k == "record":
         return T.StructType([T.StructField(f.name, spark_type(f.type, _depth + 1), True) for f in node.fields])
     if k == "union":

@@ -49,3 +49,45 @@ def test_topic_stream_scan_returns_every_row_of_the_topic(spark, sf001):
     streamed = L.topic_stream_scan(spark, sf001, "shop.orders")
     batch = C.order_log(spark, sf001).where(F.col("topic") == "shop.orders")
     assert spark_rows(streamed) == spark_rows(batch.select(*streamed.columns))
+
+
+def test_stream_ingest_recovers_from_a_failed_batch_without_duplicates(spark, sf001, tmp_path):
+    import os
+
+    import pytest
+
+    from tidewater.plans import ingest as I
+    from tidewater.session import session_conf
+    from tidewater.sources.log import read_log_stream
+    from tidewater.sources.zones import read_zones
+    from tidewater.streaming.ingest import run_stream_ingest
+
+    import datetime as dt
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    schema = C.registry(spark, sf001).node(2)
+    table = pq.read_table(f"{sf001}/order_log.parquet")
+    cut = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    early = pc.less(table["timestamp"], cut)
+    inbox, zones, ckpt = str(tmp_path / "inbox"), str(tmp_path / "zones"), str(tmp_path / "ckpt")
+    os.makedirs(inbox)
+    pq.write_table(table.filter(early), os.path.join(inbox, "1.parquet"))
+    # made-up corrupt file: bytes that are not Parquet, delivered after the first file
+    with open(os.path.join(inbox, "2.parquet"), "wb") as fh:
+        fh.write(b"these bytes are not a parquet file")
+    os.utime(os.path.join(inbox, "1.parquet"), (1_000_000_000, 1_000_000_000))
+    os.utime(os.path.join(inbox, "2.parquet"), (1_000_000_100, 1_000_000_100))
+
+    def run():
+        return run_stream_ingest(spark, read_log_stream(spark, inbox, max_files_per_trigger=1), schema, zones, ckpt)
+
+    with pytest.raises(Exception):
+        run()
+    with session_conf(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        run()
+    pq.write_table(table.filter(pc.invert(early)), os.path.join(inbox, "3.parquet"))
+    with session_conf(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        run()
+    assert spark_rows(read_zones(spark, zones)) == spark_rows(I.order_batch_ingest(spark, sf001))

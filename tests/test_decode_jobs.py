@@ -163,3 +163,21 @@ def test_mixed_decoding_agrees_with_the_bundled_avro_reader(spark, request, whic
         assert ours[pos] == java, pos
         checked += 1
     assert checked > 20
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=80)), min_size=20, max_size=120))
+def test_arbitrary_values_never_fail_and_reach_one_zone(spark, registry, values):
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(b"k", v, "t", 0, i, base, 0) for i, v in enumerate(values)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    zoned = ingest_transform(log, parse_schema(ORDERS_V2))
+    per_message = zoned.groupBy("offset").agg(F.count_distinct("zone").alias("z"), F.count(F.lit(1)).alias("n"))
+    got = per_message.collect()
+    assert len(got) == len(values) and all(r["z"] == 1 for r in got)
+    decoded = decode_orders(log, registry, registry.node(2)).select("offset", "error").collect()
+    assert len(decoded) == len(values)

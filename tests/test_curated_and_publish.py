@@ -230,3 +230,21 @@ def test_line_catalog_check_brute_force(spark, request, which):
                     or abs(p["price"] - c["product_price"]) > 0.005:
                 expected[(o["order_id"], i)] = "price_differs"
     assert got == expected
+
+
+def test_second_publish_continues_offsets_after_the_log_end(spark, sf001, tmp_path):
+    from tidewater.sources.log import read_log
+
+    messages, _, _ = P.framed_orders(spark, sf001, str(tmp_path / "w1"))
+    log_path = str(tmp_path / "log")
+    first = P.publish(spark, messages, log_path, "order_id", str(tmp_path / "w1"))
+    messages2, _, _ = P.framed_orders(spark, sf001, str(tmp_path / "w2"))
+    P.publish(spark, messages2, log_path, "order_id", str(tmp_path / "w2"))
+    log = read_log(spark, log_path)
+    per_part = log.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("offset").alias("d"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
+    ).collect()
+    first_n = {r["partition"]: r["count"] for r in first.groupBy("partition").count().collect()}
+    for r in per_part:
+        assert r["n"] == r["d"] == 2 * first_n[r["partition"]]
+        assert (r["lo"], r["hi"]) == (0, r["n"] - 1)

@@ -306,3 +306,34 @@ def ingest_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = C.order_log(spark, sf_dir)
     zones = batch_ingest(spark, log, C.table(sf_dir, "registry_schemas"), f"{root}/zones")
     return reconcile_zones(log, zones)
+
+
+def kafka_stream_ingest(
+    spark: SparkSession,
+    servers: str,
+    topics: list[str],
+    registry_path: str,
+    zones_root: str,
+    checkpoint: str,
+    schema_id: int = C.ORDERS_V2_ID,
+    max_offsets_per_trigger: int | None = None,
+):
+    """Start the streaming ingest on Kafka topics (from the earliest offset) into a zone-partitioned root.
+
+    The same transform and exactly-once zone sink as for a log table; the
+    broker's partitions give the read parallelism and the checkpoint keeps
+    the offsets. Needs the Kafka connector on the classpath.
+    """
+    from tidewater.sources.kafka import topic_stream
+    from tidewater.streaming.ingest import start_stream_ingest
+
+    reg = C.load_registry(spark, registry_path)
+    stream = topic_stream(spark, servers, topics, "earliest", max_offsets_per_trigger)
+    return start_stream_ingest(stream, reg.node(schema_id), zones_root, checkpoint, available_now=False)
+
+
+def kafka_batch_ingest(spark: SparkSession, servers: str, topics: list[str], registry_path: str, zones_root: str) -> DataFrame:
+    """Replay Kafka topics from the earliest to the latest offset once into the two zones."""
+    from tidewater.sources.kafka import topic_batch
+
+    return batch_ingest(spark, topic_batch(spark, servers, topics), registry_path, zones_root)

@@ -21,10 +21,12 @@ from tidewater.operators.nest import merge_types, nest_orders
 from tidewater.plans import common as C
 from tidewater.session import work_dir
 from tidewater.sources.log_sink import append_log, assign_offsets, delivery_report, key_partition, log_end_offsets
-from tidewater.sources.registry import Registry
+from tidewater.sources.registry import Registry, subject_name
 
-ORDER_SUBJECT = "shop.orders-value"
-MIXED_SUBJECT = "shop.mixed-demo.AllTypes"
+# Subjects the published schemas are looked up under: orders by topic naming,
+# the customer-or-product union by record naming.
+ORDER_SUBJECT = subject_name("shop.orders")
+MIXED_SUBJECT = subject_name("shop.mixed", "demo.AllTypes")
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 
 

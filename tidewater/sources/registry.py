@@ -108,3 +108,13 @@ def load_registry(spark: SparkSession, path: str) -> Registry:
 
 def registry_frame(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*REGISTRY_COLUMNS).withColumn("schema_id", F.col("schema_id").cast("int"))
+
+
+def subject_name(topic: str, record_full_name: str | None = None) -> str:
+    """Registry subject of a topic's values.
+
+    With no record name it is the topic naming, ``<topic>-value``; with the
+    full name of the record (``namespace.name``) it is the record naming,
+    ``<topic>-<full name>``, which lets one topic carry several record types.
+    """
+    return f"{topic}-value" if record_full_name is None else f"{topic}-{record_full_name}"

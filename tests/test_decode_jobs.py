@@ -181,3 +181,14 @@ def test_arbitrary_values_never_fail_and_reach_one_zone(spark, registry, values)
     assert len(got) == len(values) and all(r["z"] == 1 for r in got)
     decoded = decode_orders(log, registry, registry.node(2)).select("offset", "error").collect()
     assert len(decoded) == len(values)
+
+
+def test_registry_is_read_again_when_its_files_change(spark, tmp_path):
+    from tidewater.sources.registry import load_registry
+
+    path = str(tmp_path / "registry")
+    spark.createDataFrame(REGISTRY_ROWS[:2], REGISTRY_DDL).write.parquet(path)
+    assert load_registry(spark, path).ids == [1, 2]
+    assert load_registry(spark, path) is load_registry(spark, path)
+    spark.createDataFrame(REGISTRY_ROWS[2:], REGISTRY_DDL).write.mode("append").parquet(path)
+    assert load_registry(spark, path).ids == [1, 2, 3, 4, 5]

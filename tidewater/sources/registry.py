@@ -102,8 +102,33 @@ def registry_rows(df: DataFrame) -> list[RegisteredSchema]:
     return out
 
 
+_CACHE: dict[tuple, Registry] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file of the registry table."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def load_registry(spark: SparkSession, path: str) -> Registry:
-    return Registry(registry_rows(spark.read.parquet(path)))
+    """The registry table at ``path``, read again whenever its files change.
+
+    Reading is a small Spark job; the parsed registry is kept per application
+    and reused while the table's files (names, sizes, modification times)
+    stay the same, so a re-registered schema is seen by the next call.
+    """
+    key = (spark.sparkContext.applicationId, path, _fingerprint(spark, path))
+    if key not in _CACHE:
+        _CACHE[key] = Registry(registry_rows(spark.read.parquet(path)))
+    return _CACHE[key]
 
 
 def registry_frame(spark: SparkSession, path: str) -> DataFrame:

@@ -45,3 +45,24 @@ def test_encoders_round_trip_through_the_decoder(spark, sf001):
     assert framed.where("substr(value, 1, 5) != X'0000000002'").count() == 0
     merged = B.types_merge(spark, sf001)
     assert merged.where("(member.member0 is null) = (member.member1 is null)").count() == 0
+
+
+def test_account_activity_matches_the_full_consume(spark, sf001):
+    rows = Q.order_consume_by_schema_id(spark, sf001).collect()
+    ts = {(r["topic"], r["partition"], r["offset"]): r["timestamp"]
+          for r in spark.read.parquet(f"{sf001}/order_log.parquet").select("topic", "partition", "offset", "timestamp").collect()}
+    expected = {}
+    for r in rows:
+        pos = (r["topic"], r["partition"], r["offset"])
+        e = expected.setdefault(r["key"], {"msgs": set(), "orders": 0, "errors": set(), "ts": []})
+        e["msgs"].add(pos)
+        e["orders"] += r["order_id"] is not None
+        if r["error"] is not None:
+            e["errors"].add(pos)
+        e["ts"].append(ts[pos])
+    got = {r["key"]: r for r in Q.account_activity(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        g = got[k]
+        assert (g["n_messages"], g["n_orders"], g["n_errors"]) == (len(e["msgs"]), e["orders"], len(e["errors"]))
+        assert (g["first_ts"], g["last_ts"]) == (min(e["ts"]), max(e["ts"]))

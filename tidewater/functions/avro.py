@@ -69,26 +69,29 @@ def _body(col: Column, skip: int) -> Column:
     return F.substring(col, skip + 1, 2147483647) if skip else col
 
 
-def avro_decode(col: Column | str, schema: Node, skip: int = 0, exact: bool = False) -> Column:
+def avro_decode(col: Column | str, schema: Node, skip: int = 0, exact: bool = False, reader: Node | None = None) -> Column:
     """One datum of ``schema`` per value, after skipping ``skip`` bytes; null when the bytes do not decode.
 
     Bytes after a complete datum are ignored unless ``exact`` requires the
-    datum to use every byte.
+    datum to use every byte. ``reader`` (for example ``keep_fields(schema,
+    [...])``) reads the datum into a narrower shape; skipped fields are still
+    checked, so what decodes does not change.
     """
     c = F.col(col) if isinstance(col, str) else col
     spark = SparkSession.getActiveSession()
     text = schema_text(schema)
+    reader_text = text if reader is None else schema_text(reader)
     if spark is not None and not exact and native_available(spark):
         from pyspark.sql.avro.functions import from_avro
 
-        return from_avro(_body(c, skip), text, {"mode": "PERMISSIVE"})
-    out_type = spark_type(schema)
+        return from_avro(_body(c, skip), text, {"mode": "PERMISSIVE", "avroSchema": reader_text})
+    out_type = spark_type(schema if reader is None else reader)
     arrow_type = to_arrow_type(out_type)
     if spark is not None:
         ship_package(spark)
 
     def decode_batch(values: pa.Array) -> pa.Array:
-        fn = _reader_for(text, text)
+        fn = _reader_for(text, reader_text)
         out = []
         append = out.append
         for v in values.to_pylist():

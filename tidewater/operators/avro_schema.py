@@ -143,6 +143,35 @@ def to_json(node: Node) -> Any:
     return go(node)
 
 
+def keep_fields(node: Node, paths: list[str]) -> Node:
+    """A reader schema with only the given record fields, for decoding fewer columns.
+
+    ``paths`` name fields of the record under ``node`` (through arrays and
+    unions), nested fields with dots: ``["order_id", "products.uuid"]``. The
+    result reads the same bytes; the fields left out are skipped.
+    """
+    tree: dict = {}
+    for p in paths:
+        cur = tree
+        for part in p.split("."):
+            cur = cur.setdefault(part, {})
+
+    def go(n: Node, want: dict) -> Node:
+        if n.kind == "array":
+            return Node("array", items=go(n.items, want))
+        if n.kind == "union":
+            return Node("union", branches=[go(b, want) if b.kind != "null" else b for b in n.branches])
+        if n.kind != "record" or not want:
+            return n
+        kept = [Field(f.name, go(f.type, want[f.name]), f.has_default, f.default) for f in n.fields if f.name in want]
+        missing = set(want) - {f.name for f in n.fields}
+        if missing:
+            raise SchemaError(f"{n.name} has no field {sorted(missing)}")
+        return Node("record", name=n.name, fields=kept)
+
+    return go(node, tree)
+
+
 # ---------------------------------------------------------------- resolution
 
 

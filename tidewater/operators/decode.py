@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
 from tidewater.functions.avro import avro_decode, avro_decode_by_id, schema_text
-from tidewater.operators.avro_schema import Node
+from tidewater.operators.avro_schema import Node, keep_fields
 from tidewater.sources.registry import Registry
 
 
@@ -45,14 +45,22 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def decode_fixed(df: DataFrame, value_col: str, schema: Node, out_col: str, skip: int = 0, exact: bool = False) -> DataFrame:
+def decode_fixed(
+    df: DataFrame, value_col: str, schema: Node, out_col: str, skip: int = 0, exact: bool = False,
+    fields: list[str] | None = None,
+) -> DataFrame:
     """Append ``out_col``: each value decoded with ``schema`` after skipping ``skip`` bytes.
 
     A null value, too few bytes, or bytes that are not one datum give null.
     Bytes after a complete datum are ignored, unless ``exact`` asks that the
     datum use every byte (a stricter test for bytes of unknown origin).
+    ``fields`` keeps only those record fields in the output (the rest are
+    read past, not built), like a column projection pushed into the decoder.
     """
-    return spread_for_python(df).withColumn(out_col, avro_decode(value_col, schema, skip=skip, exact=exact))
+    reader = keep_fields(schema, fields) if fields else None
+    return spread_for_python(df).withColumn(
+        out_col, avro_decode(value_col, schema, skip=skip, exact=exact, reader=reader)
+    )
 
 
 def decode_by_schema_id(
@@ -66,6 +74,7 @@ def decode_by_schema_id(
     reader_for_id: dict[int, Node] | None = None,
     unwrap_for_id: dict[int, str] | None = None,
     keep_value: bool = False,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Append ``id_col``, ``error_col`` and ``out_col`` decoded with the header's writer schema.
 
@@ -76,22 +85,26 @@ def decode_by_schema_id(
     for topics carrying several record types); ``unwrap_for_id`` names a
     top-level record field whose value is kept instead of the record, so that
     a wrapper record and its bare members decode to one shape. The value
-    column is dropped unless ``keep_value``.
+    column is dropped unless ``keep_value``. ``fields`` decodes only those
+    record fields; compatibility, and so every error code, is still judged
+    against the full reader.
     """
     reader_for_id = reader_for_id or {}
     readers: dict[int, Node] = {sid: reader_for_id.get(sid, reader) for sid in registry.ids}
     known = registry.ids
     readable = [sid for sid in known if sid in registry.readable_ids(readers[sid])]
-    specs = {sid: (registry.inlined_json(sid), schema_text(readers[sid])) for sid in readable}
+    narrow = {sid: keep_fields(readers[sid], fields) if fields else readers[sid] for sid in readable}
+    specs = {sid: (registry.inlined_json(sid), schema_text(narrow[sid])) for sid in readable}
     unwrap_pos = {
-        sid: [f.name for f in readers[sid].fields].index(name)
+        sid: [f.name for f in narrow[sid].fields].index(name)
         for sid, name in (unwrap_for_id or {}).items()
         if sid in specs
     }
     staged = spread_for_python(df).withColumn(id_col, E.header_schema_id(value_col)).withColumn(
         error_col, E.header_error(value_col, known, readable)
     )
-    result = avro_decode_by_id(value_col, id_col, error_col, specs, reader, unwrap_pos, E.HEADER_BYTES)
+    out_reader = keep_fields(reader, fields) if fields else reader
+    result = avro_decode_by_id(value_col, id_col, error_col, specs, out_reader, unwrap_pos, E.HEADER_BYTES)
     out = (
         staged.withColumn("_decoded", result)
         .withColumn(error_col, F.col("_decoded.error"))

@@ -73,19 +73,27 @@ def dead_letter_filter(df: DataFrame, required: str = "order_id") -> DataFrame:
     return df.where(F.col(required).isNull())
 
 
-def ingest_transform(log: DataFrame, schema: Node, with_index: bool = False) -> DataFrame:
+def ingest_transform(log: DataFrame, schema: Node, with_index: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Envelope rows -> zone rows: ``zone`` plus the eleven zone columns.
 
     Decodes every value with ``schema`` after dropping the five header bytes
     unread (the header is not checked against any registry). With
     ``with_index`` the order's position in its message array is kept as
-    ``order_index`` (null on dead-letter rows).
+    ``order_index`` (null on dead-letter rows). ``fields`` (which must include
+    the required ``order_id``) keeps only those order fields: the decoder
+    skips the rest, and the rows carry the zone, the log position and them.
     """
+    order_fields = ORDER_FIELDS if fields is None else [f for f in ORDER_FIELDS if f in fields]
+    if "order_id" not in order_fields:
+        raise ValueError("the zone rule needs order_id")
     projected = envelope_project(log)
-    decoded = decode_fixed(projected, "avro_value", schema, "records")
+    decoded = decode_fixed(projected, "avro_value", schema, "records", fields=fields)
     exploded = records_explode(decoded, "records", with_index=with_index)
-    flat = record_flatten(exploded, ORDER_FIELDS)
+    flat = record_flatten(exploded, order_fields)
     flat = flat.withColumn("key", E.key_decode("key"))
+    if fields is not None:
+        keep = ["key", "partition", "offset", "topic", "timestamp"] + (["order_index"] if with_index else [])
+        return with_zone(flat).select("zone", *keep, *order_fields)
     if with_index:
         flat = flat.withColumn("order_index", F.when(F.col("order_id").isNotNull(), F.col("order_index")))
         cols = ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]

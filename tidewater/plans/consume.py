@@ -22,10 +22,15 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 ORDER_COLUMNS = ["order_id", "customer", "description", "price", "products"]
 
 
-def decode_orders(messages: DataFrame, reg: Registry, reader: Node, keep_value: bool = False) -> DataFrame:
-    """Message rows -> message rows with ``schema_id``, ``error`` and ``records`` (the order array)."""
+def decode_orders(
+    messages: DataFrame, reg: Registry, reader: Node, keep_value: bool = False, fields: list[str] | None = None
+) -> DataFrame:
+    """Message rows -> message rows with ``schema_id``, ``error`` and ``records`` (the order array).
+
+    ``fields`` decodes only those order fields, for reports that need few.
+    """
     return decode_by_schema_id(
-        messages.select(*MESSAGE_COLUMNS), "value", reg, reader, "records", keep_value=keep_value
+        messages.select(*MESSAGE_COLUMNS), "value", reg, reader, "records", keep_value=keep_value, fields=fields
     )
 
 
@@ -137,7 +142,8 @@ def mixed_consume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decode_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Undecodable messages per topic and error code ('ok' for messages that decode)."""
     reg = C.registry(spark, sf_dir)
-    orders = decode_orders(distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS), reg, reg.node(C.ORDERS_V2_ID))
+    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
+    orders = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
     mixed = decode_mixed(C.mixed_log(spark, sf_dir), reg)
     both = orders.select("topic", "error", "timestamp").unionByName(mixed.select("topic", "error", "timestamp"))
     return (
@@ -206,7 +212,7 @@ def account_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID))
+    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
     n_orders = F.when(F.col("error").isNull(), F.coalesce(F.size("records"), F.lit(0))).otherwise(F.lit(0))
     return decoded.groupBy(E.key_decode("key").alias("key")).agg(
         F.count(F.lit(1)).alias("n_messages"),

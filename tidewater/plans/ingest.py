@@ -79,7 +79,7 @@ def zone_summary(zoned: DataFrame) -> DataFrame:
 def ingest_zone_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many messages, orders and how much revenue reached the raw zone, and how many were dead-lettered."""
     reg = C.registry(spark, sf_dir)
-    zoned = ingest_transform(C.order_log(spark, sf_dir).select("key", "value", "topic", "partition", "offset", "timestamp"), reg.node(C.ORDERS_V2_ID))
+    zoned = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID), fields=["order_id", "price"])
     return zone_summary(zoned.select("zone", "topic", "partition", "offset", "price"))
 
 

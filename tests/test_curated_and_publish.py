@@ -248,3 +248,56 @@ def test_second_publish_continues_offsets_after_the_log_end(spark, sf001, tmp_pa
     for r in per_part:
         assert r["n"] == r["d"] == 2 * first_n[r["partition"]]
         assert (r["lo"], r["hi"]) == (0, r["n"] - 1)
+
+
+@pytest.mark.parametrize("fields", [["customer", "price"], ["price", "products.price"], ["products.name", "products.price"], ["products"]])
+def test_pruned_current_orders_equal_the_full_ones(spark, odd_dir, fields):
+    full = Cu.current_orders(spark, odd_dir)
+    pruned = Cu.current_orders(spark, odd_dir, fields)
+    cols = [c for c in pruned.columns if c != "products"]
+    assert spark_rows(pruned.select(*cols)) == spark_rows(full.select(*cols))
+    if "products" in pruned.columns:
+        names = pruned.schema["products"].dataType.elementType.names
+        proj = F.transform("products", lambda p: F.struct(*[p[n].alias(n) for n in names]))
+        assert spark_rows(pruned.select("order_id", "products")) == spark_rows(full.select("order_id", proj.alias("products")))
+
+
+def test_product_revenue_and_customer_summary_brute_force(spark, sf001):
+    import math
+    orders = Cu.current_orders(spark, sf001).collect()
+    rev, cust = {}, {}
+    for o in orders:
+        seen = set()
+        for p in o["products"]:
+            e = rev.setdefault(p["name"], [0, set(), 0.0])
+            e[0] += 1
+            e[1].add(o["order_id"])
+            if not math.isnan(p["price"]):
+                e[2] += p["price"]
+            seen.add(p["name"])
+        c = cust.setdefault(o["customer"], [0, 0.0])
+        c[0] += 1
+        if not math.isnan(o["price"]):
+            c[1] += o["price"]
+    got = {r["name"]: r for r in Cu.product_revenue(spark, sf001).collect()}
+    assert set(got) == set(rev)
+    for k, (n, ids, total) in rev.items():
+        assert (got[k]["n_lines"], got[k]["n_orders"]) == (n, len(ids))
+        assert abs(got[k]["revenue"] - total) < 1e-6 * max(1.0, abs(total))
+    gotc = {r["customer"]: r for r in Cu.customer_order_summary(spark, sf001).collect()}
+    assert set(gotc) == set(cust)
+    for k, (n, total) in cust.items():
+        assert gotc[k]["n_orders"] == n and abs(gotc[k]["total_price"] - total) < 1e-6 * max(1.0, abs(total))
+
+
+def test_price_mismatch_brute_force(spark, sf001):
+    import math
+    expected = {}
+    for o in Cu.current_orders(spark, sf001).collect():
+        total = 0.0
+        for p in o["products"]:
+            total += p["price"]
+        if math.isnan(o["price"]) or math.isnan(total) or abs(o["price"] - total) > 0.005:
+            expected[o["order_id"]] = total
+    got = {r["order_id"]: r["lines_total"] for r in Cu.order_price_mismatch(spark, sf001).collect()}
+    assert set(got) == set(expected)

@@ -46,9 +46,10 @@ def order_rows(decoded: DataFrame) -> DataFrame:
         "error",
         F.posexplode_outer("records").alias("order_index", "record"),
     )
+    present = decoded.schema["records"].dataType.elementType.names
     return exploded.select(
         "topic", "partition", "offset", "key", "timestamp", "schema_id", "error", "order_index",
-        *[F.col(f"record.{f}").alias(f) for f in ORDER_COLUMNS],
+        *[F.col(f"record.{f}").alias(f) for f in ORDER_COLUMNS if f in present],
     )
 
 
@@ -58,11 +59,15 @@ CONSUME_COLUMNS = [
 ]
 
 
-def consume_orders(spark: SparkSession, sf_dir: str, reader_id: int = C.ORDERS_V2_ID, with_timestamp: bool = False) -> DataFrame:
+def consume_orders(
+    spark: SparkSession, sf_dir: str, reader_id: int = C.ORDERS_V2_ID, with_timestamp: bool = False,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    """Order rows of the deduplicated log decoded by schema id; ``fields`` narrows the decoded order fields."""
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    rows = order_rows(decode_orders(messages, reg, reg.node(reader_id)))
-    cols = CONSUME_COLUMNS + (["timestamp"] if with_timestamp else [])
+    rows = order_rows(decode_orders(messages, reg, reg.node(reader_id), fields=fields))
+    cols = [c for c in CONSUME_COLUMNS if c in rows.columns] + (["timestamp"] if with_timestamp else [])
     return rows.select(*cols)
 
 
@@ -76,9 +81,15 @@ def order_consume_v1_reader(spark: SparkSession, sf_dir: str) -> DataFrame:
     return consume_orders(spark, sf_dir, C.ORDERS_V1_ID)
 
 
-def decoded_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Decoded orders (no error, order_id present) with their message timestamp."""
-    rows = consume_orders(spark, sf_dir, C.ORDERS_V2_ID, with_timestamp=True)
+def decoded_orders(spark: SparkSession, sf_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Decoded orders (no error, order_id present) with their message timestamp.
+
+    ``fields`` (order fields, nested with dots, always with ``order_id``)
+    decodes only what the caller reads.
+    """
+    if fields is not None and "order_id" not in fields:
+        fields = ["order_id", *fields]
+    rows = consume_orders(spark, sf_dir, C.ORDERS_V2_ID, with_timestamp=True, fields=fields)
     return rows.where(F.col("error").isNull() & F.col("order_id").isNotNull())
 
 
@@ -154,18 +165,19 @@ def decode_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per product line of each order, ``line_index`` from 0; orders without products give none."""
+    present = orders.schema["products"].dataType.elementType.names
     return orders.select(
         "topic", "partition", "offset", "order_index", "order_id", "schema_id",
         F.posexplode("products").alias("line_index", "line"),
     ).select(
         "topic", "partition", "offset", "order_index", "line_index", "order_id", "schema_id",
-        F.col("line.name").alias("name"), F.col("line.price").alias("price"), F.col("line.uuid").alias("uuid"),
+        *[F.col(f"line.{f}").alias(f) for f in ("name", "price", "uuid") if f in present],
     )
 
 
 def order_lines_explode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten decoded orders to one row per product line."""
-    return order_lines(decoded_orders(spark, sf_dir)).drop("schema_id")
+    return order_lines(decoded_orders(spark, sf_dir, fields=["products"])).drop("schema_id")
 
 
 def _ids_without_field(reg: Registry, record_name: str, field: str) -> list[int]:
@@ -193,7 +205,7 @@ def uuid_default_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Product lines per writer schema whose uuid is absent (default), null, equal to the default, or a value."""
     reg = C.registry(spark, sf_dir)
     absent = _ids_without_field(reg, "Product", "uuid")
-    lines = order_lines(decoded_orders(spark, sf_dir))
+    lines = order_lines(decoded_orders(spark, sf_dir, fields=["products.uuid"]))
     state = (
         F.when(F.col("schema_id").isin(absent or [-1]), F.lit("default"))
         .when(F.col("uuid").isNull(), F.lit("null"))

@@ -28,21 +28,26 @@ UPSERT_COLUMNS = [
 ]
 
 
+def _value_fields(df: DataFrame) -> list[str]:
+    return [c for c in ORDER_VALUE_FIELDS if c in df.columns]
+
+
 def order_versions(orders: DataFrame) -> DataFrame:
     """Decoded order rows as merge input: one version each."""
     return orders.select(
-        "order_id", *ORDER_VALUE_FIELDS, *ORDER_VERSION_FIELDS, F.lit(1).cast("bigint").alias("n_versions")
+        "order_id", *_value_fields(orders), *ORDER_VERSION_FIELDS, F.lit(1).cast("bigint").alias("n_versions")
     )
 
 
 def latest_orders(versions: DataFrame) -> DataFrame:
     """One row per order_id: the winning version's fields and position, and the number of versions."""
+    values = _value_fields(versions)
     agg = versions.groupBy("order_id").agg(
-        F.max(F.struct(*ORDER_VERSION_FIELDS, *ORDER_VALUE_FIELDS)).alias("w"),
+        F.max(F.struct(*ORDER_VERSION_FIELDS, *values)).alias("w"),
         F.sum("n_versions").cast("bigint").alias("n_versions"),
     )
     return agg.select(
-        "order_id", *[F.col(f"w.{c}").alias(c) for c in ORDER_VALUE_FIELDS + ORDER_VERSION_FIELDS], "n_versions"
+        "order_id", *[F.col(f"w.{c}").alias(c) for c in values + ORDER_VERSION_FIELDS], "n_versions"
     )
 
 
@@ -51,8 +56,9 @@ def merge_orders(spark: SparkSession, table_path: str, orders: DataFrame) -> Dat
     return merge_into(spark, table_path, order_versions(orders), latest_orders)
 
 
-def current_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return latest_orders(order_versions(decoded_orders(spark, sf_dir)))
+def current_orders(spark: SparkSession, sf_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """The winning version of every order id; ``fields`` decodes only the order fields the caller reads."""
+    return latest_orders(order_versions(decoded_orders(spark, sf_dir, fields=fields)))
 
 
 def orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +69,9 @@ def orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Line revenue, lines and orders per product name over the current version of every order."""
-    lines = current_orders(spark, sf_dir).select("order_id", F.explode("products").alias("p"))
+    lines = current_orders(spark, sf_dir, ["products.name", "products.price"]).select(
+        "order_id", F.explode("products").alias("p")
+    )
     price = F.col("p.price")
     return lines.groupBy(F.col("p.name").alias("name")).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -75,7 +83,7 @@ def product_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and spend per customer name over the current version of every order."""
     price = F.col("price")
-    return current_orders(spark, sf_dir).groupBy("customer").agg(
+    return current_orders(spark, sf_dir, ["customer", "price"]).groupBy("customer").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.coalesce(F.sum(F.when(~F.isnan(price), price)), F.lit(0.0)).alias("total_price"),
         F.min("timestamp").alias("first_seen"),
@@ -85,7 +93,7 @@ def customer_order_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_price_mismatch(spark: SparkSession, sf_dir: str, tolerance: float = 0.005) -> DataFrame:
     """Current orders whose price is NaN or differs from the sum of their product prices."""
-    orders = current_orders(spark, sf_dir).select(
+    orders = current_orders(spark, sf_dir, ["price", "products.price"]).select(
         "order_id", "price",
         F.aggregate("products", F.lit(0.0), lambda acc, p: acc + p["price"]).alias("lines_total"),
     )
@@ -101,7 +109,7 @@ def order_price_quantiles_approx(spark: SparkSession, sf_dir: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per group; its rank error is
     at most ``n / accuracy``.
     """
-    orders = current_orders(spark, sf_dir).where(~F.isnan("price"))
+    orders = current_orders(spark, sf_dir, ["price"]).where(~F.isnan("price"))
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
     return orders.groupBy("topic").agg(F.count(F.lit(1)).alias("n_orders"), q.alias("q")).select(
         "topic", "n_orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
@@ -137,7 +145,7 @@ def order_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     read the staged table instead of decoding the log twice.
     """
     staged = f"{work_dir(spark, 'order_revision_history')}/versions"
-    decoded_orders(spark, sf_dir).select(
+    decoded_orders(spark, sf_dir, ["price", "description"]).select(
         "order_id", *ORDER_VERSION_FIELDS, "price", "description"
     ).write.mode("errorifexists").parquet(staged)
     return revision_history(spark.read.parquet(staged))
@@ -213,7 +221,7 @@ def line_catalog_check(spark: SparkSession, sf_dir: str, tolerance: float = 0.00
     measured size allows and otherwise splits skewed partitions of the lines.
     """
     lines = (
-        current_orders(spark, sf_dir)
+        current_orders(spark, sf_dir, ["products"])
         .select("order_id", F.posexplode("products").alias("line_index", "line"))
         .select(
             "order_id", "line_index", F.col("line.uuid").alias("uuid"),

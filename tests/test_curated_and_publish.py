@@ -301,3 +301,52 @@ def test_price_mismatch_brute_force(spark, sf001):
             expected[o["order_id"]] = total
     got = {r["order_id"]: r["lines_total"] for r in Cu.order_price_mismatch(spark, sf001).collect()}
     assert set(got) == set(expected)
+
+
+def _clean_shop_tables(spark, src, dst):
+    # made-up clean order tables: every order and line has all required fields
+    import datetime as dt
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [(1, "acct-1", "Ann", "first", 10.5, t), (2, "acct-2", "Bo", "second", float("nan"), t), (3, "acct-1", "Cy", "", 0.0, t)],
+        "order_id bigint, account_key string, customer string, description string, price double, created_at timestamp",
+    ).write.parquet(f"{dst}/shop_orders.parquet")
+    spark.createDataFrame(
+        [(1, 2, "b", 2.0, None), (1, 1, "a", 1.0, 7), (1, 1, "a", 1.0, 7), (3, 1, "z", -1.0, 1123)],
+        "order_id bigint, line_no int, name string, price double, uuid int",
+    ).write.parquet(f"{dst}/order_products.parquet")
+    spark.read.parquet(f"{src}/registry_schemas.parquet").write.parquet(f"{dst}/registry_schemas.parquet")
+
+
+def test_bare_publish_writes_decodable_bodies_for_clean_tables(spark, sf001, tmp_path):
+    from tidewater.plans import common as C
+    from tidewater.operators.decode import decode_fixed
+
+    dst = str(tmp_path / "tables")
+    _clean_shop_tables(spark, sf001, dst)
+    out = P.order_publish_bare(spark, dst)
+    assert out.count() == 3
+    schema = C.registry(spark, dst).node(2)
+    decoded = decode_fixed(out.select("order_id", "value"), "value", schema, "records").collect()
+    got = {r["order_id"]: r["records"] for r in decoded}
+    assert [tuple(p) for p in got[1][0]["products"]] == [("a", 1.0, 7), ("a", 1.0, 7), ("b", 2.0, None)]
+    assert got[2][0]["products"] == [] and got[3][0]["description"] == ""
+    assert all(len(v) == 1 for v in got.values())
+
+
+def test_mixed_publish_quarantines_rows_that_break_the_schema(spark, sf001, tmp_path):
+    dst = str(tmp_path / "tables")
+    # made-up customers and products: one null email, one id beyond the int range
+    spark.createDataFrame(
+        [(1, "Ann", "ann@example.invalid", "1 Road"), (2, "Bo", None, "2 Road"), (3_000_000_000, "Cy", "c@x.invalid", "3 Road")],
+        "customer_id bigint, customer_name string, customer_email string, customer_address string",
+    ).write.parquet(f"{dst}/shop_customers.parquet")
+    spark.createDataFrame([(5, "pen", 1.5), (6, "cup", None)], "product_id bigint, product_name string, product_price double").write.parquet(
+        f"{dst}/shop_products.parquet"
+    )
+    spark.read.parquet(f"{sf001}/registry_schemas.parquet").write.parquet(f"{dst}/registry_schemas.parquet")
+    out = P.mixed_publish(spark, dst).collect()
+    assert sorted((r["record_type"], r["record_id"]) for r in out) == [("customer", 1), ("product", 5)]
+    by_type = {r["record_type"]: r for r in out}
+    assert bytes(by_type["customer"]["value"])[:6] == b"\x00\x00\x00\x00\x05\x00"
+    assert bytes(by_type["product"]["value"])[:6] == b"\x00\x00\x00\x00\x05\x02"

@@ -241,25 +241,44 @@ def dlq_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ------------------------------------------------------------ idempotent ingest
 
 IDEMPOTENT_KEY = ["topic", "partition", "offset", "order_index"]
+# Bound on log partitions whose offset windows are broadcast to the stored rows.
+MAX_BROADCAST_PARTITIONS = 100_000
 
 
-def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, work: str | None = None) -> DataFrame:
     """Append zone rows to ``root`` so that repeated rows and retried batches never duplicate.
 
-    The root is partitioned by zone, topic and partition. Rows are first made
-    unique per (topic, partition, offset, order_index); messages whose
-    position is already stored are then left out with an anti-join on the
-    narrow position columns, and the rest is appended in one write, whose
-    commit covers both zones. A rerun of the same input appends nothing; a
-    batch whose write failed left nothing committed and is appended whole when
+    The root is partitioned by zone, topic and partition. The batch is made
+    unique per (topic, partition, offset, order_index) and staged once under
+    ``work`` (a new folder of this run), so it is decoded a single time. Its
+    offset window per log partition (a small table, checked before it is
+    broadcast) restricts the stored positions it is compared with: partition
+    folders outside the batch are never read and the rest is filtered to the
+    window, so the anti-join grows with the batch, not with the history.
+    Messages already stored are left out and the rest is appended in one
+    write whose commit covers both zones. A rerun appends nothing; a batch
+    whose write failed left nothing committed and is appended whole when
     retried. Nothing stored is rewritten or removed.
     """
     parts = ["zone", "topic", "partition"]
-    incoming = rows.dropDuplicates(IDEMPOTENT_KEY)
+    pos = ["topic", "partition", "offset"]
+    work = work or work_dir(spark, "idempotent_merge")
+    rows.dropDuplicates(IDEMPOTENT_KEY).write.mode("errorifexists").parquet(f"{work}/batch")
+    incoming = spark.read.parquet(f"{work}/batch").select(*rows.columns)
     if C.path_exists(spark, f"{root}/_SUCCESS"):
-        stored = spark.read.parquet(root).select("topic", "partition", "offset").distinct()
-        incoming = incoming.join(stored, ["topic", "partition", "offset"], "left_anti").select(*rows.columns)
-    incoming.write.mode("append").partitionBy(*parts).parquet(root)
+        window = incoming.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        small = window.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
+        stored = (
+            spark.read.parquet(root)
+            .select(*pos)
+            .join(F.broadcast(window) if small else window, ["topic", "partition"])
+            .where(F.col("offset").between(F.col("lo"), F.col("hi")))
+            .select(*pos)
+            .distinct()
+        )
+        incoming = incoming.join(stored, pos, "left_anti").select(*rows.columns)
+    with concurrent_writers(spark, 4):
+        incoming.write.mode("append").partitionBy(*parts).parquet(root)
     return spark.read.parquet(root)
 
 
@@ -269,7 +288,7 @@ def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
     rows = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), with_index=True)
-    stored = idempotent_merge(spark, f"{root}/zones", rows)
+    stored = idempotent_merge(spark, f"{root}/zones", rows, f"{root}/staging")
     return stored.select(*IDEMPOTENT_COLUMNS)
 
 

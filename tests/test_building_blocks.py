@@ -1,5 +1,6 @@
 """Building blocks run alone agree with the jobs they make up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import spark_rows
@@ -66,3 +67,24 @@ def test_account_activity_matches_the_full_consume(spark, sf001):
         g = got[k]
         assert (g["n_messages"], g["n_orders"], g["n_errors"]) == (len(e["msgs"]), e["orders"], len(e["errors"]))
         assert (g["first_ts"], g["last_ts"]) == (min(e["ts"]), max(e["ts"]))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_uuid_default_audit_brute_force(spark, request, which):
+    from collections import Counter
+
+    sf = request.getfixturevalue(which)
+    counts = Counter()
+    for r in Q.order_consume_by_schema_id(spark, sf).where("error is null and order_id is not null").collect():
+        for p in r["products"]:
+            if r["schema_id"] == 1:
+                state = "default"
+            elif p["uuid"] is None:
+                state = "null"
+            elif p["uuid"] == 1123:
+                state = "equals_default"
+            else:
+                state = "value"
+            counts[(r["schema_id"], state)] += 1
+    got = {(r["schema_id"], r["uuid_state"]): r["n_lines"] for r in Q.uuid_default_audit(spark, sf).collect()}
+    assert got == dict(counts)

@@ -197,7 +197,7 @@ def _ids_without_field(reg: Registry, record_name: str, field: str) -> list[int]
             if n.kind == "record" and n.short_name == record_name and field not in [f.name for f in n.fields]:
                 out.append(sid)
                 break
-            stack.extend([f.type for f in n.fields] + n.branches + [x for x in (n.items, n.values) if x is not None])
+            stack.extend([f.type for f in n.fields] + n.branches + ([n.items] if n.items is not None else []))
     return out
 
 

@@ -91,3 +91,24 @@ def test_stream_ingest_recovers_from_a_failed_batch_without_duplicates(spark, sf
     with session_conf(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
         run()
     assert spark_rows(read_zones(spark, zones)) == spark_rows(I.order_batch_ingest(spark, sf001))
+
+
+def test_consumer_group_records_its_new_positions(spark, sf001, tmp_path):
+    from tidewater.streaming.consume import commit_positions, group_start_positions, start_group_stream
+    from tidewater.sources.log import read_log_stream
+
+    reg = C.registry(spark, sf001)
+    offsets = spark.read.parquet(f"{sf001}/reader_offsets.parquet")
+    starts = group_start_positions(offsets, "raw-ingest")
+    out, ckpt, commits = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "commits")
+    q = start_group_stream(read_log_stream(spark, f"{sf001}/order_log.parquet"), starts, reg, 2, out, ckpt)
+    q.awaitTermination()
+    emitted = spark.read.parquet(out)
+    commit_positions(spark, emitted, "raw-ingest", commits)
+    got = {(r["topic"], r["partition"]): r["committed_offset"] for r in spark.read.parquet(commits).collect()}
+    expected = {(r["topic"], r["partition"]): r["m"] + 1 for r in emitted.groupBy("topic", "partition").agg(F.max("offset").alias("m")).collect()}
+    assert got == expected and got
+    # a second run of the same group from its checkpoint emits nothing new
+    q2 = start_group_stream(read_log_stream(spark, f"{sf001}/order_log.parquet"), starts, reg, 2, out, ckpt)
+    q2.awaitTermination()
+    assert spark.read.parquet(out).count() == emitted.count()

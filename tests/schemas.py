@@ -44,6 +44,7 @@ REGISTRY_DDL = (
 ORD = "04416C" + "0278" + "0000000000002940"
 PRD = "0270" + "0000000000000440"
 
+# Byte vectors made up for the tests, including deliberately broken ones:
 # (name, value hex or None, rows under the fixed v2 ingest, error when read by schema id)
 VECTORS = [
     ("v2_uuid_set", "0000000002" + "02" + "02" + ORD + "02" + PRD + "02C611" + "00" + "00", 1, None),

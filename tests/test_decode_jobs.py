@@ -172,6 +172,7 @@ from hypothesis import strategies as st
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.binary(max_size=80)), min_size=20, max_size=120))
 def test_arbitrary_values_never_fail_and_reach_one_zone(spark, registry, values):
+    # made-up message values: arbitrary bytes standing in for corrupted messages
     base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     rows = [(b"k", v, "t", 0, i, base, 0) for i, v in enumerate(values)]
     log = spark.createDataFrame(rows, ENVELOPE)

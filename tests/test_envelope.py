@@ -10,6 +10,7 @@ def _values(spark, rows):
 
 
 def test_header_fields_on_short_odd_and_overflowing_values(spark):
+    # made-up message values, several deliberately malformed
     rows = [
         None,
         b"",
@@ -52,6 +53,7 @@ def test_header_add_and_strip_round_trip(spark):
 
 
 def test_key_problems(spark):
+    # made-up keys, one deliberately not UTF-8
     keys = [
         None,
         b"acct-1",

@@ -163,3 +163,12 @@ def test_dlq_replay_moves_messages_once_the_registry_knows_their_schema(spark, s
     moved = replayed.where("replay = 'header'").select("topic", "partition", "offset").distinct()
     assert moved.count() == n_stuck
     assert replayed.where("zone = 'raw' and schema_id = 1").where(F.exists("products", lambda p: p["uuid"] != 1123)).count() == 0
+
+
+def test_payload_can_be_left_out_of_raw_rows(spark, sf001):
+    reg = C.registry(spark, sf001)
+    slim = ingest_transform(C.order_log(spark, sf001), reg.node(2), keep_payload=False)
+    full = ingest_transform(C.order_log(spark, sf001), reg.node(2))
+    assert slim.where("zone = 'raw' and avro_value is not null").count() == 0
+    assert spark_rows(slim.where("zone = 'dlq'")) == spark_rows(full.where("zone = 'dlq'"))
+    assert spark_rows(slim.drop("avro_value")) == spark_rows(full.drop("avro_value"))

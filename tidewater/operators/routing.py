@@ -73,7 +73,9 @@ def dead_letter_filter(df: DataFrame, required: str = "order_id") -> DataFrame:
     return df.where(F.col(required).isNull())
 
 
-def ingest_transform(log: DataFrame, schema: Node, with_index: bool = False, fields: list[str] | None = None) -> DataFrame:
+def ingest_transform(
+    log: DataFrame, schema: Node, with_index: bool = False, fields: list[str] | None = None, keep_payload: bool = True
+) -> DataFrame:
     """Envelope rows -> zone rows: ``zone`` plus the eleven zone columns.
 
     Decodes every value with ``schema`` after dropping the five header bytes
@@ -82,6 +84,10 @@ def ingest_transform(log: DataFrame, schema: Node, with_index: bool = False, fie
     ``order_index`` (null on dead-letter rows). ``fields`` (which must include
     the required ``order_id``) keeps only those order fields: the decoder
     skips the rest, and the rows carry the zone, the log position and them.
+    Every order row of a message repeats the message's bytes in
+    ``avro_value``; ``keep_payload=False`` leaves it null on raw rows (the
+    dead-letter rows keep it, since it is all they have), which keeps the
+    bytes in flight from growing with the orders per message.
     """
     order_fields = ORDER_FIELDS if fields is None else [f for f in ORDER_FIELDS if f in fields]
     if "order_id" not in order_fields:
@@ -94,6 +100,8 @@ def ingest_transform(log: DataFrame, schema: Node, with_index: bool = False, fie
     if fields is not None:
         keep = ["key", "partition", "offset", "topic", "timestamp"] + (["order_index"] if with_index else [])
         return with_zone(flat).select("zone", *keep, *order_fields)
+    if not keep_payload:
+        flat = flat.withColumn("avro_value", F.when(F.col("order_id").isNull(), F.col("avro_value")))
     if with_index:
         flat = flat.withColumn("order_index", F.when(F.col("order_id").isNotNull(), F.col("order_index")))
         cols = ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]

@@ -19,7 +19,7 @@ from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
 from tidewater.session import concurrent_writers, work_dir
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
-from tidewater.streaming.ingest import run_stream_ingest
+from tidewater.streaming.ingest import run_stream_ingest, start_split_zone_ingest
 
 
 def batch_ingest(spark: SparkSession, log: DataFrame, registry_path: str, zones_root: str, schema_id: int = C.ORDERS_V2_ID) -> DataFrame:
@@ -36,10 +36,26 @@ def order_batch_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch_ingest(spark, C.order_log(spark, sf_dir), C.table(sf_dir, "registry_schemas"), f"{root}/zones")
 
 
-def order_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the order topics from the earliest offset into the two zones; returns both zones."""
+def order_stream_ingest(spark: SparkSession, sf_dir: str, preview: bool = False) -> DataFrame:
+    """Stream the order topics from the earliest offset into the two zones; returns both zones.
+
+    By default one file sink partitioned by zone commits both zones with the
+    checkpoint (exactly once). With ``preview`` each micro-batch is handled
+    the way a console-watching operator expects: its dead-letter rows are
+    printed, then its accepted rows, and each zone is appended to its own
+    path (at least once; this path needs PySpark's ``foreachBatch``).
+    """
     root = work_dir(spark, "order_stream_ingest")
     reg = C.registry(spark, sf_dir)
+    if preview:
+        query = start_split_zone_ingest(
+            read_log_stream(spark, C.table(sf_dir, "order_log")), reg.node(C.ORDERS_V2_ID),
+            f"{root}/raw", f"{root}/dlq", f"{root}/checkpoint", preview=True, available_now=True,
+        )
+        query.awaitTermination()
+        return spark.read.parquet(f"{root}/raw").withColumn("zone", F.lit(RAW)).unionByName(
+            spark.read.parquet(f"{root}/dlq").withColumn("zone", F.lit(DLQ))
+        ).select("zone", *ZONE_COLUMNS)
     run_stream_ingest(
         spark,
         read_log_stream(spark, C.table(sf_dir, "order_log")),

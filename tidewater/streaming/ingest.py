@@ -47,7 +47,10 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, schema: Node, zone
     return batches_with_input(query)
 
 
-def start_split_zone_ingest(stream: DataFrame, schema: Node, raw_path: str, dlq_path: str, checkpoint: str, preview: bool = True) -> StreamingQuery:
+def start_split_zone_ingest(
+    stream: DataFrame, schema: Node, raw_path: str, dlq_path: str, checkpoint: str, preview: bool = True,
+    available_now: bool = False,
+) -> StreamingQuery:
     """Ingest with a per-batch handler: print dead letters then accepted rows, append each zone to its own path.
 
     The two appends are separate writes, so a batch retried after a failure
@@ -58,9 +61,7 @@ def start_split_zone_ingest(stream: DataFrame, schema: Node, raw_path: str, dlq_
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_split_zones(batch, raw_path, dlq_path, preview=preview)
 
-    return (
-        zoned.writeStream.option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = zoned.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(handle)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

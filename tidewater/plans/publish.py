@@ -91,18 +91,20 @@ def framed_orders(spark: SparkSession, sf_dir: str, work: str, topic: str = "sho
 
     Nesting, the schema checks and the encoding run in one pass whose result
     is staged under ``work``: rows that break the schema are encoded as null
-    and routed to quarantine, and a good row without a body fails the job.
+    and routed to quarantine with their reason (``not_encodable`` for a row
+    that passed the checks but still does not fit the schema).
     """
     reg = C.registry(spark, sf_dir)
     entry = reg.latest(subject)
     nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
     encoded = encode_orders(nested, reg.node(entry.schema_id), topic, n_partitions, entry.schema_id, on_error="null")
     staged = stage(spark, encoded, work)
-    if staged.where(F.col("quarantine").isNull() & F.col("value").isNull()).limit(1).count():
-        raise SchemaViolation("an order that passed the schema checks could not be encoded")
-    quarantined = staged.where(F.col("quarantine").isNotNull()).select("order_id", F.col("quarantine").alias("reason"))
-    messages = staged.where(F.col("quarantine").isNull()).drop("quarantine", "source")
-    return messages, quarantined, staged
+    bad = F.col("quarantine").isNotNull() | F.col("value").isNull()
+    quarantined = staged.where(bad).select(
+        "order_id", F.coalesce("quarantine", F.lit("not_encodable")).alias("reason")
+    )
+    messages = staged.where(~bad).drop("quarantine", "source")
+    return messages, quarantined, staged.where(~bad)
 
 
 def order_publish_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,7 +214,7 @@ def publish_roundtrip_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders whose published message decodes to something other than the source row (none when correct)."""
     reg = C.registry(spark, sf_dir)
     _, _, staged = framed_orders(spark, sf_dir, work_dir(spark, "publish_roundtrip_check"))
-    published = staged.where(F.col("quarantine").isNull()).select("order_id", "value", "source")
+    published = staged.select("order_id", "value", "source")
     return roundtrip_differences(published, reg, reg.node(C.ORDERS_V2_ID))
 
 

@@ -172,3 +172,24 @@ def test_payload_can_be_left_out_of_raw_rows(spark, sf001):
     assert slim.where("zone = 'raw' and avro_value is not null").count() == 0
     assert spark_rows(slim.where("zone = 'dlq'")) == spark_rows(full.where("zone = 'dlq'"))
     assert spark_rows(slim.drop("avro_value")) == spark_rows(full.drop("avro_value"))
+
+
+def test_daily_summary_adds_up_the_hourly_counts(spark, sf001):
+    from tidewater.plans import streams as S
+
+    daily = I.daily_ingest_summary(spark, sf001)
+    hourly = S.hourly_order_stream_counts(spark, sf001)
+    per_day = hourly.groupBy(F.to_date("window_start").alias("day")).agg(
+        F.sum("raw_orders").alias("raw"), F.sum("dlq_messages").alias("dlq")
+    )
+    by_day = daily.groupBy("day").agg(F.sum("raw_orders").alias("raw"), F.sum("dlq_messages").alias("dlq"))
+    assert spark_rows(by_day) == spark_rows(per_day)
+    log = C.order_log(spark, sf001)
+    exact = log.groupBy(C.utc_date("timestamp").alias("day"), "topic").agg(
+        F.count_distinct("partition", "offset").alias("n"), F.count_distinct("key").alias("k")
+    ).collect()
+    got = {(r["day"], r["topic"]): r for r in daily.collect()}
+    for r in exact:
+        g = got[(r["day"], r["topic"])]
+        assert g["n_messages"] == r["n"]
+        assert abs(g["approx_accounts"] - r["k"]) <= 0.05 * max(r["k"], 1)

@@ -372,3 +372,24 @@ def kafka_batch_ingest(spark: SparkSession, servers: str, topics: list[str], reg
     from tidewater.sources.kafka import topic_batch
 
     return batch_ingest(spark, topic_batch(spark, servers, topics), registry_path, zones_root)
+
+
+def daily_ingest_summary(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day and topic: messages, accepted orders and their revenue, dead letters, and active accounts.
+
+    Applies the ingest's zone rule to each log position once, decoding only
+    ``order_id`` and ``price``. Accounts are message keys counted with a
+    HyperLogLog sketch (relative error about ``rsd``), which merges map-side.
+    """
+    reg = C.registry(spark, sf_dir)
+    messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
+    zoned = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), fields=["order_id", "price"])
+    raw = F.col("zone") == RAW
+    price = F.col("price")
+    return zoned.groupBy(C.utc_date("timestamp").alias("day"), "topic").agg(
+        F.count_distinct("partition", "offset").alias("n_messages"),
+        F.count(F.when(raw, F.lit(1))).alias("raw_orders"),
+        F.coalesce(F.sum(F.when(raw & C.finite("price"), price)), F.lit(0.0)).alias("revenue"),
+        F.count(F.when(F.col("zone") == DLQ, F.lit(1))).alias("dlq_messages"),
+        F.approx_count_distinct("key", rsd).alias("approx_accounts"),
+    )

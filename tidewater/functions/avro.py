@@ -25,7 +25,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidewater.operators.avro_codec import EncodeError, Incompatible, Malformed, compile_reader, compile_writer, decode
+from tidewater.operators.avro_codec import (
+    EncodeError, Incompatible, Malformed, compile_reader, compile_writer, decode, decode_with_end,
+)
 from tidewater.operators.avro_schema import Node, parse_schema, spark_type, to_json
 from tidewater.session import ship_package
 
@@ -100,11 +102,11 @@ def avro_decode(col: Column | str, schema: Node, skip: int = 0, exact: bool = Fa
                 continue
             try:
                 if exact:
-                    value, end = fn(v, skip)
+                    value, end = decode_with_end(fn, v, skip)
                     append(value if end == len(v) else None)
                 else:
                     append(decode(fn, v, skip))
-            except (Malformed, Incompatible, IndexError, ValueError, OverflowError, RecursionError, MemoryError):
+            except (Malformed, Incompatible):
                 append(None)
         return pa.array(out, type=arrow_type)
 

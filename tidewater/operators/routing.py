@@ -39,8 +39,8 @@ ORDER_FIELDS = ["order_id", "customer", "description", "price", "products"]
 def envelope_project(log: DataFrame) -> DataFrame:
     """Key, log position, timestamp and the value without its header; the original value is dropped.
 
-    The key stays binary here so it can cross the Arrow boundary untouched even
-    when it is not valid UTF-8; :func:`flatten_records` decodes it.
+    The key stays binary here; :func:`ingest_transform` decodes it as UTF-8
+    text after the explode, keeping bytes that are not valid UTF-8 as they are.
     """
     return log.select(
         "key", "partition", "offset", "topic", "timestamp", E.header_strip("value").alias("avro_value")

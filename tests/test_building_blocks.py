@@ -88,3 +88,13 @@ def test_uuid_default_audit_brute_force(spark, request, which):
             counts[(r["schema_id"], state)] += 1
     got = {(r["schema_id"], r["uuid_state"]): r["n_lines"] for r in Q.uuid_default_audit(spark, sf).collect()}
     assert got == dict(counts)
+
+
+def test_command_line_finds_jobs_by_name():
+    from tidewater.__main__ import find_job
+    from tidewater.plans import ingest, log_audit
+
+    assert find_job("topic_list") is log_audit.topic_list
+    assert find_job("order_batch_ingest") is ingest.order_batch_ingest
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

@@ -36,3 +36,20 @@ def test_topic_replay_with_an_offset_bound(spark, sf001):
     ).distinct()
     assert spark_rows(got) == spark_rows(expected)
     assert "LessThan(offset,40)" in _plan(got)
+
+
+def test_key_partition_spread_finds_a_key_in_two_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from tidewater.sources.log import ENVELOPE
+
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up log rows: key a sits in partitions 0 and 1, key b in 0 only, one repeated row
+    rows = [(b"a", b"v", "t", 0, 0, t, 0), (b"a", b"v", "t", 1, 0, t, 0), (b"a", b"v", "t", 1, 0, t, 0),
+            (b"b", b"v", "t", 0, 1, t, 0), (None, b"v", "t", 1, 1, t, 0)]
+    d = tmp_path / "tables"
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(str(d / "order_log.parquet"))
+    spark.createDataFrame([], ENVELOPE).write.parquet(str(d / "mixed_log.parquet"))
+    got = [(bytes(r["key"]), r["n_partitions"], r["n_messages"], r["min_partition"], r["max_partition"])
+           for r in L.key_partition_spread(spark, str(d)).collect()]
+    assert got == [(b"a", 2, 2, 0, 1)]

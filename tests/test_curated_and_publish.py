@@ -350,3 +350,21 @@ def test_mixed_publish_quarantines_rows_that_break_the_schema(spark, sf001, tmp_
     by_type = {r["record_type"]: r for r in out}
     assert bytes(by_type["customer"]["value"])[:6] == b"\x00\x00\x00\x00\x05\x00"
     assert bytes(by_type["product"]["value"])[:6] == b"\x00\x00\x00\x00\x05\x02"
+
+
+def test_roundtrip_check_names_the_first_differing_field(spark, sf001, tmp_path):
+    from tidewater.plans import common as C
+
+    reg = C.registry(spark, sf001)
+    _, _, staged = P.framed_orders(spark, sf001, str(tmp_path / "w"))
+    sample = staged.orderBy("order_id").limit(3).select("order_id", "value", "source").collect()
+    # made-up damage: change one source price, and cut one message short
+    rows = [
+        (sample[0]["order_id"], bytes(sample[0]["value"]), sample[0]["source"]),
+        (sample[1]["order_id"], bytes(sample[1]["value"]),
+         sample[1]["source"].asDict(recursive=True) | {"price": (sample[1]["source"]["price"] or 0.0) + 1.0}),
+        (sample[2]["order_id"], bytes(sample[2]["value"])[:-3], sample[2]["source"]),
+    ]
+    df = spark.createDataFrame(rows, staged.select("order_id", "value", "source").schema)
+    got = {r["order_id"]: r["field"] for r in P.roundtrip_differences(df, reg, reg.node(2)).collect()}
+    assert got == {sample[1]["order_id"]: "price", sample[2]["order_id"]: "message"}

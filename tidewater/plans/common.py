@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.avro_schema import Node
+from tidewater.sources import files
 from tidewater.sources.log import read_log
 from tidewater.sources.registry import Registry, load_registry
 
@@ -61,6 +62,4 @@ def utc_instant(text: str) -> Column:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return files.exists(spark, path)

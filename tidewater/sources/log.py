@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources import files
+
 ENVELOPE = T.StructType(
     [
         T.StructField("key", T.BinaryType(), True),
@@ -26,13 +28,6 @@ ENVELOPE = T.StructType(
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def read_log(spark: SparkSession, path: str, topics: list[str] | None = None) -> DataFrame:
     """A log table as a batch; ``topics`` filters on the topic column (pushed to the scan)."""
     df = spark.read.schema(ENVELOPE).parquet(path)
@@ -55,7 +50,7 @@ def read_log_stream(
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
+    if files.is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         df = reader.option("pathGlobFilter", name).parquet(parent)
     else:

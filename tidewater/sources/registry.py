@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.avro_schema import Node, SchemaError, check_resolvable, parse_schema, to_json
+from tidewater.sources import files
 
 # A registry with more rows than this is not metadata; refuse to pull it to the driver.
 MAX_REGISTRY_ROWS = 100_000
@@ -107,15 +108,7 @@ _CACHE: dict[tuple, Registry] = {}
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
     """Path, size and modification time of every file of the registry table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    return tuple(sorted(files.list_files(spark, path)))
 
 
 def load_registry(spark: SparkSession, path: str) -> Registry:

@@ -14,30 +14,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "version="
-
+from tidewater.sources import files
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+VERSION_PREFIX = "version="
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest committed version of the table, or None when it has none."""
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
     best = None
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+    for name in files.list_dirs(spark, path):
+        if not name.startswith(VERSION_PREFIX):
             continue
         try:
             n = int(name[len(VERSION_PREFIX):])
         except ValueError:
             continue
-        if fs.exists(status.getPath().suffix("/_SUCCESS")) and (best is None or n > best):
+        if files.exists(spark, f"{path}/{name}/_SUCCESS") and (best is None or n > best):
             best = n
     return best
 

@@ -28,3 +28,28 @@ def test_numbering_continues_after_a_start(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g int, k long")
     assert number_in_groups(df, ["g"], F.col("k"), ["k"]).count() == 0
+
+
+def test_last_event_per_id_decides_between_upsert_and_delete(spark):
+    import datetime as dt
+
+    from tidewater.plans.curated import latest_entities
+
+    t = dt.datetime(2026, 3, 2)
+    h = dt.timedelta(hours=1)
+    # made-up customer events: (id, timestamp, partition, offset, upsert, name, email, address)
+    events = [
+        (1, t, 0, 1, True, "a", "a@x.invalid", "1 Road"),
+        (1, t + h, 0, 2, False, None, None, None),          # deleted later
+        (2, t + h, 0, 3, False, None, None, None),
+        (2, t + 2 * h, 1, 0, True, "b", "b@x.invalid", "2 Road"),  # re-created after a delete
+        (3, t, 0, 4, True, "c-old", "c@x.invalid", "3 Road"),
+        (3, t, 1, 5, True, "c-new", "c@x.invalid", "3 Road"),      # same time: larger partition wins
+    ]
+    df = spark.createDataFrame(
+        events,
+        "customer_id int, timestamp timestamp, partition int, offset bigint, upsert boolean, "
+        "customer_name string, customer_email string, customer_address string",
+    )
+    got = {r["customer_id"]: (r["upsert"], r["customer_name"]) for r in latest_entities(df, "customer").collect()}
+    assert got == {1: (False, None), 2: (True, "b"), 3: (True, "c-new")}

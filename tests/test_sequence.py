@@ -53,3 +53,16 @@ def test_last_event_per_id_decides_between_upsert_and_delete(spark):
     )
     got = {r["customer_id"]: (r["upsert"], r["customer_name"]) for r in latest_entities(df, "customer").collect()}
     assert got == {1: (False, None), 2: (True, "b"), 3: (True, "c-new")}
+
+
+def test_zone_summary_rounds_half_away_from_zero_and_skips_non_finite_prices(spark):
+    from tidewater.plans.ingest import zone_summary
+
+    # made-up zone rows: two messages in the raw zone, one dead letter, one message repeated
+    rows = [
+        ("raw", "t", 0, 1, 0.125), ("raw", "t", 0, 1, -0.125), ("raw", "t", 0, 2, float("nan")),
+        ("raw", "t", 0, 2, float("inf")), ("raw", "t", 0, 2, 10.0), ("dlq", "t", 0, 3, None), ("dlq", "t", 0, 3, None),
+    ]
+    df = spark.createDataFrame(rows, "zone string, topic string, partition int, offset bigint, price double")
+    got = {r["zone"]: (r["n_messages"], r["n_rows"], r["revenue_cents"]) for r in zone_summary(df).collect()}
+    assert got == {"raw": (2, 5, 13 - 13 + 1000), "dlq": (1, 2, 0)}

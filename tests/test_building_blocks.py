@@ -35,7 +35,9 @@ def test_schema_evolution_both_ways(spark, sf001):
     assert "uuid" not in fwd.schema["records"].dataType.elementType["products"].dataType.elementType.names
 
 
-def test_skip_errors_counts_match_the_error_summary(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_skip_errors_counts_match_the_error_summary(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     errors = B.decode_skip_errors(spark, sf001).groupBy("topic", "error").count()
     summary = Q.decode_error_summary(spark, sf001).where("error != 'ok'")
     assert spark_rows(errors) == spark_rows(summary.select("topic", "error", F.col("n_messages").alias("count")))
@@ -48,7 +50,9 @@ def test_encoders_round_trip_through_the_decoder(spark, sf001):
     assert merged.where("(member.member0 is null) = (member.member1 is null)").count() == 0
 
 
-def test_account_activity_matches_the_full_consume(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_account_activity_matches_the_full_consume(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     rows = Q.order_consume_by_schema_id(spark, sf001).collect()
     ts = {(r["topic"], r["partition"], r["offset"]): r["timestamp"]
           for r in spark.read.parquet(f"{sf001}/order_log.parquet").select("topic", "partition", "offset", "timestamp").collect()}

@@ -102,3 +102,17 @@ def test_command_line_finds_jobs_by_name():
     assert find_job("order_batch_ingest") is ingest.order_batch_ingest
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_order_lines_are_the_decoded_products_in_order(spark, request, which):
+    sf = request.getfixturevalue(which)
+    expected = []
+    for r in Q.order_consume_by_schema_id(spark, sf).where("error is null and order_id is not null").collect():
+        for i, p in enumerate(r["products"]):
+            expected.append((r["topic"], r["partition"], r["offset"], r["order_index"], i, r["order_id"],
+                             p["name"], p["price"], p["uuid"]))
+    got = Q.order_lines_explode(spark, sf)
+    assert got.columns == ["topic", "partition", "offset", "order_index", "line_index", "order_id", "name", "price", "uuid"]
+    from frames import normalise
+    assert spark_rows(got) == normalise(expected)

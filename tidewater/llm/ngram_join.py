@@ -12,10 +12,10 @@ similarity of at least 75 %. The join is exact:
   suffix filter (how the rest spreads over hash ranges) may rule out.
 * What remains is verified once per pair, on the whole texts.
 
-Only components are asked for, so pairs inside one component need no proof. A
-first pass therefore compares each document with few others that share a
-shingle; it links most copies at linear cost. The second pass takes every
-remaining pair of different components, so no link is lost.
+Only components are asked for, so pairs inside one component need no proof. A first
+pass therefore compares each document with few others that share a shingle; it
+links most copies at linear cost. The last pass takes every remaining pair of
+different components, so no link is lost.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ WIDTH = 5
 # Documents link when SHARED * |A and B| >= ALIKE * |A or B|.
 SHARED, ALIKE = 100, 75
 CELL_BITS = 18
-RANGES = 64
 BLOCK = 1 << 12
 # Up to so many ids (8 bytes each) are sent to every executor to pick their texts; beyond, a join picks them.
 BROADCAST_IDS = 1_000_000
@@ -74,6 +73,23 @@ def rarity(cells: np.ndarray) -> np.ndarray:
     return np.minimum(8 * np.log2(1 + np.maximum(0, cells - np.median(cells))), 255).astype(np.uint64)
 
 
+def spread(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 2**k hash ranges, two to four on average, a byte each."""
+    ranges = 1 << max(4, int(len(shingles) // 4).bit_length())
+    while True:
+        counts = np.bincount((shingles & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
+        if counts.max() < 256:
+            return counts.astype(np.uint8).tobytes()
+        ranges *= 2
+
+
+def most_common(a: bytes, b: bytes) -> int:
+    """How many shingles two sets can share at most, by their spreads; the finer one is folded to the other's ranges."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    ranges = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, ranges).sum(axis=0), y.reshape(-1, ranges).sum(axis=0)).sum())
+
+
 def signatures(docs: DataFrame, doc_id: str, text: str, classes: np.ndarray, width: int = WIDTH) -> DataFrame:
     """Per document: id, set size, two words of a digest of the set, its rarest shingles in order, and its spread over hash ranges."""
     import hashlib
@@ -89,17 +105,16 @@ def signatures(docs: DataFrame, doc_id: str, text: str, classes: np.ndarray, wid
                 sizes.append(n)
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 prefixes.append(s[order[: n - (ALIKE * n + SHARED - 1) // SHARED + 1 if n else 0]].view(np.int64))
-                # By middle bits: the high ones chose the order.
-                spreads.append(np.bincount((s >> np.uint64(20)).astype(np.int64) % RANGES, minlength=RANGES).astype(np.int32))
+                spreads.append(spread(s))
             both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             ragged = lambda parts, kind: pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts) if parts else [], kind))
             yield pa.record_batch({
                 "doc_id": batch.column(0).cast(pa.int64()), "n": pa.array(sizes, pa.int64()), "d1": pa.array(both[:, 0]), "d2": pa.array(both[:, 1]),
-                "prefix": ragged(prefixes, pa.int64()), "spread": ragged(spreads, pa.int32())})
+                "prefix": ragged(prefixes, pa.int64()), "spread": pa.array(spreads, pa.binary())})
 
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(
-        sign, "doc_id long, n long, d1 long, d2 long, prefix array<bigint>, spread array<int>")
+        sign, "doc_id long, n long, d1 long, d2 long, prefix array<bigint>, spread binary")
 
 
 def _overlap_needed(a: Column, b: Column) -> Column:
@@ -113,17 +128,23 @@ def _may_link(a: str, b: str) -> Column:
     return (SHARED * F.least(na, nb) >= ALIKE * F.greatest(na, nb)) & (rest >= _overlap_needed(na, nb))
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, work: Workspace, width: int = WIDTH) -> DataFrame:
+def _asked(pairs: DataFrame, rows: DataFrame, key: str, work: Workspace) -> DataFrame:
+    """The rows whose ``key`` stands in a pair."""
+    ids = work.stage(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "asked")
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
+
+
+def verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, doc_id: str, text: str, work: Workspace, width: int = WIDTH) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose sets are similar enough, judged on the whole texts.
 
     Only texts that are still in question are moved, and as texts, which are
     smaller than their hashes.
     """
-    side = lambda s: classes.select(F.col("rep").alias(s), F.col("n").alias(f"n{s}"), F.col("spread").alias(f"s{s}"))
-    common = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
-    open_pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(common >= _overlap_needed(F.col("na"), F.col("nb"))).select("a", "b")
-    open_pairs = work.stage(open_pairs, "open_pairs")
-    asked = work.stage(open_pairs.select(F.explode(F.array("a", "b")).alias("b")).distinct(), "asked")
+    pairs = work.stage(pairs, "pairs")
+    side = lambda s: _asked(pairs, signed.select("rep", "n", "spread"), "rep", work).toDF(s, f"n{s}", f"s{s}")
+    common = F.arrow_udf(lambda x, y: pa.array([most_common(a.as_py(), b.as_py()) for a, b in zip(x, y, strict=True)], pa.int64()), "long")
+    open_pairs = work.stage(pairs.join(side("a"), "a").join(side("b"), "b")
+                            .where(common("sa", "sb") >= _overlap_needed(F.col("na"), F.col("nb"))).select("a", "b"), "open_pairs")
 
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, None
@@ -137,12 +158,33 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str,
                 kept.append(SHARED * both >= ALIKE * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("b"), F.col(text).alias("tb"))
-    texts = texts.join(F.broadcast(asked) if asked.count() <= BROADCAST_IDS else asked, "b", "left_semi")
+    texts = _asked(open_pairs, docs.select(F.col(doc_id).cast("long").alias("b"), F.col(text).alias("tb")), "b", work)
     left = texts.toDF("a", "ta")
     return open_pairs.join(texts, "b").join(left, "a").select("a", "b", "ta", "tb").mapInArrow(same, "a long, b long")
 
 
+def _hub_pairs(postings: DataFrame) -> DataFrame:
+    """Few pairs (a, b) per shingle that connect its components: each with the hub and with the one before it.
+
+    A document that has the shingle early in its order has few rarer ones, like
+    the original of many edited copies; the earliest is the hub. Of each
+    component the earliest document stands for all.
+    """
+    spots = postings.groupBy("shingle", "component").agg(F.min(F.struct("place", "n", "rep")).alias("own"))
+    order = Window.partitionBy("shingle").orderBy("own")
+    return (spots.withColumn("before", F.lag("own").over(order)).withColumn("hub", F.first("own").over(order))
+            .where("before is not null").select("own", F.explode(F.array("before", "hub")).alias("other"))
+            .where(_may_link("own", "other")).select(F.col("other.rep").alias("a"), F.col("own.rep").alias("b")).where("a != b").distinct())
+
+
+def _all_pairs(postings: DataFrame) -> DataFrame:
+    """Every pair (a, b) of one shingle and two components that the filters leave."""
+    x = postings.select("shingle", F.struct("place", "n", "rep").alias("x"), F.col("component").alias("cx"))
+    y = postings.select("shingle", F.struct("place", "n", "rep").alias("y"), F.col("component").alias("cy"))
+    return (x.join(y, "shingle").where((F.col("cx") < F.col("cy")) & _may_link("x", "y"))
+            .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct())
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id.
 
@@ -156,36 +198,26 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     work = Workspace(spark, "similar_documents")
     docs = docs.select(doc_id, text)
     signed = work.stage(signatures(docs, doc_id, text, rarity(count_cells(docs, text))), "signed")
-    classes = work.stage(signed.where("n > 0").groupBy("d1", "d2").agg(
-        F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("spread").alias("spread")), "classes")
-    reps = classes.where("rep is not null")
-
-    # Documents that share a prefix shingle: each with the smallest and with the next smaller one.
-    shared = Window.partitionBy("shingle")
-    ranked = shared.orderBy("n", "rep")
-    postings = (reps.select("rep", "n", F.posexplode("prefix").alias("place", "shingle"))
-                .select("shingle", F.struct("n", "rep", "place").alias("own"), "n", "rep")
-                .withColumn("before", F.lag("own").over(ranked)).withColumn("first", F.first("own").over(ranked))
-                .withColumn("after", F.lead("rep").over(ranked))
-                .where("before is not null or after is not null").select("shingle", "own", "before", "first"))
-    postings = work.stage(postings, "postings")
-    near = (postings.where("before is not null").select("own", F.explode(F.array("before", "first")).alias("other"))
-            .where(_may_link("own", "other")).select(F.col("other.rep").alias("a"), F.col("own.rep").alias("b")).where("a != b"))
-    links = work.stage(verified(near.distinct(), reps, docs, doc_id, text, work), "near_links")
-    joined = work.stage(connected_components(links, work), "near_components")
-
-    # Every other pair that shares a prefix shingle and is not yet in one component.
-    placed = (postings.select("shingle", "own", F.col("own.rep").alias("node")).join(joined, "node", "left")
-              .select("shingle", "own", F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = work.stage(placed.join(mixed, "shingle"), "mixed_postings")
-    x = placed.select("shingle", F.col("own").alias("x"), F.col("component").alias("cx"))
-    y = placed.select("shingle", F.col("own").alias("y"), F.col("component").alias("cy"))
-    rest = x.join(y, "shingle").where((F.col("cx") < F.col("cy")) & _may_link("x", "y")).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-    more = work.stage(verified(rest.distinct(), reps, docs, doc_id, text, work), "other_links")
-    final = connected_components(links.unionByName(more), work)
-
-    of_class = classes.select("d1", "d2", F.col("rep").alias("node")).join(final, "node", "left").select(
+    classes = work.stage(signed.where("n > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")), "classes")
+    chosen = classes.where("rep is not null").withColumnRenamed("rep", "doc_id")
+    reps = signed.withColumnRenamed("doc_id", "rep")
+
+    # Only shingles that two classes share in their prefixes matter from here on.
+    spots = (signed.join(chosen, ["doc_id", "d1", "d2"], "left_semi")
+             .select(F.col("doc_id").alias("rep"), "n", F.posexplode("prefix").alias("place", "shingle")))
+    postings = work.stage(spots.withColumn("shared", F.count("*").over(Window.partitionBy("shingle"))).where("shared > 1").drop("shared"), "postings")
+    links, placed = None, postings.withColumn("component", F.col("rep"))
+    for pairs in (_hub_pairs, _all_pairs):
+        found = work.stage(verified(pairs(placed), reps, docs, doc_id, text, work), "links")
+        links = found if links is None else links.unionByName(found)
+        joined = work.stage(connected_components(links, work), "components")
+        if pairs is _hub_pairs:
+            placed = (postings.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
+                      .withColumn("component", F.coalesce("component", "rep")))
+            mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            placed = work.stage(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
+
+    of_class = classes.select("d1", "d2", F.col("rep").alias("node")).join(joined, "node", "left").select(
         "d1", "d2", F.coalesce("component", "node").alias("component_id"))
     return (signed.select("doc_id", "n", "d1", "d2").join(of_class, ["d1", "d2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

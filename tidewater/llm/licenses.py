@@ -76,9 +76,9 @@ class Templates:
         for _, part in slices(texts):
             words, starts = split_words(part, lower=False)
             hashes = _hashes(words.dictionary.to_pylist())[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
-            hits = np.concatenate(([0], np.cumsum(np.isin(windows(hashes, SHINGLE), self.vocabulary)), np.zeros(0, int)))
+            hits = np.concatenate(([0], np.cumsum(np.isin(windows(hashes, SHINGLE), self.vocabulary))))
             last = np.maximum(starts[1:] - SHINGLE + 1, starts[:-1])
-            found.append(np.where(last > starts[:-1], hits[last] - hits[starts[:-1]], 0) > 0)
+            found.append(hits[np.minimum(last, len(hits) - 1)] > hits[np.minimum(starts[:-1], len(hits) - 1)])
         return np.concatenate(found)
 
     def keys(self, runs: np.ndarray) -> np.ndarray:

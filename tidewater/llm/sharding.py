@@ -26,6 +26,8 @@ SHARDS = 24
 BUNDLES = 1 << 14
 # Bytes that each row takes besides its text.
 ROW_BYTES = 8
+# How much bytes, tokens and rows count in the dot product; bytes shall be near equal above all.
+WEIGHTS = (8.0, 1.0, 1.0)
 
 
 def assign(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -36,10 +38,11 @@ def assign(sizes: np.ndarray, shards: int) -> np.ndarray:
     """
     capacity = np.maximum(sizes.sum(axis=0) / shards, 1)
     vectors = sizes / capacity
+    weighted = vectors * WEIGHTS
     left = np.ones((shards, sizes.shape[1]))
     out = np.zeros(len(sizes), np.int64)
     for i in np.argsort(-vectors.max(axis=1), kind="stable"):
-        best = int(np.argmax(left @ vectors[i]))
+        best = int(np.argmax(left @ weighted[i]))
         out[i] = best
         left[best] -= vectors[i]
     return out

@@ -18,7 +18,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into slices of about ``max_bytes``, so that work arrays stay small; yields (start, slice)."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     total, start = np.cumsum(sizes), 0

@@ -143,11 +143,45 @@ def test_idempotent_merge_of_overlapping_batches_equals_one_run(spark, sf001, tm
     rows = ingest_transform(C.order_log(spark, sf001), reg.node(2), with_index=True)
     early = rows.where(F.col("timestamp") < F.lit("2026-03-05T00:00:00Z").cast("timestamp"))
     once = spark_rows(I.idempotent_merge(spark, str(tmp_path / "once"), rows).select(*I.IDEMPOTENT_COLUMNS))
-    I.idempotent_merge(spark, str(tmp_path / "twice"), early)
-    twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows).select(*I.IDEMPOTENT_COLUMNS))
+    I.idempotent_merge(spark, str(tmp_path / "twice"), early, "early")
+    twice = spark_rows(I.idempotent_merge(spark, str(tmp_path / "twice"), rows, "all").select(*I.IDEMPOTENT_COLUMNS))
     assert once == twice
 
 
+def test_a_retried_batch_replaces_what_it_stored(spark, sf001, tmp_path):
+    reg = C.registry(spark, sf001)
+    rows = ingest_transform(C.order_log(spark, sf001), reg.node(2), with_index=True)
+    root = str(tmp_path / "zones")
+    whole = spark_rows(I.idempotent_merge(spark, str(tmp_path / "once"), rows))
+    # One order per message only, then a dead letter for every message: neither may stay.
+    I.idempotent_merge(spark, root, rows.where("order_index = 0"))
+    I.idempotent_merge(spark, root, rows.withColumn("zone", F.lit("dlq")))
+    # An attempt that died before it was complete.
+    rows.limit(20).write.partitionBy("zone").parquet(f"{root}/batch=0/attempt=000003")
+    (tmp_path / "zones" / "batch=0" / "attempt=000003" / "_SUCCESS").unlink()
+    assert spark_rows(I.idempotent_merge(spark, root, rows)) == whole
+
+
+def test_replays_leave_every_message_in_one_zone(spark, sf001, tmp_path):
+    reg, root = C.registry(spark, sf001), str(tmp_path)
+    log = C.order_log(spark, sf001)
+    messages = log.select("topic", "partition", "offset", "key", "value", "timestamp").distinct()
+    I.validated_rows(messages, reg).write.partitionBy("zone").parquet(f"{root}/zones")
+    before = I.current_zones(spark, root).where("zone = 'dlq'").count()
+    moved = [I.replay_zones(spark, root, reg, reg.node(2)).where("zone = 'raw'").count() for _ in range(2)]
+    assert moved[0] > 0 and moved[1] == 0
+    zones = I.current_zones(spark, root)
+    assert zones.where("zone = 'dlq'").count() < before
+    for r in I.reconcile_zones(log, zones).collect():
+        assert r["in_both_zones"] == 0 and r["missing"] == 0
+
+
+def test_zone_summary_survives_prices_beyond_bigint(spark):
+    # made-up rows: a misaligned decode can give any price
+    zoned = spark.createDataFrame([("raw", "t", 0, 0, 1e300), ("raw", "t", 0, 1, 2.5)], "zone string, topic string, partition int, offset long, price double")
+    assert {r.zone: r.revenue_cents for r in I.zone_summary(zoned).collect()} == {"raw": 250, "dlq": 0}
+
+
 def test_dlq_replay_moves_messages_once_the_registry_knows_their_schema(spark, sf001):
     from tidewater.sources.registry import Registry, registry_rows
 

@@ -21,6 +21,31 @@ def test_hourly_stream_counts_equal_batch_counts(spark, sf001):
     assert streamed.agg(F.sum("raw_orders")).first()[0] == raw
 
 
+def test_late_messages_count_in_every_micro_batch(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from tidewater.sources.log import read_log_stream
+    from tidewater.streaming.counts import read_hourly_counts, start_hourly_counts
+
+    schema = C.registry(spark, sf001).node(2)
+    good = ingest_transform(C.order_log(spark, sf001), schema).where("zone = 'raw'").select("topic", "partition", "offset").first()
+    message = C.order_log(spark, sf001).where((F.col("topic") == good[0]) & (F.col("partition") == good[1]) & (F.col("offset") == good[2])).limit(1)
+    inbox = str(tmp_path / "inbox")
+    # made-up arrivals: the last message is 17 days behind the second, and one is stored twice
+    for i, day in enumerate((20, 21, 4, 4)):
+        message.withColumn("offset", F.lit(min(i, 2)).cast("long")).withColumn("timestamp", F.lit(dt.datetime(2026, 3, day))).write.mode("append").parquet(inbox)
+        start_hourly_counts(read_log_stream(spark, inbox), schema, str(tmp_path / "rows"), str(tmp_path / "ckpt")).awaitTermination()
+    hours = read_hourly_counts(spark, str(tmp_path / "rows")).collect()
+    orders = {r["raw_orders"] for r in hours}
+    assert sorted(r["window_start"].day for r in hours) == [4, 20, 21] and len(orders) == 1 and orders.pop() >= 1
+
+
+def test_consumer_group_goes_on_from_its_own_commits(spark, sf001, tmp_path):
+    first = S.stream_consume_group(spark, sf001, "raw-ingest", str(tmp_path))
+    assert first.count() > 0
+    assert S.stream_consume_group(spark, sf001, "raw-ingest", str(tmp_path)).count() == 0
+
+
 def test_consumer_group_starts_at_its_latest_commit(spark, sf001):
     group = "order-audit"
     got = S.stream_consume_group(spark, sf001, group)

@@ -16,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bound on groups that get sliced: the slice tables are broadcast and hold at
-# most this many groups times the slices per group.
-MAX_HOT_GROUPS = 100_000
+# Up to so many rows of a side table are broadcast; a longer one is joined by a shuffle.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def _side(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
 def number_in_groups(
@@ -44,17 +47,15 @@ def number_in_groups(
     prev_cols = prev_cols or {}
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_group_rows"))
     hot = sizes.where(F.col("_group_rows") > F.lit(hot_rows)).select(*group_cols)
-    n_hot = hot.limit(MAX_HOT_GROUPS + 1).count()
-    if n_hot > MAX_HOT_GROUPS:
-        raise ValueError(f"more than {MAX_HOT_GROUPS} groups exceed {hot_rows} rows; raise hot_rows")
+    n_hot = hot.count()
     leading = df.withColumn("_lead", lead)
     if n_hot:
         bounds = (
-            leading.join(F.broadcast(hot), group_cols, "left_semi")
+            leading.join(_side(hot, n_hot), group_cols, "left_semi")
             .groupBy(*group_cols)
             .agg(F.percentile_approx("_lead", [i / slices for i in range(1, slices)], 10_000).alias("_bounds"))
         )
-        sliced = leading.join(F.broadcast(bounds), group_cols, "left").withColumn(
+        sliced = leading.join(_side(bounds, n_hot), group_cols, "left").withColumn(
             "_slice", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_lead"))), F.lit(0))
         ).drop("_bounds")
     else:
@@ -68,7 +69,7 @@ def number_in_groups(
     # What crosses slice boundaries, for sliced groups only (small: hot groups x slices).
     if n_hot:
         last_fields = [F.col(c) for c in order_cols] + [F.col(src).alias(f"_v_{out}") for out, src in prev_cols.items()]
-        slice_stats = sliced.join(F.broadcast(hot), group_cols, "left_semi").groupBy(*keys).agg(
+        slice_stats = sliced.join(_side(hot, n_hot), group_cols, "left_semi").groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"), F.max(F.struct(*last_fields)).alias("_last")
         )
         earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,14 +79,13 @@ def number_in_groups(
             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"),
             *[F.lag(F.col(f"_last._v_{out}")).over(prev_slice).alias(f"_edge_{out}") for out in prev_cols],
         )
-        numbered = numbered.join(F.broadcast(boundary), keys, "left")
+        numbered = numbered.join(_side(boundary, n_hot * slices), keys, "left")
     else:
         numbered = numbered.withColumn("_base", F.lit(0).cast("bigint"))
         for out in prev_cols:
             numbered = numbered.withColumn(f"_edge_{out}", F.lit(None))
     if start is not None:
-        small = start.limit(MAX_HOT_GROUPS + 1).count() <= MAX_HOT_GROUPS
-        numbered = numbered.join(F.broadcast(start) if small else start, group_cols, "left").withColumn(
+        numbered = numbered.join(_side(start, start.count()), group_cols, "left").withColumn(
             "_base", F.coalesce("_base", F.lit(0)) + F.coalesce(F.col(start_col), F.lit(0))
         ).drop(start_col)
     out = numbered.withColumn(rn_col, (F.coalesce("_base", F.lit(0)) + F.col("_local")).cast("bigint"))

@@ -170,7 +170,7 @@ def entity_events(mixed: DataFrame, entity: str) -> DataFrame:
     keyed = mixed.where(F.col("key").rlike(f"^{entity}[0-9]+$"))
     upsert = (F.col("error").isNull()) & (F.col("record_type") == entity)
     delete = F.col("error") == E.TOMBSTONE
-    key_id = F.substring("key", len(entity) + 1, 1 << 20).try_cast("int")
+    key_id = F.regexp_replace("key", f"^{entity}", "").try_cast("int")
     return keyed.where(upsert | delete).select(
         F.when(upsert, F.col(id_col)).otherwise(key_id).alias(id_col),
         "timestamp", "partition", "offset",

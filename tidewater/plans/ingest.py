@@ -17,6 +17,8 @@ from tidewater.operators.routing import DLQ, ORDER_FIELDS, RAW, ZONE_COLUMNS, in
 from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
 from tidewater.session import concurrent_writers, work_dir
+from tidewater.sources.batches import read_batches, write_batch
+from tidewater.sources.files import list_dirs
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
 from tidewater.streaming.ingest import run_stream_ingest, start_split_zone_ingest
@@ -74,9 +76,9 @@ def zone_scan(spark: SparkSession, sf_dir: str, zone: str = RAW) -> DataFrame:
 
 
 def zone_summary(zoned: DataFrame) -> DataFrame:
-    """Messages, rows and revenue (whole cents) per zone; revenue leaves out NaN and infinite prices."""
+    """Messages, rows and revenue (whole cents) per zone; revenue leaves out NaN, infinite and larger than bigint prices."""
     cents = F.when(
-        (F.col("zone") == RAW) & C.finite("price"), F.round(F.col("price") * 100, 0).cast("bigint")
+        (F.col("zone") == RAW) & C.finite("price"), F.round(F.col("price") * 100, 0).try_cast("bigint")
     )
     agg = zoned.groupBy("zone").agg(
         F.count_distinct("topic", "partition", "offset").alias("n_messages"),
@@ -233,69 +235,67 @@ def replay_dead_letters(dlq: DataFrame, reg, bare_schema=None) -> DataFrame:
     )
 
 
+def current_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The zones under ``root`` as they are after its replays: moved messages are orders and no dead letters."""
+    zones = spark.read.parquet(f"{root}/zones").select(*VALIDATED_COLUMNS)
+    moved = read_batches(spark, f"{root}/replays")
+    if moved is None:
+        return zones
+    moved = moved.where(F.col("zone") == RAW).select(*VALIDATED_COLUMNS)
+    pos = ["topic", "partition", "offset"]
+    left = zones.where(F.col("zone") == DLQ).join(moved.select(*pos).distinct(), pos, "left_anti").select(*VALIDATED_COLUMNS)
+    return zones.where(F.col("zone") == RAW).unionByName(left).unionByName(moved)
+
+
+def replay_zones(spark: SparkSession, root: str, reg, bare_schema=None) -> DataFrame:
+    """Replay the dead letters under ``root`` once and move those that now decode; returns the replayed rows."""
+    dlq = current_zones(spark, root).where(F.col("zone") == DLQ)
+    batch_id = f"{len(list_dirs(spark, f'{root}/replays')):06d}"
+    staged = f"{root}/replayed/{batch_id}"
+    replay_dead_letters(dlq, reg, bare_schema).write.parquet(staged)
+    out = spark.read.parquet(staged)
+    write_batch(out.where(F.col("zone") == RAW), f"{root}/replays", batch_id)
+    return out.select(*VALIDATED_COLUMNS, "replay")
+
+
 def dlq_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest with registry checks, then replay the DLQ and move messages that now decode to the raw zone.
 
     The replay reads the dead-letter zone back from storage, decodes each
     message again with the registry as it is now, and treats messages with no
     header as bare datums of the subject's latest order schema. Rows that now
-    decode are appended to the raw zone; the rest form the new DLQ. Returns
-    every replayed message's rows with ``replay`` ('header', 'bare' or null).
+    decode count as orders from then on (see ``current_zones``) and are replayed
+    no more. Returns every replayed message's rows with ``replay`` ('header',
+    'bare' or null).
     """
     root = work_dir(spark, "dlq_replay")
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
     validated_rows(messages, reg).write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
-    dlq = spark.read.parquet(f"{root}/zones").where(F.col("zone") == DLQ)
-    replayed = replay_dead_letters(dlq, reg, reg.node(reg.latest("shop.orders-value").schema_id))
-    replayed.write.mode("append").partitionBy("zone").parquet(f"{root}/replayed")
-    out = spark.read.parquet(f"{root}/replayed")
-    out.where(F.col("zone") == RAW).drop("replay").write.mode("append").partitionBy("zone").parquet(f"{root}/zones")
-    return out.select(*VALIDATED_COLUMNS, "replay")
+    return replay_zones(spark, root, reg, reg.node(reg.latest("shop.orders-value").schema_id))
 
 
 # ------------------------------------------------------------ idempotent ingest
 
 IDEMPOTENT_KEY = ["topic", "partition", "offset", "order_index"]
-# Bound on log partitions whose offset windows are broadcast to the stored rows.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
-def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, work: str | None = None) -> DataFrame:
-    """Append zone rows to ``root`` so that repeated rows and retried batches never duplicate.
-
-    The root is partitioned by zone, topic and partition. The batch is made
-    unique per (topic, partition, offset, order_index) and staged once under
-    ``work`` (a new folder of this run), so it is decoded a single time. Its
-    offset window per log partition (a small table, checked before it is
-    broadcast) restricts the stored positions it is compared with: partition
-    folders outside the batch are never read and the rest is filtered to the
-    window, so the anti-join grows with the batch, not with the history.
-    Messages already stored are left out and the rest is appended in one
-    write whose commit covers both zones. A rerun appends nothing; a batch
-    whose write failed left nothing committed and is appended whole when
-    retried. Nothing stored is rewritten or removed.
+
+
+def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "0") -> DataFrame:
+    """Store a batch of zone rows under ``root`` in place of its earlier attempts; returns all stored rows.
+
+    Each (topic, partition, offset, order_index) is taken once. Messages that
+    another complete batch has stored are left out, judged by their position, so
+    overlapping batches double nothing. A rerun of a batch, or a retry after a
+    failed or partial write, replaces what the batch stored, and a message that
+    was a dead letter may then be an order.
     """
-    parts = ["zone", "topic", "partition"]
-    pos = ["topic", "partition", "offset"]
-    work = work or work_dir(spark, "idempotent_merge")
-    rows.dropDuplicates(IDEMPOTENT_KEY).write.mode("errorifexists").parquet(f"{work}/batch")
-    incoming = spark.read.parquet(f"{work}/batch").select(*rows.columns)
-    if C.path_exists(spark, f"{root}/_SUCCESS"):
-        window = incoming.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        small = window.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
-        stored = (
-            spark.read.parquet(root)
-            .select(*pos)
-            .join(F.broadcast(window) if small else window, ["topic", "partition"])
-            .where(F.col("offset").between(F.col("lo"), F.col("hi")))
-            .select(*pos)
-            .distinct()
-        )
-        incoming = incoming.join(stored, pos, "left_anti").select(*rows.columns)
-    with concurrent_writers(spark, 4):
-        incoming.write.mode("append").partitionBy(*parts).parquet(root)
-    return spark.read.parquet(root)
+    others = read_batches(spark, root, without=batch_id)
+    if others is not None:
+        pos = ["topic", "partition", "offset"]
+        rows = rows.join(others.select(*pos).distinct(), pos, "left_anti").select(*rows.columns)
+    write_batch(rows.dropDuplicates(IDEMPOTENT_KEY), root, batch_id)
+    stored = read_batches(spark, root)
+    return spark.createDataFrame([], rows.schema) if stored is None else stored.select(*rows.columns)
 
 
 def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -304,8 +304,7 @@ def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     reg = C.registry(spark, sf_dir)
     messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
     rows = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), with_index=True)
-    stored = idempotent_merge(spark, f"{root}/zones", rows, f"{root}/staging")
-    return stored.select(*IDEMPOTENT_COLUMNS)
+    return idempotent_merge(spark, f"{root}/zones", rows).select(*IDEMPOTENT_COLUMNS)
 
 
 IDEMPOTENT_COLUMNS = ["zone"] + ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]

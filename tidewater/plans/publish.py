@@ -10,7 +10,7 @@ the log, reported on and returned, so nothing is encoded twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
@@ -199,6 +199,15 @@ def publish_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _bitwise(value: Column, field: str) -> Column:
+    """The value with prices as text, which tells 0.0 from -0.0 and has one NaN."""
+    if field == "price":
+        return value.cast("string")
+    if field == "products":
+        return F.transform(value, lambda p: p.withField("price", p["price"].cast("string")))
+    return value
+
+
 def roundtrip_differences(messages: DataFrame, reg: Registry, reader: Node) -> DataFrame:
     """Decode published messages by their header id and name the first field that differs from the source."""
     decoded = decode_by_schema_id(messages, "value", reg, reader, "records")
@@ -206,7 +215,7 @@ def roundtrip_differences(messages: DataFrame, reg: Registry, reader: Node) -> D
     src = F.col("source")
     first_diff = F.when(F.col("error").isNotNull() | (F.size("records") != 1), F.lit("message"))
     for field in ["order_id", "customer", "description", "price", "products"]:
-        first_diff = first_diff.when(~got[field].eqNullSafe(src[field]), F.lit(field))
+        first_diff = first_diff.when(~_bitwise(got[field], field).eqNullSafe(_bitwise(src[field], field)), F.lit(field))
     return decoded.select("order_id", first_diff.alias("field")).where(F.col("field").isNotNull())
 
 

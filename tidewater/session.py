@@ -122,16 +122,3 @@ def concurrent_writers(spark: SparkSession, n: int) -> session_conf:
     """
     current = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")
     return session_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(max(n, int(current or 0)))})
-
-
-# State of stateful streams (position dedup, windowed counts) kept in RocksDB
-# on executor disk instead of executor memory, so large state spills safely.
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
-def stateful_stream_conf(spark: SparkSession) -> session_conf:
-    """Settings for starting a stateful streaming query (kept for the query's life)."""
-    return session_conf(spark, ROCKSDB_STATE)

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.avro_schema import Node, SchemaError, check_resolvable, parse_schema, to_json
 from tidewater.sources import files
 
-# A registry with more rows than this is not metadata; refuse to pull it to the driver.
-MAX_REGISTRY_ROWS = 100_000
 
 REGISTRY_COLUMNS = ["schema_id", "subject", "version", "schema_json", "refs"]
 
@@ -92,10 +90,8 @@ class Registry:
 
 
 def registry_rows(df: DataFrame) -> list[RegisteredSchema]:
-    """Collect a registry table to the driver after checking it is metadata-sized."""
-    rows = df.select(*REGISTRY_COLUMNS).limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"registry has more than {MAX_REGISTRY_ROWS} rows; that is not a registry")
+    """Collect a registry table to the driver: one small row per registered schema version, however long the logs are."""
+    rows = df.select(*REGISTRY_COLUMNS).collect()
     out = []
     for r in rows:
         refs = tuple((x["name"], x["subject"], int(x["version"])) for x in (r["refs"] or []))

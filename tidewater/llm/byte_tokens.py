@@ -106,7 +106,8 @@ def encoded(text: Column, ranks: str) -> Column:
         rows = [np.array(bpe.encode_ordinary(t.as_py() or ""), np.int32) for t in texts]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows or [np.zeros(0, np.int32)])))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Not to be repeated for each use of the ids.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decoded(ids: Column, ranks: str) -> Column:
@@ -139,8 +140,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
     ids = encode_documents(table(spark, tables_dir, "documents"), ranks)
 
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(",".join(map(str, r.as_py())).encode()).hexdigest() for r in rows], pa.string())
-
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(digest, "string")("ids").alias("ids_sha256"),
-                      F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    def digests(rows: pa.Array) -> pa.Array:
+        bpe = encoding(ranks)
+        numerals = [str(i) for i in range(bpe.n_vocab)]
+        out = []
+        ends, flat = rows.offsets.to_numpy() - rows.offsets[0].as_py(), rows.flatten().to_numpy()
+        for a, b in zip(ends[:-1], ends[1:], strict=True):
+            ids = flat[a:b].tolist()
+            out.append({"ids": hashlib.sha256(",".join([numerals[i] for i in ids]).encode()).hexdigest(),
+                        "bytes": hashlib.sha256(bpe.decode_bytes(ids)).hexdigest()})
+        return pa.array(out, pa.struct([("ids", pa.string()), ("bytes", pa.string())]))
+
+    found = F.arrow_udf(digests, "struct<ids: string, bytes: string>").asNondeterministic()("ids")
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), found.alias("sha")).select(
+        "doc_id", "n_tokens", F.col("sha.ids").alias("ids_sha256"), F.col("sha.bytes").alias("decoded_sha256"))

@@ -77,6 +77,13 @@ def test_similar_vectors_equal_the_comparison_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_equal_vectors_count_every_member(spark):
+    x, near, far = [1.0, 2.0, 0.5], [1.0, 2.01, 0.5], [-3.0, 1.0, 0.0]
+    rows = spark.createDataFrame([(5, x), (3, x), (9, x), (4, near), (7, near), (1, far), (1, far)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.similar_vectors(rows).collect()}
+    assert found == {3: (4, 3, True), 5: (4, 3, False), 9: (4, 3, False), 4: (4, 3, False), 7: (4, 3, False), 1: (0, 1, True)}
+
+
 @pytest.mark.parametrize("n", [0, 1])
 def test_few_vectors(spark, n):
     rows = spark.createDataFrame([(1, [1.0, 2.0])][:n], "vec_id long, embedding array<double>")

@@ -59,15 +59,23 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def linked_vectors(vectors: DataFrame, work: Workspace, vec_id: str = "vec_id", embedding: str = "embedding", least: float = LINKED) -> DataFrame:
-    """Pairs (a, b), a < b, of vectors found with a cosine of at least ``least``.
+def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+    """The vectors that can link: id, x.
 
-    Vectors are compared with those of the same length only. Rows with a null id
-    are left out; rows that repeat an id count as one vector, the first by value.
+    Rows with a null id are left out; rows that repeat an id count as one vector,
+    the first by value.
     """
-    ship_package(vectors.sparkSession)
-    rows = work.stage(vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("x")).where("id is not null")
-                      .where(usable(F.col("x"))).groupBy("id").agg(F.min("x").alias("x")), "vectors")
+    return (vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("x")).where("id is not null")
+            .where(usable(F.col("x"))).groupBy("id").agg(F.min("x").alias("x")))
+
+
+def linked_vectors(rows: DataFrame, work: Workspace, least: float = LINKED) -> DataFrame:
+    """Pairs (a, b), a < b, of vectors (id, x) found with a cosine of at least ``least``.
+
+    ``rows`` is a stored table of usable vectors with unique ids. Vectors are
+    compared with those of the same length only.
+    """
+    ship_package(rows.sparkSession)
     sizes = [r.n for r in rows.groupBy(F.size("x").alias("n")).count().orderBy("n").collect()]
     models = {}
     for n in sizes:
@@ -109,13 +117,25 @@ def linked_vectors(vectors: DataFrame, work: Workspace, vec_id: str = "vec_id",
 
 
 def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", least: float = LINKED) -> DataFrame:
-    """One row per row of ``vectors``: vec_id, n_links, component_id, kept (the smallest id of its component)."""
+    """One row per row of ``vectors``: vec_id, n_links, component_id, kept (the smallest id of its component).
+
+    Equal vectors are one class, which is compared with others once and counts as
+    many links as it has members. Vectors that are null, zero or not finite link
+    with nothing.
+    """
     work = Workspace(vectors.sparkSession, "similar_vectors")
-    links = work.stage(linked_vectors(vectors, work, vec_id, embedding, least), "links")
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
-    found = connected_components(links, work).join(counts, "node")
+    rows = work.stage(usable_vectors(vectors, vec_id, embedding), "vectors")
+    classes = work.stage(rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
+    links = work.stage(linked_vectors(classes.select("id", "x"), work, least), "links")
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    linked = ends.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("n"))
+    found = connected_components(links, work).join(linked, "node")
+    repeated = classes.where("copies > 1").withColumnRenamed("id", "first")
+    members = (rows.join(repeated, "x", "left").select("id", F.coalesce("first", "id").alias("node"), (F.coalesce("copies", F.lit(1)) - 1).alias("equal"))
+               .join(found, "node", "left")
+               .select("id", F.coalesce("component", "node").alias("component"), (F.col("equal") + F.coalesce("n", F.lit(0))).alias("n")))
     ids = vectors.select(F.col(vec_id).alias("vec_id"))
-    return (ids.join(found, F.col("vec_id") == F.col("node"), "left")
+    return (ids.join(members, F.col("vec_id") == F.col("id"), "left")
             .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 

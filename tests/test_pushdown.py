@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from frames import spark_rows
+from tidewater.plans import consume, curated
 from tidewater.plans import ingest as I
 from tidewater.plans import log_audit as L
 from tidewater.sources.log import read_log
@@ -53,3 +54,16 @@ def test_key_partition_spread_finds_a_key_in_two_partitions(spark, tmp_path):
     got = [(bytes(r["key"]), r["n_partitions"], r["n_messages"], r["min_partition"], r["max_partition"])
            for r in L.key_partition_spread(spark, str(d)).collect()]
     assert got == [(b"a", 2, 2, 0, 1)]
+
+
+def test_reports_do_not_shuffle_message_bytes(spark, sf001):
+    for report in (consume.account_activity, consume.decode_error_summary, curated.customer_order_summary, I.daily_ingest_summary):
+        shuffles = [line for line in _plan(report(spark, sf001)).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("value#" in line for line in shuffles)
+
+
+def test_a_topic_condition_reaches_the_scan_before_decoding(spark, sf001):
+    orders = consume.consume_orders(spark, sf001, only=F.col("topic") == "shop.orders")
+    assert "EqualTo(topic,shop.orders)" in _plan(orders)
+    everything = consume.consume_orders(spark, sf001).where("topic = 'shop.orders'")
+    assert spark_rows(orders) == spark_rows(everything)

@@ -17,7 +17,7 @@ from tidewater.operators.encode import encode_column
 from tidewater.operators.nest import merge_types, nest_orders
 from tidewater.operators.routing import (
     ORDER_FIELDS, accepted_filter, dead_letter_filter, envelope_project as project_envelope,
-    ingest_transform, record_flatten as flatten_record, records_explode as explode_records, with_zone,
+    ingest_transform, record_flatten as flatten_record, records_explode as explode_records,
 )
 from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_mixed
@@ -153,9 +153,12 @@ def encode_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _encoded(spark, sf_dir).select("order_id", E.header_add(sid, F.col("body")).alias("value"))
 
 
-def _by_id(spark: SparkSession, sf_dir: str, reader_id: int) -> DataFrame:
+def _by_id(spark: SparkSession, sf_dir: str, reader_id: int, writer_id: int | None = None) -> DataFrame:
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
+    log = C.order_log(spark, sf_dir)
+    if writer_id is not None:
+        log = log.where(E.header_schema_id("value") == writer_id)
+    messages = distinct_messages(log, *MESSAGE_COLUMNS)
     return decode_by_schema_id(messages.select(*MESSAGE_COLUMNS), "value", reg, reg.node(reader_id), "records")
 
 
@@ -166,14 +169,14 @@ def decode_by_schema_id_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evolve_backward(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages written with the older orders schema read with the newer one: added fields take their default."""
-    rows = _by_id(spark, sf_dir, C.ORDERS_V2_ID)
-    return rows.where((F.col("schema_id") == C.ORDERS_V1_ID) & F.col("error").isNull()).select(*POSITION, "records")
+    rows = _by_id(spark, sf_dir, C.ORDERS_V2_ID, writer_id=C.ORDERS_V1_ID)
+    return rows.where(F.col("error").isNull()).select(*POSITION, "records")
 
 
 def evolve_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages written with the newer orders schema read with the older one: unknown fields are dropped."""
-    rows = _by_id(spark, sf_dir, C.ORDERS_V1_ID)
-    return rows.where((F.col("schema_id") == C.ORDERS_V2_ID) & F.col("error").isNull()).select(*POSITION, "records")
+    rows = _by_id(spark, sf_dir, C.ORDERS_V1_ID, writer_id=C.ORDERS_V2_ID)
+    return rows.where(F.col("error").isNull()).select(*POSITION, "records")
 
 
 def decode_skip_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,8 +212,3 @@ def union_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mixed topic decoded into typed customer and product records (undecodable messages left out)."""
     reg = C.registry(spark, sf_dir)
     return decode_mixed(C.mixed_log(spark, sf_dir), reg).where(F.col("record_type").isNotNull()).drop("timestamp")
-
-
-def zone_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The flattened rows with the zone each goes to."""
-    return with_zone(_flat(spark, sf_dir)).select("zone", *ZONE_COLUMNS)

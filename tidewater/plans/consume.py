@@ -9,7 +9,7 @@ defaults and new messages read with an older reader drop unknown fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
@@ -61,12 +61,24 @@ CONSUME_COLUMNS = [
 
 def consume_orders(
     spark: SparkSession, sf_dir: str, reader_id: int = C.ORDERS_V2_ID, with_timestamp: bool = False,
-    fields: list[str] | None = None,
+    fields: list[str] | None = None, only: Column | None = None,
 ) -> DataFrame:
-    """Order rows of the deduplicated log decoded by schema id; ``fields`` narrows the decoded order fields."""
+    """Order rows of the deduplicated log decoded by schema id; ``fields`` narrows the decoded order fields.
+
+    ``only`` is a condition on the log's columns, such as a topic or a time
+    range. It is applied before decoding, which later filters cannot pass. With
+    ``fields``, repeated log rows are removed after decoding, so that the
+    shuffle carries those fields instead of the message bytes.
+    """
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    rows = order_rows(decode_orders(messages, reg, reg.node(reader_id), fields=fields))
+    log = C.order_log(spark, sf_dir)
+    if only is not None:
+        log = log.where(only)
+    if fields is None:
+        decoded = decode_orders(distinct_messages(log, *MESSAGE_COLUMNS), reg, reg.node(reader_id))
+    else:
+        decoded = decode_orders(log, reg, reg.node(reader_id), fields=fields).distinct()
+    rows = order_rows(decoded)
     cols = [c for c in CONSUME_COLUMNS if c in rows.columns] + (["timestamp"] if with_timestamp else [])
     return rows.select(*cols)
 
@@ -153,8 +165,8 @@ def mixed_consume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decode_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Undecodable messages per topic and error code ('ok' for messages that decode)."""
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    orders = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
+    decoded = decode_orders(C.order_log(spark, sf_dir), reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
+    orders = distinct_messages(decoded, "error", "timestamp")
     mixed = decode_mixed(C.mixed_log(spark, sf_dir), reg)
     both = orders.select("topic", "error", "timestamp").unionByName(mixed.select("topic", "error", "timestamp"))
     return (
@@ -223,12 +235,12 @@ def account_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     row per task.
     """
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *MESSAGE_COLUMNS)
-    decoded = decode_orders(messages, reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
+    decoded = decode_orders(C.order_log(spark, sf_dir), reg, reg.node(C.ORDERS_V2_ID), fields=["order_id"])
     n_orders = F.when(F.col("error").isNull(), F.coalesce(F.size("records"), F.lit(0))).otherwise(F.lit(0))
-    return decoded.groupBy(E.key_decode("key").alias("key")).agg(
+    messages = distinct_messages(decoded.withColumn("n_orders", n_orders), "key", "timestamp", "error", "n_orders")
+    return messages.groupBy(E.key_decode("key").alias("key")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.sum(n_orders).cast("bigint").alias("n_orders"),
+        F.sum("n_orders").cast("bigint").alias("n_orders"),
         F.count(F.col("error")).alias("n_errors"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),

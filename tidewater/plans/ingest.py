@@ -381,8 +381,8 @@ def daily_ingest_summary(spark: SparkSession, sf_dir: str, rsd: float = 0.01) ->
     HyperLogLog sketch (relative error about ``rsd``), which merges map-side.
     """
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
-    zoned = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), fields=["order_id", "price"])
+    rows = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID), with_index=True, fields=["order_id", "price"])
+    zoned = rows.distinct()
     raw = F.col("zone") == RAW
     price = F.col("price")
     return zoned.groupBy(C.utc_date("timestamp").alias("day"), "topic").agg(

@@ -1,16 +1,17 @@
 """Avro column functions: decode and encode message bodies inside a projection.
 
 ``avro_decode``, ``avro_decode_by_id`` and ``avro_encode`` return Columns, like
-Spark's ``from_avro`` / ``to_avro``. Two back ends give the same result:
+Spark's ``from_avro`` / ``to_avro``. There are two back ends:
 
 * **native**: Spark's own ``from_avro`` / ``to_avro`` (JVM, whole-stage code
-  generation), used when the session has the spark-avro module loaded;
+  generation), for sessions with the spark-avro module. A malformed record
+  comes out as a struct of nulls there, without an error code;
 * **arrow**: a scalar Arrow UDF around :mod:`tidewater.operators.avro_codec`.
   Only the UDF's input columns travel to Python, in Arrow batches; all other
   columns stay in the JVM, and Parquet column pruning still reaches the scan.
 
-The back end is chosen per session (``tidewater.avro.backend``: ``auto``,
-``native`` or ``arrow``; ``auto`` probes once whether ``from_avro`` analyses).
+The back end is chosen per session (``tidewater.avro.backend``: ``arrow``, the
+default, ``native``, or ``auto``, which probes once whether ``from_avro`` analyses).
 The UDFs are marked nondeterministic only so that the optimizer never
 duplicates them into several expressions, which would decode twice.
 """
@@ -40,8 +41,8 @@ def schema_text(node: Node) -> str:
 
 
 def native_available(spark: SparkSession) -> bool:
-    """Whether Spark's own Avro functions load in this session (checked once per application)."""
-    mode = (spark.conf.get(BACKEND_CONF, "auto") or "auto").lower()
+    """Whether this session is set to use Spark's own Avro functions; ``auto`` checks once per application if they load."""
+    mode = (spark.conf.get(BACKEND_CONF, "arrow") or "arrow").lower()
     if mode in ("arrow", "native"):
         return mode == "native"
     app = spark.sparkContext.applicationId

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.avro_schema import Node
 from tidewater.sources import files
 from tidewater.sources.log import read_log
 from tidewater.sources.registry import Registry, load_registry
@@ -39,10 +38,6 @@ def registry(spark: SparkSession, sf_dir: str) -> Registry:
     return load_registry(spark, table(sf_dir, "registry_schemas"))
 
 
-def orders_schema(reg: Registry, schema_id: int = ORDERS_V2_ID) -> Node:
-    return reg.node(schema_id)
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import Workspace
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most and no node has neighbours on both sides."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1").isEmpty()
+
+
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable from it.
 
     Each round ties all larger neighbours of a node to its smallest neighbour,
-    then the smaller ones, until every link points at the smallest node of its
-    component; links never multiply, and the rounds grow with the logarithm of
+    then the smaller ones, until the links are stars, each around the smallest node
+    of its component; links never multiply, and the rounds grow with the logarithm of
     the number of nodes. Minima are aggregated before they are shuffled, so a
     node with very many links costs one row per task. Links with a null end are
     ignored, as are links from a node to itself.
     """
     edges = work.stage(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    seen = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -30,10 +36,6 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         small = (large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
         edges = work.stage(small, "small")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     roots = edges.select(F.col("v").alias("node")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

@@ -206,19 +206,21 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spots = (signed.join(chosen, ["doc_id", "d1", "d2"], "left_semi")
              .select(F.col("doc_id").alias("rep"), "n", F.posexplode("prefix").alias("place", "shingle")))
     postings = work.stage(spots.withColumn("shared", F.count("*").over(Window.partitionBy("shingle"))).where("shared > 1").drop("shared"), "postings")
-    links, placed = None, postings.withColumn("component", F.col("rep"))
-    for pairs in (_hub_pairs, _all_pairs):
-        found = work.stage(verified(pairs(placed), reps, docs, doc_id, text, work), "links")
-        links = found if links is None else links.unionByName(found)
-        joined = work.stage(connected_components(links, work), "components")
-        if pairs is _hub_pairs:
-            placed = (postings.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-                      .withColumn("component", F.coalesce("component", "rep")))
-            mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            placed = work.stage(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
-
-    of_class = classes.select("d1", "d2", F.col("rep").alias("node")).join(joined, "node", "left").select(
-        "d1", "d2", F.coalesce("component", "node").alias("component_id"))
+    near = work.stage(verified(_hub_pairs(postings.withColumn("component", F.col("rep"))), reps, docs, doc_id, text, work), "links")
+    joined = work.stage(connected_components(near, work), "components")
+    placed = (postings.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
+              .withColumn("component", F.coalesce("component", "rep")))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = work.stage(placed.join(mixed.select("shingle"), "shingle"), "open_postings")
+
+    # The links left run between components, which they join as if these were single nodes.
+    links = verified(_all_pairs(placed), reps, docs, doc_id, text, work)
+    ends = links.join(joined.toDF("a", "ca"), "a", "left").join(joined.toDF("b", "cb"), "b", "left")
+    merged = connected_components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")), work)
+
+    of_class = (classes.select("d1", "d2", F.col("rep").alias("node")).join(joined, "node", "left")
+                .select("d1", "d2", F.coalesce("component", "node").alias("node"))
+                .join(merged, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component_id")))
     return (signed.select("doc_id", "n", "d1", "d2").join(of_class, ["d1", "d2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))

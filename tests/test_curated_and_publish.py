@@ -210,6 +210,51 @@ def test_merges_write_new_versions_and_keep_old_ones(spark, sf001, tmp_path):
     assert read_current(spark, path).count() == orders.select("order_id").distinct().count()
 
 
+def test_a_repeated_batch_changes_nothing(spark, sf001, tmp_path):
+    from tidewater.sources.tables import current_version
+    orders = Q.decoded_orders(spark, sf001)
+    cut = F.lit("2026-03-05T00:00:00Z").cast("timestamp")
+    early, late = orders.where(F.col("timestamp") < cut), orders.where(F.col("timestamp") >= cut)
+    path = str(tmp_path / "orders")
+    for rows, batch in ((early, "a"), (late, "b"), (early, "a"), (late, "b")):
+        merged = Cu.merge_orders(spark, path, rows, batch)
+    assert current_version(spark, path) == 1
+    assert spark_rows(merged) == spark_rows(Cu.merge_orders(spark, str(tmp_path / "once"), orders))
+
+
+def test_a_merge_follows_one_that_failed(spark, sf001, tmp_path):
+    from tidewater.sources.tables import current_version
+    orders = Q.decoded_orders(spark, sf001).limit(10)
+    Cu.merge_orders(spark, str(tmp_path / "orders"), orders, "a")
+    # made-up remains of a merge that ended before its version was complete
+    (tmp_path / "orders" / "version=1").mkdir()
+    Cu.merge_orders(spark, str(tmp_path / "orders"), orders, "b")
+    assert current_version(spark, str(tmp_path / "orders")) == 2
+
+
+def test_orders_published_to_a_topic(spark, sf001, monkeypatch):
+    sent = {}
+    monkeypatch.setattr(P, "write_topic", lambda messages, servers, topic: sent.update(n=messages.count(), to=(servers, topic)))
+    quarantined = P.publish_orders_to_topic(spark, sf001, "broker:9092", "shop.orders")
+    assert sent["to"] == ("broker:9092", "shop.orders")
+    assert sent["n"] + quarantined.count() == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
+
+
+def test_the_ingest_starts_from_the_command_line(monkeypatch):
+    from tidewater import __main__ as cli
+    from tidewater.plans import ingest
+
+    started = []
+
+    class Running:
+        def awaitTermination(self):
+            started.append("awaited")
+
+    monkeypatch.setattr(ingest, "kafka_stream_ingest", lambda spark, *args, **named: started.append((args, named)) or Running())
+    cli.main(["kafka-ingest", "--servers", "b:9092", "--topics", "x,y", "--registry", "/r", "--zones", "/z", "--checkpoint", "/c", "--max-offsets", "50"])
+    assert started == [(("b:9092", ["x", "y"], "/r", "/z", "/c"), {"max_offsets_per_trigger": 50}), "awaited"]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_line_catalog_check_brute_force(spark, request, which):
     sf001 = request.getfixturevalue(which)

@@ -51,9 +51,12 @@ def latest_orders(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_orders(spark: SparkSession, table_path: str, orders: DataFrame) -> DataFrame:
-    """Merge decoded orders into the curated orders table: later revisions replace earlier ones."""
-    return merge_into(spark, table_path, order_versions(orders), latest_orders)
+def merge_orders(spark: SparkSession, table_path: str, orders: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Merge decoded orders into the curated orders table: later revisions replace earlier ones.
+
+    With a ``batch_id`` a repeated batch changes nothing, so its versions are counted once.
+    """
+    return merge_into(spark, table_path, order_versions(orders), latest_orders, batch_id)
 
 
 def current_orders(spark: SparkSession, sf_dir: str, fields: list[str] | None = None) -> DataFrame:

@@ -99,17 +99,9 @@ def schema_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_messages"))
     )
     reg = subject_versions(registry_frame(spark, C.table(sf_dir, "registry_schemas")))
-    registered = reg.join(counts, "schema_id", "left").select(
+    return reg.join(counts, "schema_id", "full_outer").select(
         "schema_id", "subject", "version", "is_latest", F.coalesce("n_messages", F.lit(0)).alias("n_messages")
     )
-    unregistered = counts.join(reg.select("schema_id"), "schema_id", "left_anti").select(
-        "schema_id",
-        F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("int").alias("version"),
-        F.lit(None).cast("boolean").alias("is_latest"),
-        "n_messages",
-    )
-    return registered.unionByName(unregistered)
 
 
 def latest_commits(offsets: DataFrame) -> DataFrame:
@@ -205,8 +197,12 @@ def retry_duplicates(msgs: DataFrame) -> DataFrame:
 
 
 def producer_retry_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Messages sent again after a producer retry: same key and value later in the same partition."""
-    return retry_duplicates(positions(C.order_log(spark, sf_dir), "key", "value").where(F.col("value").isNotNull()))
+    """Messages sent again after a producer retry: same key and value later in the same partition.
+
+    Values are compared by their SHA-256, so the shuffles carry 32 bytes for each.
+    """
+    log = C.order_log(spark, sf_dir).where(F.col("value").isNotNull())
+    return retry_duplicates(positions(log, "key", F.unhex(F.sha2("value", 256)).alias("value")))
 
 
 def late_messages(msgs: DataFrame, threshold_seconds: int = 3600, block_size: int = 1_000_000) -> DataFrame:

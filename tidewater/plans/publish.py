@@ -20,6 +20,7 @@ from tidewater.operators.encode import encode_column
 from tidewater.operators.nest import merge_types, nest_orders
 from tidewater.plans import common as C
 from tidewater.session import work_dir
+from tidewater.sources.kafka import write_topic
 from tidewater.sources.log_sink import append_log, assign_offsets, delivery_report, key_partition, log_end_offsets
 from tidewater.sources.registry import Registry, subject_name
 
@@ -117,6 +118,16 @@ def order_publish_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select("topic", "partition", "offset", "key", "value", "order_id", "n_products")
 
 
+def publish_orders_to_topic(spark: SparkSession, tables_dir: str, servers: str, topic: str) -> DataFrame:
+    """Publish flat orders as framed messages to a Kafka topic; returns the quarantined orders with their reason.
+
+    The broker assigns partitions by key, and offsets. Needs the Kafka connector.
+    """
+    messages, quarantined, _ = framed_orders(spark, tables_dir, work_dir(spark, "publish_orders_to_topic"), topic)
+    write_topic(messages, servers, topic)
+    return quarantined
+
+
 def order_publish_bare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish flat orders as bare Avro order arrays (no header); any order breaking the schema fails the job."""
     root = work_dir(spark, "order_publish_bare")

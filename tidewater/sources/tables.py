@@ -13,10 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.sources import files
 
 VERSION_PREFIX = "version="
+# Folder beside the versions: the ids of the batches that each version holds.
+BATCHES = "batches"
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -40,15 +43,36 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if n is None else spark.read.parquet(f"{path}/{VERSION_PREFIX}{n}")
 
 
-def merge_into(spark: SparkSession, path: str, new_rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _next_version(spark: SparkSession, path: str) -> int:
+    """A version number that no merge has used yet, not even one that failed."""
+    names = files.list_dirs(spark, path) + files.list_dirs(spark, f"{path}/{BATCHES}")
+    used = [name[len(VERSION_PREFIX):] for name in names if name.startswith(VERSION_PREFIX)]
+    return max((int(n) for n in used if n.isdigit()), default=-1) + 1
+
+
+def merge_into(
+    spark: SparkSession, path: str, new_rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: str | None = None
+) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path`` as a new version; returns the new version.
 
     ``combine`` reduces current + new rows to the table and must be
     order-independent (a keyed maximum or sum), so merging batches one by one
-    gives the same table as merging them at once.
+    gives the same table as merging them at once. A batch with a ``batch_id``
+    is merged once: the table stays as it is when the batch comes again. The ids
+    a version holds are written before the version, which alone makes them count.
     """
-    n = current_version(spark, path)
+    n, new = current_version(spark, path), _next_version(spark, path)
+    held = None
+    if n is not None and files.exists(spark, f"{path}/{BATCHES}/{VERSION_PREFIX}{n}"):
+        held = spark.read.parquet(f"{path}/{BATCHES}/{VERSION_PREFIX}{n}")
+    if batch_id is not None:
+        if held is not None and not held.where(F.col("batch_id") == batch_id).isEmpty():
+            return spark.read.parquet(f"{path}/{VERSION_PREFIX}{n}")
+        this = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+        held = this if held is None else held.unionByName(this)
+    if held is not None:
+        held.coalesce(1).write.parquet(f"{path}/{BATCHES}/{VERSION_PREFIX}{new}")
     rows = new_rows if n is None else spark.read.parquet(f"{path}/{VERSION_PREFIX}{n}").unionByName(new_rows)
-    target = f"{path}/{VERSION_PREFIX}{0 if n is None else n + 1}"
+    target = f"{path}/{VERSION_PREFIX}{new}"
     combine(rows).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

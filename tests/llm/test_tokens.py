@@ -91,3 +91,12 @@ def test_secret_forest_removes_false_positives(spark):
     rows = [(1, f'the password = "{key()}" was sent'), (2, f"with md5 checksum {key()} of the file"), (3, None), (4, "")]
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), model, dictionary).collect()
     assert sorted((r.doc_id, r.secret) for r in found) == [(1, True), (2, False)]
+
+
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    key, other = "wJalr0UtnFEMI/K7MDENG", "ghp_0123456789abcdefXYZ"
+    rows = [(1, f"export aws_secret_access_key={key} now"), (2, f'{{"id":"{other}","token":"{key}"}}'), (3, "a_long_name_without_digits=1")]
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.word, r.run, r.value) for r in found) == [(1, 1, 1, key), (2, 0, 0, other), (2, 0, 1, key)]
+    assert next(r for r in found if r.doc_id == 1).before == "export aws_secret_access_key="

@@ -1,7 +1,7 @@
 """Secret scans with a random forest that removes false positives.
 
-A candidate is a word with a run of at least sixteen characters of keys and
-tokens, a digit among them. Most such runs are harmless: numbers, paths,
+A candidate is a run of at least sixteen characters of keys and tokens, a digit
+among them. Most such runs are harmless: numbers, paths,
 checksums. A random forest trained on labelled findings tells them apart by the
 candidate's length, its changes between letters, digits and cases, how much of it
 a dictionary covers, whether it looks like a path, and the neighbouring words.
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 RUN = r"[A-Za-z0-9+/_-]{16,}"
 SHORTEST = 16
+# How many characters of the words around a candidate, and of its own word before it, are looked at.
+CONTEXT = 100
 # Names that secrets are assigned to, and those of harmless long values.
 SECRET_NAMES = r"(?i)token|passw|secret|api.?key|auth|bearer|pwd|credential"
 OTHER_NAMES = r"(?i)sha|md5|hash|checksum|commit|version|uuid|isbn|order|page|href|src"
@@ -28,17 +30,26 @@ FEATURES = ("length", "kinds_change", "cases_change", "digits", "covered", "path
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per candidate: doc_id, word (its number in the text), value, before, after. Null texts have none."""
+    """One row per candidate: doc_id, word (its number in the text), run (its number in the word), value, before, after.
+
+    Every run of a word counts, as in ``name=value``. Null texts have none.
+    """
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE), "")
     listed = docs.select(F.col(doc_id).alias("doc_id"), words.alias("words"))
     near = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)),
                     lambda i: i.isNotNull() & F.get("words", i).rlike(RUN) & F.get("words", i).rlike("[0-9]"))
     w = F.col("words")
-    return (listed.select("doc_id", "words", F.explode(near).alias("word"))
-            .select("doc_id", "word", F.get(w, F.col("word")).alias("found"),
-                    F.concat_ws(" ", F.get(w, F.col("word") - 2), F.get(w, F.col("word") - 1)).alias("before"), F.get(w, F.col("word") + 1).alias("after"))
-            .select("doc_id", "word", F.regexp_extract("found", RUN, 0).alias("value"),
-                    F.concat_ws(" ", "before", F.regexp_extract("found", rf"^(.*?){RUN}", 1)).alias("before"), F.coalesce("after", F.lit("")).alias("after")))
+    found = (listed.select("doc_id", "words", F.explode(near).alias("word"))
+             .select("doc_id", "word", F.get(w, F.col("word")).alias("found"),
+                     F.right(F.concat_ws(" ", F.get(w, F.col("word") - 2), F.get(w, F.col("word") - 1)), F.lit(CONTEXT)).alias("near"),
+                     F.left(F.coalesce(F.get(w, F.col("word") + 1), F.lit("")), F.lit(CONTEXT)).alias("after"))
+             .withColumn("value", F.regexp_extract_all("found", F.lit(f"({RUN})"))).withColumn("gap", F.split("found", RUN))
+             .withColumn("last", F.concat(F.array(F.lit("")), "value")))
+    # A word is the runs and the gaps before them in turn, and a last gap without run.
+    return (found.select("doc_id", "word", "near", "after", F.posexplode(F.arrays_zip("value", "gap", "last")).alias("run", "part"))
+            .where(F.col("part.value").rlike("[0-9]"))
+            .select("doc_id", "word", "run", "part.value",
+                    F.concat_ws(" ", "near", F.right(F.concat("part.last", "part.gap"), F.lit(CONTEXT))).alias("before"), "after"))
 
 
 def measured(found: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -70,6 +81,6 @@ def secret_probability() -> Column:
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every candidate of every text with its probability and verdict: doc_id, word, value, probability, secret."""
+    """Every candidate of every text with its probability and verdict: doc_id, word, run, value, probability, secret."""
     scored = model.transform(measured(candidates(docs, doc_id, text), dictionary))
-    return scored.select("doc_id", "word", "value", secret_probability().alias("probability"), (F.col("prediction") == 1).alias("secret"))
+    return scored.select("doc_id", "word", "run", "value", secret_probability().alias("probability"), (F.col("prediction") == 1).alias("secret"))

@@ -38,6 +38,14 @@ def test_chunks_encode_like_whole_texts(folder, spark):
     assert all(bpe.decode_bytes(found[i]).decode() == (t or "") for i, t in enumerate(texts))
 
 
+def test_white_space_across_the_start_of_a_chunk(folder, spark):
+    ranks = os.path.join(folder, byte_tokens.RANKS)
+    texts = ["ab " * 30 + "c" * n + gap + "word and more " * 10 for n in range(5, 12) for gap in (" \u00a0", " \u2003", "\n\n")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in byte_tokens.encode_documents(docs, ranks, chunk=100, overlap=20).collect()}
+    assert found == {i: byte_tokens.encoding(ranks).encode_ordinary(t) for i, t in enumerate(texts)}
+
+
 def test_packing_fills_sequences():
     lengths = np.minimum(4095, np.random.default_rng(5).geometric(1 / 600, 3000))
     where, offsets, fill = packing.pack(lengths)

@@ -4,9 +4,10 @@ A long text is cut into overlapping chunks that are pre-tokenised apart. A
 chunk's first pre-tokens may be wrong, because it can start inside one. But once
 a boundary found from there is also found by the chunk before it, all later ones
 agree: a pre-token depends only on the text from its start. The first common
-boundary in the overlap is where the two chunks are stitched; each chunk then
-encodes the text between its two seams. A text with an overlap without common
-boundary, such as one endless word, is encoded as a whole.
+boundary in the overlap that follows no white space is where the two chunks are
+stitched; each chunk then encodes the text between its two seams. (White space at
+the end of a text is split otherwise than before a word.) A text with an overlap
+without such a boundary, such as one endless word, is encoded as a whole.
 
 Decoding joins the bytes of the tokens.
 """
@@ -70,7 +71,7 @@ def encode_long(docs: DataFrame, work: Workspace, ranks: str, doc_id: str = "doc
                 chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Row, doc_id and ids of each text longer than ``chunk`` characters. ``docs`` has a unique column ``row``."""
     def heads(bodies: pa.Array) -> pa.Array:
-        return pa.array([boundaries(b.as_py(), 0, overlap) for b in bodies], pa.list_(pa.int32()))
+        return pa.array([[p for p in boundaries(t, 0, overlap) if not t[p - 1].isspace()] for t in bodies.to_pylist()], pa.list_(pa.int32()))
 
     def tails(bodies: pa.Array) -> pa.Array:
         # From the last boundary before the next chunk on; the splits up to there are this chunk's own.

@@ -77,6 +77,19 @@ def test_similar_vectors_equal_the_comparison_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x, other = unit(rng.normal(size=(3000, 64))), rng.normal(size=(3000, 64))
+    cosine = rng.uniform(0.901, 0.93, size=(3000, 1))
+    near = cosine * x + np.sqrt(1 - cosine**2) * unit(other - (other * x).sum(axis=1, keepdims=True) * x)
+    rows = spark.createDataFrame(list(enumerate(np.concatenate([x, near]).tolist())), "id long, x array<double>")
+    work = Workspace(spark, "test")
+    found = [(r.a, r.b) for r in embedding_dedup.linked_vectors(work.stage(rows, "rows"), work).collect()]
+    assert len(found) == len(set(found)) >= 0.98 * 3000
+    assert all(b == a + 3000 for a, b in found)
+
+
 def test_equal_vectors_count_every_member(spark):
     x, near, far = [1.0, 2.0, 0.5], [1.0, 2.01, 0.5], [-3.0, 1.0, 0.0]
     rows = spark.createDataFrame([(5, x), (3, x), (9, x), (4, near), (7, near), (1, far), (1, far)], "vec_id long, embedding array<double>")

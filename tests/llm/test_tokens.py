@@ -89,6 +89,26 @@ def test_licence_notices(spark):
     assert 1 - (1 - licenses.SURE**licenses.ROWS) ** licenses.bands() >= 1 - licenses.MISS
 
 
+def test_licence_headers_and_grants():
+    texts = {
+        "MIT": """Copyright (c) A. Holder. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+            modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+            furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in
+            all copies or substantial portions of the Software.""",
+        "GPL-2.0": """/*\n * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License
+            * as published by the Free Software Foundation; either version 2\n * of the License, or (at your option) any later version.\n */""",
+        "LGPL-2.1": """# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public
+            # License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.""",
+        "BSD-2-Clause": licenses.BSD + " THIS SOFTWARE IS PROVIDED BY THE AUTHOR",
+    }
+    templates = licenses.Templates(licenses.NOTICES)
+    assert templates.may_hold(pa.array([*texts.values(), "* * *", ""])).tolist() == [True] * 4 + [False] * 2
+    assert {k: [f[0] for f in templates.find(t)] for k, t in texts.items()} == {k: [k] for k in texts}
+    regents = "All rights reserved. " + licenses.NOTICES["BSD-3-Clause"][1].replace("copyright holder nor", "University nor")
+    assert [f[0] for f in templates.find(regents)] == ["reserved", "BSD-3-Clause"]
+
+
 def test_secret_forest_removes_false_positives(spark):
     # Made-up credentials and harmless values.
     rng = np.random.default_rng(7)

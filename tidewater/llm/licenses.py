@@ -5,6 +5,7 @@ words of a window that copies a template share its shingles, so that with many
 bands of one or two rows the two almost surely agree in a band: at the
 similarity ``SURE`` the probability of a miss is below ``MISS``. What the bands
 retrieve is verified by the exact share of the template's shingles in the window.
+Words of punctuation only, such as the marks that start comment lines, do not count.
 """
 
 from __future__ import annotations
@@ -24,22 +25,80 @@ from tidewater.llm.storage import table
 from tidewater.llm.words import mix, slices, split_words, windows
 from tidewater.session import ship_package
 
-# Public licence notices and the short forms that documents carry.
+FREE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+LATER = FREE + "either version {} of the License, or (at your option) any later version."
+ONLY = FREE.replace("GNU {}", "GNU {}, version {},")
+SHORT = "licensed under the GNU {}, version {}"
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the distribution."""
+CREATIVE = "This work is licensed under a Creative Commons {} 4.0 International License"
+CREATIVE_TEXT = "You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International Public License"
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    return tuple(form.format(name, version) for form in (SHORT, LATER, ONLY))
+
+
+# Public licence notices: the short forms that documents carry, the standard file headers and the grants of licence texts.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    ),
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        BSD + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.""",
+    ),
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying
+        documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software""",
+    "CC-BY-4.0": ("Licensed under CC BY 4.0", CREATIVE.format("Attribution"), CREATIVE_TEXT.format("Attribution")),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", CREATIVE.format("Attribution-NonCommercial"), CREATIVE_TEXT.format("Attribution-NonCommercial")),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", CREATIVE.format("Attribution-ShareAlike"), CREATIVE_TEXT.format("Attribution-ShareAlike")),
+    "GPL-1.0": _gnu("General Public License", "1"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": (
+        *_gnu("Lesser General Public License", "3"),
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the
+        GNU General Public License, supplemented by the additional permissions listed below.""",
+    ),
+    "MIT": (
+        "Released under the MIT License",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+        (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software.""",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with
+        this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    ),
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile,
+        sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial,
+        and by any means.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and
+        redistribute it freely, subject to the following restrictions""",
     "reserved": "All rights reserved",
 }
 SHINGLE = 3
 CONTAINED = 0.8
 SURE, MISS, ROWS = 0.5, 1e-6, 2
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# How many windows get signatures at a time.
+AT_ONCE = 4096
 
 
 def bands(similarity: float = SURE, miss: float = MISS, rows: int = ROWS) -> int:
@@ -47,21 +106,26 @@ def bands(similarity: float = SURE, miss: float = MISS, rows: int = ROWS) -> int
     return math.ceil(math.log(miss) / math.log(1 - similarity**rows))
 
 
+def _bare(word: str) -> str:
+    """A word without its outer punctuation and capitals."""
+    return word.strip(string.punctuation).lower()
+
+
 def _hashes(words: list[str]) -> np.ndarray:
-    """Hashes of words without their outer punctuation and capitals."""
-    return pd.util.hash_array(np.array([w.strip(string.punctuation).lower() for w in words], object), categorize=False)
+    """Hashes of bare words."""
+    return pd.util.hash_array(np.array(words, object), categorize=False)
 
 
 class Templates:
     """Templates by their MinHash bands."""
 
-    def __init__(self, notices: dict[str, str]):
+    def __init__(self, notices: dict[str, str | tuple[str, ...]]):
         self.n_bands = bands()
         self.seeds = np.random.default_rng(11).integers(1, 2**63, self.n_bands * ROWS, dtype=np.uint64) | np.uint64(1)
         self.sets: list[tuple[str, int, np.ndarray]] = []
         self.index: dict[tuple[int, int, int], set[int]] = {}
-        for name, notice in sorted(notices.items()):
-            words = WORD.findall(notice)
+        for name, notice in sorted((k, n) for k, v in notices.items() for n in ([v] if isinstance(v, str) else v)):
+            words = [w for w in map(_bare, WORD.findall(notice)) if w]
             shingles = np.unique(windows(_hashes(words), SHINGLE))
             self.sets.append((name, len(words), shingles))
             for band, key in enumerate(self.keys(shingles[None, :])[0].tolist()):
@@ -75,7 +139,11 @@ class Templates:
         found = [np.zeros(0, bool)]
         for _, part in slices(texts):
             words, starts = split_words(part, lower=False)
-            hashes = _hashes(words.dictionary.to_pylist())[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
+            hashes = np.zeros(0, np.uint64)
+            if len(words):
+                bare, at = [_bare(w) for w in words.dictionary.to_pylist()], words.indices.to_numpy()
+                filled = np.array([w != "" for w in bare])[at]
+                hashes, starts = _hashes(bare)[at][filled], np.concatenate(([0], np.cumsum(filled)))[starts]
             hits = np.concatenate(([0], np.cumsum(np.isin(windows(hashes, SHINGLE), self.vocabulary))))
             last = np.maximum(starts[1:] - SHINGLE + 1, starts[:-1])
             found.append(hits[np.minimum(last, len(hits) - 1)] > hits[np.minimum(starts[:-1], len(hits) - 1)])
@@ -88,39 +156,42 @@ class Templates:
             return mix(low[:, :, 0] * np.uint64(31) + low[:, :, 1])
 
     def find(self, text: str) -> list[tuple[str, int, int, float]]:
-        """(template, start, end, containment) of each notice in a text, the best match first where they overlap.
+        """(template, start, end, containment) of each notice in a text.
 
-        Only windows with as many template shingles as a match needs get
+        Where several overlap, the one with the most shingles in the text is taken,
+        so that a licence's header or grant goes before a short form within it. Only windows with as many template shingles as a match needs get
         signatures.
         """
-        places = [m.span() for m in WORD.finditer(text)]
-        shingles = windows(_hashes([text[a:b] for a, b in places]), SHINGLE)
+        words = [(w, m.span()) for m in WORD.finditer(text) if (w := _bare(m.group()))]
+        places = [at for _, at in words]
+        shingles = windows(_hashes([w for w, _ in words]), SHINGLE)
         known = np.concatenate(([0], np.cumsum(np.isin(shingles, self.vocabulary))))
         found = []
         for n, needed in sorted(self.needed.items()):
             width = min(n - SHINGLE + 1, len(shingles))
             starts = np.flatnonzero(known[width:] - known[: len(known) - width] >= needed) if width else []
-            if not len(starts):
-                continue
-            runs = shingles[starts[:, None] + np.arange(width)]
-            for start, run, keys in zip(starts.tolist(), runs, self.keys(runs).tolist(), strict=True):
-                for t in set().union(*(self.index.get((n, band, key), ()) for band, key in enumerate(keys))):
-                    name, _, wanted = self.sets[t]
-                    share = len(np.intersect1d(wanted, run)) / len(wanted)
-                    if share >= CONTAINED:
-                        found.append((-share, -n, start, name, places[start][0], places[min(start + n, len(places)) - 1][1]))
+            for some in (starts[i : i + AT_ONCE] for i in range(0, len(starts), AT_ONCE)):
+                runs = shingles[some[:, None] + np.arange(width)]
+                for start, run, keys in zip(some.tolist(), runs, self.keys(runs).tolist(), strict=True):
+                    for t in set().union(*(self.index.get((n, band, key), ()) for band, key in enumerate(keys))):
+                        name, _, wanted = self.sets[t]
+                        both = len(np.intersect1d(wanted, run))
+                        if both >= CONTAINED * len(wanted):
+                            # The notice is what lies between its first and last shingle, so that its neighbours do not overlap it.
+                            hits = start + np.flatnonzero(np.isin(run, wanted))
+                            found.append((-both, -both / len(wanted), start, name, places[hits[0]][0], places[hits[-1] + SHINGLE - 1][1]))
         kept: list[tuple[str, int, int, float]] = []
-        for share, _, _, name, a, b in sorted(found):
+        for _, share, _, name, a, b in sorted(found):
             if all(b <= x or y <= a for _, x, y, _ in kept):
                 kept.append((name, a, b, -share))
         return sorted(kept, key=lambda k: k[1])
 
 
-def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def license_notices(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per notice found: doc_id, license, start, end (code points), containment.
 
-    Null and empty texts have none. ``notices`` maps names to template texts of
-    at least two words.
+    Null and empty texts have none. ``notices`` maps names to one or several
+    template texts of at least three words.
     """
     ship_package(docs.sparkSession)
     notices = NOTICES if notices is None else notices

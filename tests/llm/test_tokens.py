@@ -128,3 +128,12 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.word, r.run, r.value) for r in found) == [(1, 1, 1, key), (2, 0, 0, other), (2, 0, 1, key)]
     assert next(r for r in found if r.doc_id == 1).before == "export aws_secret_access_key="
+
+
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made-up credentials.
+    rows = [(1, " use password=Summer2024! now"), (2, 'a "passphrase": "correct horse battery" and pwd: hunter'), (3, "https://a.b/?token=ab&password=c,d"), (4, None),
+            (5, 'token = "0123456789abcdef0123"'), (6, 'password=""')]
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.word, r.value) for r in found) == [
+        (1, 1, "Summer2024!"), (2, 2, "correct horse battery"), (2, 7, "hunter"), (3, 0, "ab"), (3, 0, "c,d"), (5, 2, "0123456789abcdef0123")]

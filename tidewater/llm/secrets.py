@@ -1,7 +1,7 @@
 """Secret scans with a random forest that removes false positives.
 
 A candidate is a run of at least sixteen characters of keys and tokens, a digit
-among them. Most such runs are harmless: numbers, paths,
+among them, or whatever is assigned to the name of a secret. Most such runs are harmless: numbers, paths,
 checksums. A random forest trained on labelled findings tells them apart by the
 candidate's length, its changes between letters, digits and cases, how much of it
 a dictionary covers, whether it looks like a path, and the neighbouring words.
@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -24,16 +24,52 @@ SHORTEST = 16
 # How many characters of the words around a candidate, and of its own word before it, are looked at.
 CONTEXT = 100
 # Names that secrets are assigned to, and those of harmless long values.
-SECRET_NAMES = r"(?i)token|passw|secret|api.?key|auth|bearer|pwd|credential"
+SECRET_NAMES = r"(?i)token|passw|passphrase|secret|api.?key|auth|bearer|pwd|credential"
 OTHER_NAMES = r"(?i)sha|md5|hash|checksum|commit|version|uuid|isbn|order|page|href|src"
+# A secret's name and the sign after it, as in ``"api_key": `` or ``Authorization: Bearer ``.
+NAMED = (rf"(?:{SECRET_NAMES})[\w.-]{{0,40}}+[\"'\]]{{0,2}}+[ \t]{{0,4}}+(?:=>|:=|={{1,3}}+|:)[ \t]{{0,4}}+(?:(?i:bearer|basic)[ \t]++)?+")
+# A value is quoted, or ends at white space, at a closing quote or where the next assignment starts.
+QUOTED = r""""(?:[^"\\\r\n]|\\.)++"|'(?:[^'\\\r\n]|\\.)++'"""
+ASSIGNED = rf"""{NAMED}(?:{QUOTED}|(?:(?![&,;][\w.-]+[=:])(?!["'][,;)\]}}]*(?:\s|$))\S)++)"""
 FEATURES = ("length", "kinds_change", "cases_change", "digits", "covered", "path", "named_secret", "named_other", "assigned")
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: doc_id, word (its number in the text), run (its number in the word), value, before, after.
 
-    Every run of a word counts, as in ``name=value``. Null texts have none.
+    Every run of a word counts, as in ``name=value``. Assigned values that are not
+    just such a run have no run number; runs within them are listed as well. Null
+    texts have none.
     """
+    return key_runs(docs, doc_id, text).unionByName(assigned_values(docs, doc_id, text))
+
+
+def assigned_values(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Values of any length and characters that follow a secret's name and = or :, but for those that are one run."""
+    spaces = lambda c: F.regexp_count(c, F.lit(SPACE))
+    texts = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("text").rlike(ASSIGNED))
+             .withColumn("row", F.monotonically_increasing_id())
+             .withColumn("found", F.regexp_extract_all("text", F.lit(f"({ASSIGNED})"))).withColumn("gap", F.split("text", ASSIGNED))
+             .withColumn("next", F.slice("gap", 2, F.size("gap"))))
+    # A text is the gaps and the assignments after them in turn, and a last gap.
+    parts = (texts.select("doc_id", "row", F.posexplode(F.arrays_zip("found", "gap", "next")).alias("n", "part")).where("part.found is not null")
+             .select("doc_id", "row", "n", "part.*").withColumn("name", F.regexp_extract("found", f"^{NAMED}", 0))
+             .withColumn("value", F.substring("found", F.length("name") + 1, F.length("found")))
+             .withColumn("quote", F.when(F.col("value").rlike(f"^(?:{QUOTED})$"), F.left("value", F.lit(1))).otherwise(""))
+             .select("doc_id", "row", "n", (spaces("gap") + spaces("found")).alias("spaces"), spaces("value").alias("within"),
+                     ((F.col("n") == 0) & F.col("gap").rlike(f"^{SPACE}")).cast("int").alias("leading"),
+                     F.when(F.col("quote") == "", F.col("value")).otherwise(F.substring("value", F.lit(2), F.length("value") - 2)).alias("value"),
+                     F.concat(F.regexp_extract(F.right("gap", F.lit(CONTEXT)), r"\S*$", 0), "name", "quote").alias("before"),
+                     F.regexp_extract(F.left("next", F.lit(CONTEXT)), r"^\S*\s+(\S+)", 1).alias("after")))
+    so_far = Window.partitionBy("row").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    word = F.sum(F.col("spaces") - F.col("leading")).over(so_far) - F.col("within")
+    one_run = F.col("value").rlike(f"^{RUN}$") & F.col("value").rlike("[0-9]")
+    return (parts.select("doc_id", word.cast("int").alias("word"), F.lit(None).cast("int").alias("run"), "value", "before", "after")
+            .where(~one_run & F.col("value").rlike("[^\"']")))
+
+
+def key_runs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Runs of characters of keys and tokens with a digit among them."""
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE), "")
     listed = docs.select(F.col(doc_id).alias("doc_id"), words.alias("words"))
     near = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= SHORTEST, i)),

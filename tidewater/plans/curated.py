@@ -56,7 +56,7 @@ def merge_orders(spark: SparkSession, table_path: str, orders: DataFrame, batch_
 
     With a ``batch_id`` a repeated batch changes nothing, so its versions are counted once.
     """
-    return merge_into(spark, table_path, order_versions(orders), latest_orders, batch_id)
+    return merge_into(spark, table_path, order_versions(orders), latest_orders, "order_id", batch_id)
 
 
 def current_orders(spark: SparkSession, sf_dir: str, fields: list[str] | None = None) -> DataFrame:
@@ -64,10 +64,10 @@ def current_orders(spark: SparkSession, sf_dir: str, fields: list[str] | None =
     return latest_orders(order_versions(decoded_orders(spark, sf_dir, fields=fields)))
 
 
-def orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the log's decoded orders into a curated table keyed by order id."""
-    path = f"{work_dir(spark, 'orders_upsert')}/orders"
-    return merge_orders(spark, path, decoded_orders(spark, sf_dir)).select(*UPSERT_COLUMNS)
+def orders_upsert(spark: SparkSession, sf_dir: str, table_path: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Merge the log's decoded orders into the curated table at ``table_path`` (a new one by default), keyed by order id."""
+    path = table_path or f"{work_dir(spark, 'orders_upsert')}/orders"
+    return merge_orders(spark, path, decoded_orders(spark, sf_dir), batch_id).select(*UPSERT_COLUMNS)
 
 
 def product_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def entity_events(mixed: DataFrame, entity: str) -> DataFrame:
     is ignored.
     """
     id_col, fields = ENTITY_SPECS[entity]
-    keyed = mixed.where(F.col("key").rlike(f"^{entity}[0-9]+$"))
+    keyed = mixed.where(F.col("key").rlike(rf"^{entity}[0-9]+\z"))
     upsert = (F.col("error").isNull()) & (F.col("record_type") == entity)
     delete = F.col("error") == E.TOMBSTONE
     key_id = F.regexp_replace("key", f"^{entity}", "").try_cast("int")
@@ -189,30 +189,31 @@ def latest_entities(events: DataFrame, entity: str) -> DataFrame:
     return agg.select(id_col, *[F.col(f"w.{c}").alias(c) for c in ["timestamp", "partition", "offset", "upsert", *fields]])
 
 
-def entity_upsert(spark: SparkSession, sf_dir: str, entity: str) -> DataFrame:
+def mixed_events(spark: SparkSession, sf_dir: str, entity: str) -> DataFrame:
+    """The upserts and deletes of one record type on the mixed topic."""
+    return entity_events(decode_mixed(C.mixed_log(spark, sf_dir), C.registry(spark, sf_dir)), entity)
+
+
+def entity_upsert(spark: SparkSession, sf_dir: str, entity: str, table_path: str | None) -> DataFrame:
     id_col, fields = ENTITY_SPECS[entity]
-    reg = C.registry(spark, sf_dir)
-    events = entity_events(decode_mixed(C.mixed_log(spark, sf_dir), reg), entity)
-    path = f"{work_dir(spark, entity + 's_upsert')}/{entity}s"
-    table = merge_into(spark, path, latest_entities(events, entity), lambda rows: latest_entities(rows, entity))
+    path = table_path or f"{work_dir(spark, entity + 's_upsert')}/{entity}s"
+    table = merge_into(spark, path, mixed_events(spark, sf_dir, entity), lambda rows: latest_entities(rows, entity), id_col)
     return table.where("upsert").select(id_col, *fields, "partition", "offset", "timestamp")
 
 
-def customers_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current customer table from the mixed topic: records replace, tombstones delete."""
-    return entity_upsert(spark, sf_dir, "customer")
+def customers_upsert(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the mixed topic into the customer table at ``table_path`` (a new one by default): records replace, tombstones delete."""
+    return entity_upsert(spark, sf_dir, "customer", table_path)
 
 
-def products_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current product table from the mixed topic: records replace, tombstones delete."""
-    return entity_upsert(spark, sf_dir, "product")
+def products_upsert(spark: SparkSession, sf_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the mixed topic into the product table at ``table_path`` (a new one by default): records replace, tombstones delete."""
+    return entity_upsert(spark, sf_dir, "product", table_path)
 
 
 def current_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product catalogue as the mixed topic has it now (last event per id, deleted ids left out)."""
-    reg = C.registry(spark, sf_dir)
-    events = entity_events(decode_mixed(C.mixed_log(spark, sf_dir), reg), "product")
-    return latest_entities(events, "product").where("upsert").select("product_id", "product_name", "product_price")
+    return latest_entities(mixed_events(spark, sf_dir, "product"), "product").where("upsert").select("product_id", "product_name", "product_price")
 
 
 def line_catalog_check(spark: SparkSession, sf_dir: str, tolerance: float = 0.005) -> DataFrame:

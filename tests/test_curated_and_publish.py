@@ -107,9 +107,22 @@ def test_framed_publish_partitions_offsets_and_round_trip(spark, sf001):
     assert sum(r["n_messages"] for r in report) + report[0]["n_quarantined"] == total
 
 
-def test_bare_publish_fails_on_bad_rows(spark, sf001):
+def test_bare_publish_quarantines_bad_orders(spark, sf001, tmp_path):
+    out = P.order_publish_bare(spark, sf001, root=str(tmp_path))
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert 0 < quarantined.count() and {r["reason"] for r in quarantined.collect()} <= {
+        "null_customer", "null_description", "null_price", "null_line_name", "null_line_price"}
+    assert spark_rows(out.select("order_id").union(quarantined.select("order_id"))) == spark_rows(orders.select("order_id"))
+    framed = P.order_publish_framed(spark, sf001).select("order_id", F.expr("substring(value, 6)").alias("value"))
+    assert spark_rows(out.select("order_id", "value")) == spark_rows(framed)
+    assert spark.read.parquet(str(tmp_path / "log")).count() == out.count()
+
+
+def test_strict_bare_publish_writes_nothing_on_bad_orders(spark, sf001, tmp_path):
     with pytest.raises(P.SchemaViolation):
-        P.order_publish_bare(spark, sf001)
+        P.order_publish_bare(spark, sf001, strict=True, root=str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 def test_mixed_publish_round_trips_through_mixed_decode(spark, sf001):

@@ -205,7 +205,7 @@ def union_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     from tidewater.plans.publish import mixed_messages
 
     messages, _ = mixed_messages(spark, sf_dir)
-    return messages.select("record_type", "record_id", "key", "value")
+    return messages.select("record_type", "record_id", F.col("key_text").alias("key"), "value")
 
 
 def union_decode(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ transform in :mod:`tidewater.operators.routing`, so both write the same zones.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
 from tidewater.session import concurrent_writers, work_dir
 from tidewater.sources.batches import read_batches, write_batch
+from tidewater.sources.compaction import compact, live_files, read_files
 from tidewater.sources.files import list_dirs
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
@@ -101,17 +104,41 @@ def ingest_zone_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return zone_summary(zoned.select("zone", "topic", "partition", "offset", "price"))
 
 
+def append_raw_dates(spark: SparkSession, log: DataFrame, reg, path: str) -> None:
+    """Append the accepted orders of a log to a raw zone partitioned by the UTC date of the message timestamp."""
+    zoned = ingest_transform(log, reg.node(C.ORDERS_V2_ID))
+    raw = zoned.where(F.col("zone") == RAW).select(C.utc_date("timestamp").alias("event_date"), *ZONE_COLUMNS)
+    with concurrent_writers(spark, 16):
+        raw.write.mode("append").partitionBy("event_date").parquet(path)
+
+
 def partitioned_raw_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the raw zone partitioned by the UTC date of the message timestamp."""
     root = work_dir(spark, "partitioned_raw_zone")
-    reg = C.registry(spark, sf_dir)
-    zoned = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID))
-    raw = zoned.where(F.col("zone") == RAW).select(C.utc_date("timestamp").alias("event_date"), *ZONE_COLUMNS)
-    with concurrent_writers(spark, 16):
-        raw.write.mode("append").partitionBy("event_date").parquet(f"{root}/raw")
+    append_raw_dates(spark, C.order_log(spark, sf_dir), C.registry(spark, sf_dir), f"{root}/raw")
     return spark.read.parquet(f"{root}/raw").select("event_date", *ZONE_COLUMNS)
 
 
+def raw_zone_compaction(spark: SparkSession, sf_dir: str, target_bytes: int = 128 << 20, batches: int = 6) -> DataFrame:
+    """Ingest the log into a date-partitioned raw zone in ``batches`` runs, then rewrite its small files into large ones.
+
+    Returns rows, orders and the number of files before and after for each date,
+    as readers of the zone see them.
+    """
+    zone = f"{work_dir(spark, 'raw_zone_compaction')}/raw"
+    log, reg = C.order_log(spark, sf_dir), C.registry(spark, sf_dir)
+    for n in range(batches):
+        append_raw_dates(spark, log.where(F.pmod(F.floor(F.col("offset") / 500), F.lit(batches)) == n), reg, zone)
+    before = live_files(spark, zone)
+    compact(spark, zone, target_bytes)
+    after = live_files(spark, zone)
+    count = lambda names: Counter(day for day, _ in names.values())
+    old, new = count(before), count(after)
+    numbers = spark.createDataFrame([(day, old[day], new[day]) for day in old], "day string, n_files_before long, n_files_after long")
+    rows = read_files(spark, zone, after).groupBy("event_date").agg(F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
+    return rows.join(numbers, rows["event_date"] == F.col("day").cast("date")).select("event_date", "n_rows", "n_orders", "n_files_before", "n_files_after")
+
+
 def read_raw_date(spark: SparkSession, raw_root: str, day: str) -> DataFrame:
     """Rows of one event date from a date-partitioned raw zone; the filter prunes other folders."""
     return spark.read.parquet(raw_root).where(F.col("event_date") == F.lit(day).cast("date"))

@@ -4,7 +4,7 @@ Orders are nested with their lines, checked against the schema (rows that
 break it are quarantined with a reason, or fail the job for the bare
 producer), encoded in one Arrow pass, framed with the registry id by a native
 expression, given a partition from the key's CRC-32 and numbered per
-partition. The encoded messages are checkpointed once and then appended to
+partition. The encoded messages are staged once and then appended to
 the log, reported on and returned, so nothing is encoded twice.
 """
 
@@ -72,17 +72,16 @@ def stage(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, staged: DataFrame, log_path: str, order_col: str, work: str) -> DataFrame:
-    """Number staged messages after the log's current end, append them to the log; returns the published record.
+    """Number staged messages after the log's current end and append them to the log; returns them with their offsets.
 
-    The messages are a staged table, so the numbering's passes over (topic,
-    partition, order) read three narrow columns instead of running the
-    encoder again. The numbered messages are written once as the published
-    record (message position per source row) and the log receives their
-    envelope columns.
+    Only (topic, partition, ``order_col``) goes through the numbering, and only
+    that and the offset are kept as the published record, so the message bytes are
+    written to the log and nowhere else.
     """
-    numbered = assign_offsets(staged, order_col, start=log_end_offsets(spark, log_path))
+    where = ["topic", "partition", order_col]
+    numbered = assign_offsets(staged.select(*where), order_col, start=log_end_offsets(spark, log_path))
     numbered.write.mode("errorifexists").parquet(f"{work}/published")
-    published = spark.read.parquet(f"{work}/published")
+    published = staged.join(spark.read.parquet(f"{work}/published"), where)
     append_log(published, log_path)
     return published
 
@@ -128,63 +127,85 @@ def publish_orders_to_topic(spark: SparkSession, tables_dir: str, servers: str,
     return quarantined
 
 
-def order_publish_bare(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish flat orders as bare Avro order arrays (no header); any order breaking the schema fails the job."""
-    root = work_dir(spark, "order_publish_bare")
+def order_publish_bare(spark: SparkSession, sf_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
+    """Publish flat orders as bare Avro order arrays (no header) to the log under ``root``, by default a new folder.
+
+    Orders that break the schema are quarantined with the reason. With ``strict``
+    any such order fails the job, which then appends nothing.
+    """
+    root = root or work_dir(spark, "order_publish_bare")
+    run = work_dir(spark, "order_publish_bare_run")
     reg = C.registry(spark, sf_dir)
     nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
     encoded = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None, on_error="null")
-    staged = stage(spark, encoded, root)
-    bad = staged.where(F.col("quarantine").isNotNull() | F.col("value").isNull()).groupBy("quarantine").count().collect()
-    if bad:
-        detail = ", ".join(f"{r['quarantine'] or 'not_encodable'}: {r['count']}" for r in bad)
-        raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
-    written = publish(spark, staged.drop("quarantine", "source"), f"{root}/log", "order_id", root)
+    staged = stage(spark, encoded, run)
+    reason = F.coalesce("quarantine", F.when(F.col("value").isNull(), F.lit("not_encodable"))).alias("reason")
+    quarantined = staged.select("order_id", reason).where("reason is not null")
+    if strict:
+        bad = quarantined.groupBy("reason").count().collect()
+        if bad:
+            detail = ", ".join(f"{r['reason']}: {r['count']}" for r in bad)
+            raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
+    quarantined.write.mode("append").parquet(f"{root}/quarantine")
+    good = staged.where(F.col("quarantine").isNull() & F.col("value").isNotNull()).drop("quarantine", "source")
+    written = publish(spark, good, f"{root}/log", "order_id", run)
     return written.select("topic", "partition", "offset", "key", "value", "order_id")
 
 
-def mixed_messages(spark: SparkSession, sf_dir: str, topic: str = "shop.mixed.out", n_partitions: int = 3, subject: str = MIXED_SUBJECT):
-    """Customer and product rows as framed union messages, and the rows quarantined."""
-    reg = C.registry(spark, sf_dir)
-    entry = reg.latest(subject)
-    customers = spark.read.parquet(C.table(sf_dir, "shop_customers"))
-    products = spark.read.parquet(C.table(sf_dir, "shop_products"))
+def shop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shop's customers and products as one keyed feed, with the reason a row can't be published if any.
 
-    def checked(df: DataFrame, id_col: str, fields: list[str], kind: str, rank: int) -> DataFrame:
+    ``member`` has the record, under the name of its place in the union.
+    """
+
+    def checked(name: str, id_col: str, fields: list[str], kind: str, rank: int) -> DataFrame:
         in_range = F.col(id_col).between(INT_MIN, INT_MAX)
         reason = F.when(~in_range, F.lit("id_out_of_range"))
         for f in fields:
             reason = reason.when(F.col(f).isNull(), F.lit(f"null_{f}"))
-        record = F.struct(F.col(id_col).cast("int").alias(id_col), *[F.col(f) for f in fields])
-        return df.select(
+        record = F.struct(F.col(id_col).try_cast("int").alias(id_col), *[F.col(f) for f in fields])
+        return spark.read.parquet(C.table(sf_dir, name)).select(
             F.lit(kind).alias("record_type"),
             F.col(id_col).alias("record_id"),
             F.concat(F.lit(kind), F.col(id_col).cast("string")).alias("key"),
-            (F.lit(rank).cast("bigint") * F.lit(1 << 33) + F.col(id_col) - F.lit(INT_MIN)).alias("_order"),
+            record_order(F.lit(rank), F.col(id_col)).alias("_order"),
             reason.alias("quarantine"),
             record.alias(kind),
         )
 
-    c = checked(customers, "customer_id", ["customer_name", "customer_email", "customer_address"], "customer", 0)
-    p = checked(products, "product_id", ["product_name", "product_price"], "product", 1)
-    feed = merge_types(c, p, "customer", "product")
-    good = feed.where(F.col("quarantine").isNull())
-    quarantined = feed.where(F.col("quarantine").isNotNull()).select("record_type", "record_id", F.col("quarantine").alias("reason"))
+    c = checked("shop_customers", "customer_id", ["customer_name", "customer_email", "customer_address"], "customer", 0)
+    p = checked("shop_products", "product_id", ["product_name", "product_price"], "product", 1)
+    return merge_types(c, p, "customer", "product")
+
+
+def record_order(rank: Column, record_id: Column) -> Column:
+    """A number that orders customers (rank 0) and products (1), each by id."""
+    return rank.cast("bigint") * F.lit(1 << 33) + record_id - F.lit(INT_MIN)
+
+
+def encode_records(records: DataFrame, reg: Registry, topic: str, n_partitions: int, subject: str = MIXED_SUBJECT) -> DataFrame:
+    """Rows with a ``member`` of the customer-or-product union -> envelope rows of framed messages, no offsets yet."""
+    entry = reg.latest(subject)
     wrapper = reg.node(entry.schema_id)
-    payload = good.withColumn("payload", F.struct(F.col("member").alias(wrapper.fields[0].name)))
+    payload = records.withColumn("payload", F.struct(F.col("member").alias(wrapper.fields[0].name)))
     encoded = encode_column(payload, "payload", wrapper, "body")
+    return encoded.select(*record_envelope(topic, n_partitions), E.header_add(entry.schema_id, F.col("body")).alias("value"))
+
+
+def record_envelope(topic: str, n_partitions: int) -> list[Column]:
+    """The columns of a record's message besides its value."""
     key_bytes = F.encode("key", "UTF-8")
-    messages = encoded.select(
-        F.lit(topic).alias("topic"),
-        key_partition(key_bytes, n_partitions).alias("partition"),
-        key_bytes.alias("key_bytes"),
-        "key",
-        E.header_add(entry.schema_id, F.col("body")).alias("value"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-        "record_type", "record_id", "_order",
-    )
-    return messages, quarantined
+    return [
+        F.lit(topic).alias("topic"), key_partition(key_bytes, n_partitions).alias("partition"), key_bytes.alias("key"), F.col("key").alias("key_text"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), F.col("record_type"), F.col("record_id"), F.col("_order"),
+    ]
+
+
+def mixed_messages(spark: SparkSession, sf_dir: str, topic: str = "shop.mixed.out", n_partitions: int = 3):
+    """Customer and product rows as framed union messages, and the rows quarantined."""
+    feed = shop_records(spark, sf_dir)
+    quarantined = feed.where(F.col("quarantine").isNotNull()).select("record_type", "record_id", F.col("quarantine").alias("reason"))
+    return encode_records(feed.where(F.col("quarantine").isNull()), C.registry(spark, sf_dir), topic, n_partitions), quarantined
 
 
 def mixed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -192,8 +213,7 @@ def mixed_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = work_dir(spark, "mixed_publish")
     messages, quarantined = mixed_messages(spark, sf_dir)
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
-    log_rows = messages.withColumnRenamed("key", "key_text").withColumnRenamed("key_bytes", "key")
-    written = publish(spark, stage(spark, log_rows, root), f"{root}/log", "_order", root)
+    written = publish(spark, stage(spark, messages, root), f"{root}/log", "_order", root)
     return written.select(
         "topic", "partition", "offset", F.col("key_text").alias("key"), "value", "record_type", "record_id"
     )

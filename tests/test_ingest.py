@@ -148,6 +148,17 @@ def test_idempotent_merge_of_overlapping_batches_equals_one_run(spark, sf001, tm
     assert once == twice
 
 
+def test_a_batch_opens_only_batches_with_its_offsets(spark, tmp_path):
+    from tidewater.sources.batches import batch_folders, offset_ranges
+
+    rows = lambda low, high: spark.range(low, high).selectExpr("'raw' as zone", "'t' as topic", "1 as partition", "id as offset", "0 as order_index")
+    for n in range(4):
+        I.idempotent_merge(spark, str(tmp_path), rows(100 * n, 100 * n + 100), f"b{n}")
+    assert [f.split("/")[-2] for f in batch_folders(spark, str(tmp_path), within=offset_ranges(rows(150, 210)))] == ["batch=b1", "batch=b2"]
+    assert I.idempotent_merge(spark, str(tmp_path), rows(350, 420), "b4").count() == 420
+    assert spark.read.parquet(str(tmp_path / "batch=b4")).count() == 20
+
+
 def test_a_retried_batch_replaces_what_it_stored(spark, sf001, tmp_path):
     reg = C.registry(spark, sf001)
     rows = ingest_transform(C.order_log(spark, sf001), reg.node(2), with_index=True)
@@ -158,7 +169,6 @@ def test_a_retried_batch_replaces_what_it_stored(spark, sf001, tmp_path):
     I.idempotent_merge(spark, root, rows.withColumn("zone", F.lit("dlq")))
     # An attempt that died before it was complete.
     rows.limit(20).write.partitionBy("zone").parquet(f"{root}/batch=0/attempt=000003")
-    (tmp_path / "zones" / "batch=0" / "attempt=000003" / "_SUCCESS").unlink()
     assert spark_rows(I.idempotent_merge(spark, root, rows)) == whole
 
 

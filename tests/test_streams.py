@@ -46,6 +46,29 @@ def test_consumer_group_goes_on_from_its_own_commits(spark, sf001, tmp_path):
     assert S.stream_consume_group(spark, sf001, "raw-ingest", str(tmp_path)).count() == 0
 
 
+def test_consumer_group_reads_only_new_files_until_it_is_moved(spark, sf001, tmp_path):
+    from tidewater.streaming.consume import commit_positions
+
+    tables, groups = tmp_path / "tables", str(tmp_path / "groups")
+    log = C.order_log(spark, sf001)
+    for name in ("registry_schemas", "reader_offsets"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
+    log.where("offset < 100").write.parquet(str(tables / "order_log.parquet"))
+    consume = lambda: S.stream_consume_group(spark, str(tables), "new-group", groups)
+    first = consume()
+    assert first.agg(F.max("offset")).first()[0] == 99
+    log.where("offset >= 100").write.mode("append").parquet(str(tables / "order_log.parquet"))
+    second = consume()
+    assert second.agg(F.min("offset")).first()[0] == 100 and consume().count() == 0
+    assert len(list((tmp_path / "groups" / "streams").iterdir())) == 1
+
+    # A made-up rewind of one partition.
+    back = spark.createDataFrame([("shop.orders", 0, 49)], "topic string, partition int, offset long")
+    commit_positions(spark, back, "new-group", f"{groups}/commits", metadata="reset")
+    again = consume()
+    assert again.agg(F.min("offset"), F.max("partition")).first() == (50, 0)
+
+
 def test_consumer_group_starts_at_its_latest_commit(spark, sf001):
     group = "order-audit"
     got = S.stream_consume_group(spark, sf001, group)

@@ -19,7 +19,7 @@ from tidewater.operators.routing import DLQ, ORDER_FIELDS, RAW, ZONE_COLUMNS, in
 from tidewater.plans import common as C
 from tidewater.plans.consume import MESSAGE_COLUMNS, decode_orders
 from tidewater.session import concurrent_writers, work_dir
-from tidewater.sources.batches import read_batches, write_batch
+from tidewater.sources.batches import batch_folders, offset_ranges, read_batches, write_batch
 from tidewater.sources.compaction import compact, live_files, read_files
 from tidewater.sources.files import list_dirs
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
@@ -312,14 +312,22 @@ def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, batch_id:
 
     Each (topic, partition, offset, order_index) is taken once. Messages that
     another complete batch has stored are left out, judged by their position, so
-    overlapping batches double nothing. A rerun of a batch, or a retry after a
+    overlapping batches double nothing; only batches that can hold one of its
+    offsets are read. A rerun of a batch, or a retry after a
     failed or partial write, replaces what the batch stored, and a message that
     was a dead letter may then be an order.
     """
-    others = read_batches(spark, root, without=batch_id)
-    if others is not None:
-        pos = ["topic", "partition", "offset"]
-        rows = rows.join(others.select(*pos).distinct(), pos, "left_anti").select(*rows.columns)
+    if batch_folders(spark, root, without=batch_id):
+        # Decoded once into a table, whose offsets decide which stored batches are looked at.
+        staged = f"{work_dir(spark, 'idempotent_merge')}/batch"
+        rows.write.parquet(staged)
+        rows = spark.read.parquet(staged)
+        ranges = offset_ranges(rows)
+        others = read_batches(spark, root, without=batch_id, within=ranges)
+        if others is not None:
+            low, high = ranges.agg(F.min("low"), F.max("high")).first()
+            pos = ["topic", "partition", "offset"]
+            rows = rows.join(others.where(F.col("offset").between(low, high)).select(*pos).distinct(), pos, "left_anti").select(*rows.columns)
     write_batch(rows.dropDuplicates(IDEMPOTENT_KEY), root, batch_id)
     stored = read_batches(spark, root)
     return spark.createDataFrame([], rows.schema) if stored is None else stored.select(*rows.columns)

@@ -110,9 +110,9 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     Rewinds are honoured: a later commit to a lower offset is the position.
     """
     latest = offsets.groupBy("group_id", "topic", "partition").agg(
-        F.max(F.struct("committed_at", "committed_offset")).alias("c")
+        F.max(F.struct("committed_at", "committed_offset", "metadata")).alias("c")
     )
-    return latest.select("group_id", "topic", "partition", F.col("c.committed_offset").alias("committed_offset"))
+    return latest.select("group_id", "topic", "partition", "c.committed_offset", "c.metadata")
 
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:

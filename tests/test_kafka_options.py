@@ -1,6 +1,11 @@
 """The Kafka source options, checked on a stand-in reader (no broker or connector needed)."""
 
+import json
+
+from frames import spark_rows
+from tidewater.plans import streams
 from tidewater.sources import kafka
+from tidewater.sources.log import read_log_stream
 
 
 class RecordingReader:
@@ -29,3 +34,35 @@ def test_subscribe_options():
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "1000",
     }
+
+
+def test_every_group_starts_at_its_commits(spark, sf001):
+    lag = {(r["group_id"], r["topic"], r["partition"]): r["committed_offset"] for r in streams_lag(spark, sf001)}
+    found = {}
+    for r in streams.broker_consume_group(spark, sf001).collect():
+        for topic, starts in json.loads(r["starting_offsets"]).items():
+            found |= {(r["group_id"], topic, int(p)): None if at == -2 else at for p, at in starts.items()}
+    assert found == lag and None in found.values()
+
+
+def streams_lag(spark, tables):
+    from tidewater.plans.log_audit import consumer_lag
+
+    return consumer_lag(spark, tables).collect()
+
+
+def test_a_topic_is_read_from_the_commits_of_a_group(spark, sf001, tmp_path, monkeypatch):
+    asked = []
+
+    def stand_in(spark, servers, topics, starting):
+        asked.append((servers, topics, json.loads(starting)))
+        return read_log_stream(spark, f"{sf001}/order_log.parquet", topics)
+
+    monkeypatch.setattr(streams, "topic_stream", stand_in)
+    offsets = spark.read.parquet(f"{sf001}/reader_offsets.parquet")
+    streams.consume_topic(spark, "broker:9092", "shop.orders", 2, "order-audit", offsets, f"{sf001}/registry_schemas.parquet",
+                          str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    (servers, topics, starting), = asked
+    assert (servers, topics, set(starting["shop.orders"])) == ("broker:9092", ["shop.orders"], {"0", "1"})
+    whole = streams.stream_consume_group(spark, sf001, "order-audit").where("topic = 'shop.orders'")
+    assert spark_rows(spark.read.parquet(str(tmp_path / "out")).drop("run").distinct()) == spark_rows(whole)

@@ -160,3 +160,34 @@ def test_consumer_group_records_its_new_positions(spark, sf001, tmp_path):
     q2 = start_group_stream(read_log_stream(spark, f"{sf001}/order_log.parquet"), starts, reg, 2, out, ckpt)
     q2.awaitTermination()
     assert spark.read.parquet(out).count() == emitted.count()
+
+
+def test_each_run_prints_new_dead_letters_and_then_orders(sf001, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    import tidewater
+
+    # The console sink prints from the JVM, so a process of its own is read. The log arrives in two parts.
+    code = f"""
+from pyspark.sql import SparkSession
+from tidewater.plans import common, ingest
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+tables = {str(tmp_path / "tables")!r}
+spark.read.parquet({sf001!r} + "/registry_schemas.parquet").write.parquet(tables + "/registry_schemas.parquet")
+log = common.order_log(spark, {sf001!r})
+for part in (0, 1, None):
+    print("run", flush=True)
+    if part is not None:
+        log.where(f"offset % 2 = {{part}}").coalesce(1).write.mode("append").parquet(tables + "/order_log.parquet")
+    ingest.order_stream_ingest(spark, tables, {str(tmp_path / "out")!r}, preview=3)
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, check=True,
+                          env={**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(tidewater.__file__))})
+    first, second, third = done.stdout.split("run\n")[1:]
+    for printed in (first, second):
+        rows = [line.split("|")[1].strip() for line in printed.splitlines() if line.startswith("|") and not line.startswith("|zone")]
+        assert rows == ["dlq"] * 3 + ["raw"] * 3
+    shown = lambda text: {line for line in text.splitlines() if line.startswith(("|raw", "| raw", "|dlq", "| dlq"))}
+    assert not shown(first) & shown(second) and not shown(third)

@@ -24,7 +24,7 @@ from tidewater.sources.compaction import compact, live_files, read_files
 from tidewater.sources.files import list_dirs
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log_stream
 from tidewater.sources.zones import read_zones, write_split_zones, write_zones, zone_scan as scan_zone
-from tidewater.streaming.ingest import run_stream_ingest, start_split_zone_ingest
+from tidewater.streaming.ingest import last_stored, print_zones, run_stream_ingest
 
 
 def batch_ingest(spark: SparkSession, log: DataFrame, registry_path: str, zones_root: str, schema_id: int = C.ORDERS_V2_ID) -> DataFrame:
@@ -41,34 +41,22 @@ def order_batch_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch_ingest(spark, C.order_log(spark, sf_dir), C.table(sf_dir, "registry_schemas"), f"{root}/zones")
 
 
-def order_stream_ingest(spark: SparkSession, sf_dir: str, preview: bool = False) -> DataFrame:
+def order_stream_ingest(spark: SparkSession, sf_dir: str, root: str | None = None, files_per_batch: int = 256, preview: int = 20) -> DataFrame:
     """Stream the order topics from the earliest offset into the two zones; returns both zones.
 
-    By default one file sink partitioned by zone commits both zones with the
-    checkpoint (exactly once). With ``preview`` each micro-batch is handled
-    the way a console-watching operator expects: its dead-letter rows are
-    printed, then its accepted rows, and each zone is appended to its own
-    path (at least once; this path needs PySpark's ``foreachBatch``).
+    The zones and the stream's checkpoint lie under ``root`` (a new folder by
+    default), where a later run goes on. A micro-batch takes at most
+    ``files_per_batch`` files, so a long backlog is stored in steps. Each run then
+    prints the first ``preview`` new dead letters and new orders.
     """
-    root = work_dir(spark, "order_stream_ingest")
-    reg = C.registry(spark, sf_dir)
+    root = root or work_dir(spark, "order_stream_ingest")
+    zones = f"{root}/zones"
+    before = last_stored(spark, zones)
+    log = read_log_stream(spark, C.table(sf_dir, "order_log"), max_files_per_trigger=files_per_batch)
+    run_stream_ingest(spark, log, C.registry(spark, sf_dir).node(C.ORDERS_V2_ID), zones, f"{root}/checkpoint")
     if preview:
-        query = start_split_zone_ingest(
-            read_log_stream(spark, C.table(sf_dir, "order_log")), reg.node(C.ORDERS_V2_ID),
-            f"{root}/raw", f"{root}/dlq", f"{root}/checkpoint", preview=True, available_now=True,
-        )
-        query.awaitTermination()
-        return spark.read.parquet(f"{root}/raw").withColumn("zone", F.lit(RAW)).unionByName(
-            spark.read.parquet(f"{root}/dlq").withColumn("zone", F.lit(DLQ))
-        ).select("zone", *ZONE_COLUMNS)
-    run_stream_ingest(
-        spark,
-        read_log_stream(spark, C.table(sf_dir, "order_log")),
-        reg.node(C.ORDERS_V2_ID),
-        f"{root}/zones",
-        f"{root}/checkpoint",
-    )
-    return read_zones(spark, f"{root}/zones")
+        print_zones(spark, zones, before, preview)
+    return read_zones(spark, zones)
 
 
 def zone_scan(spark: SparkSession, sf_dir: str, zone: str = RAW) -> DataFrame:

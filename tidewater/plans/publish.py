@@ -117,14 +117,15 @@ def order_publish_framed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select("topic", "partition", "offset", "key", "value", "order_id", "n_products")
 
 
-def publish_orders_to_topic(spark: SparkSession, tables_dir: str, servers: str, topic: str) -> DataFrame:
-    """Publish flat orders as framed messages to a Kafka topic; returns the quarantined orders with their reason.
-
-    The broker assigns partitions by key, and offsets. Needs the Kafka connector.
-    """
-    messages, quarantined, _ = framed_orders(spark, tables_dir, work_dir(spark, "publish_orders_to_topic"), topic)
-    write_topic(messages, servers, topic)
-    return quarantined
+def bare_orders(spark: SparkSession, sf_dir: str, work: str, topic: str = "shop.orders.bare", n_partitions: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Messages of the orders that can be encoded, without a header, and the orders quarantined with their reason."""
+    reg = C.registry(spark, sf_dir)
+    nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
+    encoded = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), topic, n_partitions, None, on_error="null")
+    staged = stage(spark, encoded, work)
+    reason = F.coalesce("quarantine", F.when(F.col("value").isNull(), F.lit("not_encodable"))).alias("reason")
+    good = staged.where(F.col("quarantine").isNull() & F.col("value").isNotNull())
+    return good.drop("quarantine", "source"), staged.select("order_id", reason).where("reason is not null")
 
 
 def order_publish_bare(spark: SparkSession, sf_dir: str, strict: bool = False, root: str | None = None) -> DataFrame:
@@ -135,23 +136,28 @@ def order_publish_bare(spark: SparkSession, sf_dir: str, strict: bool = False, r
     """
     root = root or work_dir(spark, "order_publish_bare")
     run = work_dir(spark, "order_publish_bare_run")
-    reg = C.registry(spark, sf_dir)
-    nested = nest_orders(spark.read.parquet(C.table(sf_dir, "shop_orders")), spark.read.parquet(C.table(sf_dir, "order_products")))
-    encoded = encode_orders(nested, reg.node(reg.latest(ORDER_SUBJECT).schema_id), "shop.orders.bare", 6, None, on_error="null")
-    staged = stage(spark, encoded, run)
-    reason = F.coalesce("quarantine", F.when(F.col("value").isNull(), F.lit("not_encodable"))).alias("reason")
-    quarantined = staged.select("order_id", reason).where("reason is not null")
+    messages, quarantined = bare_orders(spark, sf_dir, run)
     if strict:
         bad = quarantined.groupBy("reason").count().collect()
         if bad:
             detail = ", ".join(f"{r['reason']}: {r['count']}" for r in bad)
             raise SchemaViolation(f"orders break the schema, nothing was published ({detail})")
     quarantined.write.mode("append").parquet(f"{root}/quarantine")
-    good = staged.where(F.col("quarantine").isNull() & F.col("value").isNotNull()).drop("quarantine", "source")
-    written = publish(spark, good, f"{root}/log", "order_id", run)
+    written = publish(spark, messages, f"{root}/log", "order_id", run)
     return written.select("topic", "partition", "offset", "key", "value", "order_id")
 
 
+def publish_orders_to_topic(spark: SparkSession, tables_dir: str, servers: str, topic: str, framed: bool = True) -> DataFrame:
+    """Publish flat orders, framed or bare, to a Kafka topic; returns the quarantined orders with their reason.
+
+    The broker assigns partitions by key, and offsets. Needs the Kafka connector.
+    """
+    make = framed_orders if framed else bare_orders
+    messages, quarantined, *_ = make(spark, tables_dir, work_dir(spark, "publish_orders_to_topic"), topic)
+    write_topic(messages, servers, topic)
+    return quarantined
+
+
 def shop_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shop's customers and products as one keyed feed, with the reason a row can't be published if any.
 

@@ -36,6 +36,20 @@ def topic_batch(spark: SparkSession, servers: str, topics: list[str], starting:
     return _with_options(spark.read, servers, topics, opts).load().select(*ENVELOPE_COLUMNS)
 
 
+def starting_offsets(positions: DataFrame) -> DataFrame:
+    """Positions (``topic, partition, start_offset``) as the text that the Kafka source takes to start there.
+
+    One row per topic, and per value of any other columns. A partition without a
+    position starts at its earliest offset, which the source calls -2. The source
+    wants every partition of a topic named.
+    """
+    by = [c for c in positions.columns if c not in ("partition", "start_offset")]
+    entry = F.concat(F.lit('"'), F.col("partition").cast("string"), F.lit('":'), F.coalesce("start_offset", F.lit(-2)).cast("string"))
+    entries = F.transform(F.array_sort(F.collect_list(F.struct("partition", entry.alias("entry")))), lambda x: x["entry"])
+    text = F.concat(F.lit('{"'), "topic", F.lit('":{'), F.array_join("entries", ","), F.lit("}}"))
+    return positions.groupBy(*by).agg(entries.alias("entries")).select(*by, text.alias("starting_offsets"))
+
+
 def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Write ``key`` and ``value`` columns to a topic; the broker assigns partitions and offsets."""
     (

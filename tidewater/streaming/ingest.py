@@ -2,20 +2,22 @@
 
 The default sink is one Parquet file sink partitioned by ``zone``: each
 micro-batch decodes once and commits both zones together with the checkpoint,
-so a restart neither repeats nor skips input. The per-batch handler with two
-separate zone paths and a console preview is available as
-:func:`start_split_zone_ingest`; it delivers at least once.
+so a restart neither repeats nor skips input. What a run has stored can be printed
+afterwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.avro_schema import Node
-from tidewater.operators.routing import ingest_transform
+from tidewater.operators.routing import DLQ, RAW, ZONE_COLUMNS, ingest_transform
 from tidewater.session import concurrent_writers
-from tidewater.sources.zones import write_split_zones
+from tidewater.sources.files import exists, list_files
+from tidewater.sources.zones import ZONE_SCHEMA
 
 
 def start_stream_ingest(stream: DataFrame, schema: Node, zones_root: str, checkpoint: str, available_now: bool = True, trigger_interval: str | None = None) -> StreamingQuery:
@@ -47,21 +49,18 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, schema: Node, zone
     return batches_with_input(query)
 
 
-def start_split_zone_ingest(
-    stream: DataFrame, schema: Node, raw_path: str, dlq_path: str, checkpoint: str, preview: bool = True,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Ingest with a per-batch handler: print dead letters then accepted rows, append each zone to its own path.
+def print_zones(spark: SparkSession, zones_root: str, after: int = 0, rows: int = 20) -> None:
+    """Print the first dead letters and then the first orders of the files that were stored after a time (epoch milliseconds).
 
-    The two appends are separate writes, so a batch retried after a failure
-    between them is stored twice in the raw zone (at-least-once delivery).
+    Spark's console sink prints what the ingest stored, so the ingest itself stays exactly once.
     """
-    zoned = ingest_transform(stream, schema)
+    schema = T.StructType([*ZONE_SCHEMA.fields, T.StructField("zone", T.StringType())])
+    stored = spark.readStream.schema(schema).parquet(zones_root).where(F.unix_millis("_metadata.file_modification_time") > after)
+    for zone in (DLQ, RAW):
+        shown = stored.where(F.col("zone") == zone).select("zone", *ZONE_COLUMNS)
+        shown.writeStream.format("console").option("numRows", rows).trigger(availableNow=True).start().awaitTermination()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_split_zones(batch, raw_path, dlq_path, preview=preview)
 
-    writer = zoned.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(handle)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def last_stored(spark: SparkSession, zones_root: str) -> int:
+    """When the newest file of the zones was stored, in epoch milliseconds; 0 if there is none."""
+    return max((at for _, _, at in list_files(spark, zones_root)), default=0) if exists(spark, zones_root) else 0

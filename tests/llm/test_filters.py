@@ -77,3 +77,23 @@ def test_numbers_that_run_together_are_told_apart(spark):
     assert [joined[a:b] for a, _, b, fixed in personal_data.found_spans(joined, model) if not fixed] == ["+1 (555) 010-2345", "4111111111111111"]
     clean = {r.t for r in docs.select(personal_data.redacted(F.col("text"), model).alias("t")).collect()}
     assert "call [PHONE] [CARD] now" in clean and None in clean and "" in clean
+
+
+def test_proposed_spans_equal_a_comparison_with_all():
+    import random
+
+    # Made-up texts with addresses and numbers close together.
+    rng = random.Random(2)
+    parts = ["a (at) b.org", "x@y.com", "+49 30 1234567", "(030) 123 4567", "4111-1111-1111-1111", "10.0.0.1", "me [at] z dot net", "word", "12", "5500 0000 0000 0004"]
+    for _ in range(200):
+        text = rng.choice([" ", "", ", "]).join(rng.choice(parts) for _ in range(12))
+        fixed = personal_data.fixed_spans(text)
+        expected = []
+        for kind, pattern in personal_data.LOOSE.items():
+            for m in pattern.finditer(text):
+                if kind == "card" and not personal_data.luhn("".join(c for c in m[0] if c not in " -")):
+                    continue
+                if all(m.end() <= a or b <= m.start() for a, _, b in fixed + expected):
+                    expected.append((m.start(), personal_data.KINDS.index(kind), m.end()))
+        found = personal_data.proposed_spans(text, fixed)
+        assert set(found) <= set(expected) and all(personal_data.KINDS[k] == "email" for _, k, _ in set(expected) - set(found))

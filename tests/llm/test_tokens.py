@@ -137,3 +137,19 @@ def test_assigned_values_of_any_form_are_candidates(spark):
     found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.word, r.value) for r in found) == [
         (1, 1, "Summer2024!"), (2, 2, "correct horse battery"), (2, 7, "hunter"), (3, 0, "ab"), (3, 0, "c,d"), (5, 2, "0123456789abcdef0123")]
+
+
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    texts = ["the first"] * 900 + ["the second"] * 400 + ["the third"] * 2500 + [f"text {i}" for i in range(2200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = sharding.shard_documents(docs, Workspace(spark, "test"), shards=6, bundles=64).toPandas()
+    shards = rows.groupby(rows.doc_id.map(lambda i: texts[i])).shard.nunique()
+    assert (shards["the first"], shards["the second"]) == (1, 1) and 2 <= shards["the third"] <= 4
+    assert rows.groupby("shard")["size"].sum().max() < 1.05 * rows.groupby("shard")["size"].sum().min()
+
+
+def test_no_documents_have_no_secrets(spark, tmp_path):
+    from tidewater.llm import secret_findings
+
+    spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert secret_findings.document_secrets(spark, str(tmp_path)).count() == 0

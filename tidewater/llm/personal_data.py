@@ -20,6 +20,7 @@ decides on the proposed spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -94,15 +95,26 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def proposed_spans(text: str, fixed: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Spans of the looser patterns that touch no fixed span."""
+    """Spans of the looser patterns that overlap no fixed span and none found before."""
     out = []
+    # What is taken so far, as sorted ranges that don't overlap.
+    starts, ends = [], []
+    for a, _, b in sorted(fixed):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     for kind, pattern in LOOSE.items():
         if (kind == "email" and "(" not in text and "[" not in text) or (kind != "email" and not DIGIT.search(text)):
             continue
         for m in pattern.finditer(text):
             if kind == "card" and not luhn(re.sub("[ -]", "", m[0])):
                 continue
-            if all(m.end() <= a or b <= m.start() for a, _, b in fixed + out):
+            i = bisect_left(starts, m.end())
+            if not i or ends[i - 1] <= m.start():
+                starts.insert(i, m.start())
+                ends.insert(i, m.end())
                 out.append((m.start(), KINDS.index(kind), m.end()))
     return out
 

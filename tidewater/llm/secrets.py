@@ -116,7 +116,12 @@ def secret_probability() -> Column:
     return vector_to_array("probability")[1]
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every candidate of every text with its probability and verdict: doc_id, word, run, value, probability, secret."""
-    scored = model.transform(measured(candidates(docs, doc_id, text), dictionary))
+def score(found: DataFrame, model: PipelineModel, dictionary: DataFrame) -> DataFrame:
+    """Candidates with their probability and verdict: doc_id, word, run, value, probability, secret."""
+    scored = model.transform(measured(found, dictionary))
     return scored.select("doc_id", "word", "run", "value", secret_probability().alias("probability"), (F.col("prediction") == 1).alias("secret"))
+
+
+def find_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every candidate of every text, scored. Repeated rows are scored each."""
+    return score(candidates(docs, doc_id, text), model, dictionary)

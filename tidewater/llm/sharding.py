@@ -1,6 +1,7 @@
 """Shards of near equal bytes, tokens and rows, by vector bin packing.
 
-Documents with equal text form a group and stay together. Groups are dealt into
+Words stand in for tokens, so no vocabulary is needed; a text without spaces counts
+as one. Documents with equal text form a group and stay together. Groups are dealt into
 a fixed number of bundles by a hash; a bundle's bytes, tokens and rows are its
 size vector. Bundles, and groups too large for a bundle, are placed one by one,
 largest first, in the shard where the dot product of their vector with the
@@ -8,9 +9,8 @@ shard's residual capacity is highest. The number of things placed is bounded, so
 this part is the same small step for any corpus; all else is counted and joined
 by Spark.
 
-A group with more than a quarter of a shard's bytes, tokens or rows cannot stay
-whole without unbalancing the shards. It is split by document into slices of at
-most that share.
+Only a group with more bytes, tokens or rows than a shard has room for is split, by
+document, into as few slices as fit.
 """
 
 from __future__ import annotations
@@ -27,22 +27,23 @@ BUNDLES = 1 << 14
 # Bytes that each row takes besides its text.
 ROW_BYTES = 8
 # How much bytes, tokens and rows count in the dot product; bytes shall be near equal above all.
-WEIGHTS = (8.0, 1.0, 1.0)
+WEIGHTS = (64.0, 1.0, 1.0)
 
 
 def assign(sizes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each row of ``sizes`` (bytes, tokens, rows), by the dot product with what each shard has left.
 
-    All dimensions count in shares of a shard's capacity. Where several shards
-    are equal, the first is taken.
+    All dimensions count in shares of a shard's capacity. A shard that a large group
+    has overfilled with tokens or rows still takes its share of bytes. Where several
+    shards are equal, the first is taken.
     """
     capacity = np.maximum(sizes.sum(axis=0) / shards, 1)
     vectors = sizes / capacity
     weighted = vectors * WEIGHTS
-    left = np.ones((shards, sizes.shape[1]))
+    left, lowest = np.ones((shards, sizes.shape[1])), (-np.inf, 0, 0)
     out = np.zeros(len(sizes), np.int64)
     for i in np.argsort(-vectors.max(axis=1), kind="stable"):
-        best = int(np.argmax(left @ weighted[i]))
+        best = int(np.argmax(np.maximum(left, lowest) @ weighted[i]))
         out[i] = best
         left[best] -= vectors[i]
     return out
@@ -65,10 +66,11 @@ def shard_documents(docs: DataFrame, work: Workspace, shards: int = SHARDS, bund
     if not total[2]:
         return rows.select("doc_id", "size", "n_tokens", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
 
-    # Groups above a quarter of a shard; there are at most 4 * shards of them in each dimension.
+    # Groups above a quarter of a shard are placed by themselves; there are at most 4 * shards of them in each dimension.
     share = F.greatest(*[F.col(c) * float(shards) / max(1, t) for c, t in zip(("b", "t", "r"), total, strict=True)])
     groups = rows.groupBy("same").agg(F.sum("size").alias("b"), F.sum("n_tokens").alias("t"), F.count("*").alias("r"))
-    large = groups.where(share > 0.25).select("same", F.ceil(share / 0.25).alias("slices"), (1 + F.floor(F.col("r") * bundles / total[2])).alias("parts"))
+    slices = F.ceil(share - 1e-9)
+    large = groups.where(share > 0.25).select("same", slices.alias("slices"), (1 + F.floor(F.col("r") * bundles / total[2] / slices)).alias("parts"))
     large = work.stage(large, "large")
     # A unit is placed as a whole; a bundle is what one task numbers.
     slice_ = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("slices"))

@@ -169,7 +169,7 @@ def test_each_run_prints_new_dead_letters_and_then_orders(sf001, tmp_path):
 
     import tidewater
 
-    # The console sink prints from the JVM, so a process of its own is read. The log arrives in two parts.
+    # A process of its own, whose output is read. The log arrives in two parts.
     code = f"""
 from pyspark.sql import SparkSession
 from tidewater.plans import common, ingest

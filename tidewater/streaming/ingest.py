@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.avro_schema import Node
 from tidewater.operators.routing import DLQ, RAW, ZONE_COLUMNS, ingest_transform
 from tidewater.session import concurrent_writers
 from tidewater.sources.files import exists, list_files
-from tidewater.sources.zones import ZONE_SCHEMA
 
 
 def start_stream_ingest(stream: DataFrame, schema: Node, zones_root: str, checkpoint: str, available_now: bool = True, trigger_interval: str | None = None) -> StreamingQuery:
@@ -50,15 +48,14 @@ def run_stream_ingest(spark: SparkSession, stream: DataFrame, schema: Node, zone
 
 
 def print_zones(spark: SparkSession, zones_root: str, after: int = 0, rows: int = 20) -> None:
-    """Print the first dead letters and then the first orders of the files that were stored after a time (epoch milliseconds).
+    """Print a few dead letters and then a few orders of the files that were stored after a time (epoch milliseconds).
 
-    Spark's console sink prints what the ingest stored, so the ingest itself stays exactly once.
+    Only the rows printed are read and sent to the driver; Spark's console sink
+    would send it all rows.
     """
-    schema = T.StructType([*ZONE_SCHEMA.fields, T.StructField("zone", T.StringType())])
-    stored = spark.readStream.schema(schema).parquet(zones_root).where(F.unix_millis("_metadata.file_modification_time") > after)
+    stored = spark.read.parquet(zones_root).where(F.unix_millis("_metadata.file_modification_time") > after)
     for zone in (DLQ, RAW):
-        shown = stored.where(F.col("zone") == zone).select("zone", *ZONE_COLUMNS)
-        shown.writeStream.format("console").option("numRows", rows).trigger(availableNow=True).start().awaitTermination()
+        stored.where(F.col("zone") == zone).select("zone", *ZONE_COLUMNS).show(rows)
 
 
 def last_stored(spark: SparkSession, zones_root: str) -> int:

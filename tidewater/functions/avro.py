@@ -19,7 +19,6 @@ duplicates them into several expressions, which would decode twice.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -27,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidewater.operators.avro_codec import (
-    EncodeError, Incompatible, Malformed, compile_reader, compile_writer, decode, decode_with_end,
+    EncodeError, Incompatible, Malformed, column_of, fields_reader, read_body, value_reader, write_value,
 )
-from tidewater.operators.avro_schema import Node, parse_schema, spark_type, to_json
+from tidewater.operators.avro_schema import Node, spark_type, to_json
 from tidewater.session import ship_package
 
 BACKEND_CONF = "tidewater.avro.backend"
@@ -57,17 +56,6 @@ def native_available(spark: SparkSession) -> bool:
     return _NATIVE[app]
 
 
-@lru_cache(maxsize=64)
-def _reader_for(writer_json: str, reader_json: str):
-    """Compile once per Python worker and schema pair."""
-    return compile_reader(parse_schema(writer_json), parse_schema(reader_json))
-
-
-@lru_cache(maxsize=64)
-def _writer_for(schema_json: str):
-    return compile_writer(parse_schema(schema_json))
-
-
 def _body(col: Column, skip: int) -> Column:
     return F.substring(col, skip + 1, 2147483647) if skip else col
 
@@ -82,34 +70,29 @@ def avro_decode(col: Column | str, schema: Node, skip: int = 0, exact: bool = Fa
     """
     c = F.col(col) if isinstance(col, str) else col
     spark = SparkSession.getActiveSession()
-    text = schema_text(schema)
-    reader_text = text if reader is None else schema_text(reader)
+    reader = reader or schema
     if spark is not None and not exact and native_available(spark):
         from pyspark.sql.avro.functions import from_avro
 
-        return from_avro(_body(c, skip), text, {"mode": "PERMISSIVE", "avroSchema": reader_text})
-    out_type = spark_type(schema if reader is None else reader)
+        options = {"mode": "PERMISSIVE", "avroSchema": schema_text(reader)}
+        return from_avro(_body(c, skip), schema_text(schema), options)
+    out_type = spark_type(reader)
     arrow_type = to_arrow_type(out_type)
     if spark is not None:
         ship_package(spark)
 
     def decode_batch(values: pa.Array) -> pa.Array:
-        fn = _reader_for(text, reader_text)
-        out = []
-        append = out.append
-        for v in values.to_pylist():
-            if v is None or len(v) < skip:
-                append(None)
+        column = column_of(reader)
+        read = value_reader(schema, column)
+        for body in values.to_pylist():
+            if body is None or len(body) < skip:
+                column.add(None)
                 continue
             try:
-                if exact:
-                    value, end = decode_with_end(fn, v, skip)
-                    append(value if end == len(v) else None)
-                else:
-                    append(decode(fn, v, skip))
+                read_body(read, column, body, skip, exact)
             except (Malformed, Incompatible):
-                append(None)
-        return pa.array(out, type=arrow_type)
+                pass  # the column holds a null
+        return column.array(arrow_type)
 
     return F.arrow_udf(decode_batch, out_type).asNondeterministic()(c)
 
@@ -118,23 +101,23 @@ def avro_decode_by_id(
     value: Column | str,
     schema_id: Column | str,
     error: Column | str,
-    specs: dict[int, tuple[str, str]],
+    writers: dict[int, Node],
     reader: Node,
-    unwrap_pos: dict[int, int] | None = None,
+    unwrap: dict[int, str] | None = None,
     header_bytes: int = 5,
 ) -> Column:
     """``struct<error, decoded>``: each body decoded with its writer schema resolved to ``reader``.
 
-    ``specs`` maps a writer schema id to (writer schema text, reader schema
-    text); rows whose ``error`` is already set are not decoded. A body that is
+    ``writers`` maps the schema ids that ``reader`` can read to their schemas;
+    rows whose ``error`` is already set are not decoded. A body that is
     not one datum of its writer gets error ``malformed``; a union branch the
-    reader cannot read gets ``incompatible_schema``. ``unwrap_pos`` keeps one
-    top-level field of the decoded record for the given ids.
+    reader cannot read gets ``incompatible_schema``. ``unwrap`` names, for some
+    ids, the field of the written record that holds the value for ``reader``.
     """
     from tidewater.functions.envelope import INCOMPATIBLE_SCHEMA, MALFORMED
 
     v, sid, err = (F.col(x) if isinstance(x, str) else x for x in (value, schema_id, error))
-    unwrap_pos = unwrap_pos or {}
+    unwrap = unwrap or {}
     out_type = spark_type(reader)
     spark = SparkSession.getActiveSession()
     if spark is not None and native_available(spark):
@@ -142,10 +125,11 @@ def avro_decode_by_id(
 
         body = _body(v, header_bytes)
         decoded = F.lit(None).cast(out_type)
-        for i, (w, r) in specs.items():
-            one = from_avro(body, w, {"mode": "PERMISSIVE", "avroSchema": r})
-            if i in unwrap_pos:
-                one = one.getField(json.loads(r)["fields"][unwrap_pos[i]]["name"])
+        for i, writer in writers.items():
+            read_as = writer if i in unwrap else reader
+            one = from_avro(body, schema_text(writer), {"mode": "PERMISSIVE", "avroSchema": schema_text(read_as)})
+            if i in unwrap:
+                one = one.getField(unwrap[i])
             decoded = F.when(sid == F.lit(i), one).otherwise(decoded)
         decoded = F.when(err.isNull(), decoded)
         final_error = F.when(err.isNotNull(), err).when(decoded.isNull(), F.lit(MALFORMED))
@@ -156,22 +140,23 @@ def avro_decode_by_id(
         ship_package(spark)
 
     def decode_batch(values: pa.Array, ids: pa.Array, errors: pa.Array) -> pa.Array:
-        fns = {i: _reader_for(w, r) for i, (w, r) in specs.items()}
+        column = column_of(reader)
+        readers = {
+            i: fields_reader(writer, {unwrap[i]: column}) if i in unwrap else value_reader(writer, column)
+            for i, writer in writers.items()
+        }
         errs = errors.to_pylist()
-        out = [None] * len(errs)
-        for i, (val, sid_, e) in enumerate(zip(values.to_pylist(), ids.to_pylist(), errs)):
-            if e is not None:
+        for i, (body, writer_id) in enumerate(zip(values.to_pylist(), ids.to_pylist())):
+            if errs[i] is not None:
+                column.add(None)
                 continue
             try:
-                d = decode(fns[sid_], val, header_bytes)
-                out[i] = d[unwrap_pos[sid_]] if sid_ in unwrap_pos else d
+                read_body(readers[writer_id], column, body, header_bytes)
             except Malformed:
                 errs[i] = MALFORMED
             except Incompatible:
                 errs[i] = INCOMPATIBLE_SCHEMA
-        return pa.StructArray.from_arrays(
-            [pa.array(errs, type=pa.string()), pa.array(out, type=arrow_type)], names=["error", "decoded"]
-        )
+        return pa.StructArray.from_arrays([pa.array(errs, pa.string()), column.array(arrow_type)], ["error", "decoded"])
 
     return F.arrow_udf(decode_batch, result_type).asNondeterministic()(v, sid, err)
 
@@ -185,25 +170,23 @@ def avro_encode(col: Column | str, schema: Node, on_error: str = "raise") -> Col
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     c = F.col(col) if isinstance(col, str) else col
-    text = schema_text(schema)
     spark = SparkSession.getActiveSession()
     if spark is not None and on_error == "raise" and native_available(spark):
         from pyspark.sql.avro.functions import to_avro
 
-        return to_avro(c, text)
+        return to_avro(c, schema_text(schema))
     raise_errors = on_error == "raise"
     if spark is not None:
         ship_package(spark)
 
     def encode_batch(values: pa.Array) -> pa.Array:
-        write = _writer_for(text)
         out = []
         for v in values.to_pylist():
             buf = bytearray()
             try:
-                write(buf, v)
+                write_value(buf, schema, v)
                 out.append(bytes(buf))
-            except (EncodeError, TypeError, ValueError) as exc:
+            except EncodeError as exc:
                 if raise_errors:
                     raise EncodeError(f"record breaks the schema: {exc}") from None
                 out.append(None)

@@ -2,8 +2,9 @@
 
 Schemas arrive as JSON text from a registry table. Parsing turns them into a
 small tree of :class:`Node` objects with every named reference replaced by the
-node it names, so the codec never looks names up while it runs. Only the driver
-parses; tasks receive the JSON text and rebuild the same tree once per task.
+node it names, so the codec never looks names up while it runs. The types are those
+of the message schemas: int, long, double, string, records, arrays and unions; others
+are refused when a job is planned.
 """
 
 from __future__ import annotations
@@ -14,15 +15,12 @@ from typing import Any
 
 from pyspark.sql import types as T
 
-PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
-
-# Writer type -> reader types it may be read as (Avro specification, "Schema Resolution").
-PROMOTIONS = {
-    "int": ("long", "float", "double"),
-    "long": ("float", "double"),
-    "float": ("double",),
-    "string": ("bytes",),
-    "bytes": ("string",),
+PRIMITIVES = {
+    "null": T.NullType(),
+    "int": T.IntegerType(),
+    "long": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
 }
 
 
@@ -92,17 +90,17 @@ def _parse(obj: Any, named: dict[str, Node], namespace: str | None) -> Node:
         return Node(kind)
     if kind == "array":
         return Node("array", items=_parse(obj["items"], named, namespace))
-    if kind in ("map", "enum", "fixed"):
-        raise SchemaError(f"{kind} types are not used by the message schemas and are not supported")
-    if kind in ("record", "error"):
+    if kind == "record":
         ns = obj.get("namespace", namespace)
         full = _full_name(obj["name"], ns)
         inner_ns = full.rsplit(".", 1)[0] if "." in full else None
         node = Node("record", name=full)
-        named[full] = node
         for f in obj["fields"]:
+            if isinstance(f.get("default"), dict):
+                raise SchemaError(f"default of field {f['name']!r} is a record")
             ftype = _parse(f["type"], named, inner_ns)
             node.fields.append(Field(f["name"], ftype, "default" in f, f.get("default")))
+        named[full] = node  # known only now, so a record can't hold itself
         return node
     if isinstance(kind, str):
         # A named type written as {"type": "demo.Customer"}.
@@ -175,83 +173,44 @@ def keep_fields(node: Node, paths: list[str]) -> Node:
 # ---------------------------------------------------------------- resolution
 
 
-def _non_null(node: Node) -> list[Node]:
+def members(node: Node) -> list[Node]:
+    """The branches of a union that hold values."""
     return [b for b in node.branches if b.kind != "null"]
 
 
-def matches(writer: Node, reader: Node) -> bool:
-    """True when a writer type may be read as a reader type, ignoring nested fields."""
-    if writer.kind == reader.kind:
-        return writer.kind != "record" or writer.short_name == reader.short_name
-    return reader.kind in PROMOTIONS.get(writer.kind, ())
+def branch_for(writer: Node, reader: Node) -> Node | None:
+    """The reader type that takes values of ``writer``: a union's first fitting branch or the type itself."""
+    for b in reader.branches if reader.kind == "union" else [reader]:
+        if writer.kind == b.kind and (writer.kind != "record" or writer.short_name == b.short_name):
+            return b
+    return None
 
 
-def check_resolvable(writer: Node, reader: Node, _seen: set | None = None) -> None:
-    """Raise :class:`SchemaError` when data written with ``writer`` can never be read as ``reader``."""
-    seen = _seen if _seen is not None else set()
-    key = (id(writer), id(reader))
-    if key in seen:
-        return
-    seen.add(key)
+def resolvable(writer: Node, reader: Node) -> bool:
+    """Whether data written with ``writer`` can be read as ``reader`` (for a writer's union: some of it)."""
     if writer.kind == "union":
-        ok = False
-        for b in writer.branches:
-            try:
-                check_resolvable(b, reader, seen)
-                ok = True
-            except SchemaError:
-                pass
-        if not ok:
-            raise SchemaError("no branch of the writer's union can be read")
-        return
-    if reader.kind == "union":
-        target = next((b for b in reader.branches if matches(writer, b)), None)
-        if target is None:
-            raise SchemaError(f"{writer.kind} matches no branch of the reader's union")
-        check_resolvable(writer, target, seen)
-        return
-    if not matches(writer, reader):
-        raise SchemaError(f"writer {writer.kind} {writer.name or ''} cannot be read as {reader.kind} {reader.name or ''}")
+        return any(resolvable(b, reader) for b in writer.branches)
+    target = branch_for(writer, reader)
+    if target is None:
+        return False
     if writer.kind == "array":
-        check_resolvable(writer.items, reader.items, seen)
-    elif writer.kind == "record":
-        wf = {f.name: f for f in writer.fields}
-        for rf in reader.fields:
-            if rf.name in wf:
-                check_resolvable(wf[rf.name].type, rf.type, seen)
-            elif not rf.has_default:
-                raise SchemaError(f"reader field {rf.name!r} is absent from the writer and has no default")
+        return resolvable(writer.items, target.items)
+    written = {f.name: f.type for f in writer.fields}
+    return all(resolvable(written[f.name], f.type) if f.name in written else f.has_default for f in target.fields)
 
 
 # ------------------------------------------------------------- Spark types
 
 
-def spark_type(node: Node, _depth: int = 0) -> T.DataType:
+def spark_type(node: Node) -> T.DataType:
     """The Spark type a decoded value of ``node`` has, with the conventions of ``from_avro``."""
-    if _depth > 64:
-        raise SchemaError("recursive schemas are not supported")
-    k = node.kind
-    simple = {
-        "null": T.NullType(),
-        "boolean": T.BooleanType(),
-        "int": T.IntegerType(),
-        "long": T.LongType(),
-        "float": T.FloatType(),
-        "double": T.DoubleType(),
-        "bytes": T.BinaryType(),
-        "string": T.StringType(),
-    }
-    if k in simple:
-        return simple[k]
-    if k == "array":
-        return T.ArrayType(spark_type(node.items, _depth + 1), True)
-    if k == "record":
-        return T.StructType([T.StructField(f.name, spark_type(f.type, _depth + 1), True) for f in node.fields])
-    if k == "union":
-        members = _non_null(node)
-        if len(members) == 1:
-            return spark_type(members[0], _depth + 1)
-        return T.StructType(
-            [T.StructField(f"member{i}", spark_type(b, _depth + 1), True) for i, b in enumerate(members)]
-        )
-    raise SchemaError(f"no Spark type for {k}")
+    if node.kind == "array":
+        return T.ArrayType(spark_type(node.items), True)
+    if node.kind == "record":
+        return T.StructType([T.StructField(f.name, spark_type(f.type), True) for f in node.fields])
+    if node.kind == "union":
+        kept = members(node)
+        if len(kept) == 1:
+            return spark_type(kept[0])
+        return T.StructType([T.StructField(f"member{i}", spark_type(b), True) for i, b in enumerate(kept)])
+    return PRIMITIVES[node.kind]

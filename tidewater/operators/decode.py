@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import envelope as E
-from tidewater.functions.avro import avro_decode, avro_decode_by_id, schema_text
+from tidewater.functions.avro import avro_decode, avro_decode_by_id
 from tidewater.operators.avro_schema import Node, keep_fields
 from tidewater.sources.registry import Registry
 
@@ -93,18 +93,12 @@ def decode_by_schema_id(
     readers: dict[int, Node] = {sid: reader_for_id.get(sid, reader) for sid in registry.ids}
     known = registry.ids
     readable = [sid for sid in known if sid in registry.readable_ids(readers[sid])]
-    narrow = {sid: keep_fields(readers[sid], fields) if fields else readers[sid] for sid in readable}
-    specs = {sid: (registry.inlined_json(sid), schema_text(narrow[sid])) for sid in readable}
-    unwrap_pos = {
-        sid: [f.name for f in narrow[sid].fields].index(name)
-        for sid, name in (unwrap_for_id or {}).items()
-        if sid in specs
-    }
     staged = spread_for_python(df).withColumn(id_col, E.header_schema_id(value_col)).withColumn(
         error_col, E.header_error(value_col, known, readable)
     )
     out_reader = keep_fields(reader, fields) if fields else reader
-    result = avro_decode_by_id(value_col, id_col, error_col, specs, out_reader, unwrap_pos, E.HEADER_BYTES)
+    writers = {sid: registry.node(sid) for sid in readable}
+    result = avro_decode_by_id(value_col, id_col, error_col, writers, out_reader, unwrap_for_id, E.HEADER_BYTES)
     out = (
         staged.withColumn("_decoded", result)
         .withColumn(error_col, F.col("_decoded.error"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.avro_schema import Node, SchemaError, check_resolvable, parse_schema, to_json
+from tidewater.operators.avro_schema import Node, SchemaError, parse_schema, resolvable, to_json
 from tidewater.sources import files
 
 
@@ -82,10 +82,10 @@ class Registry:
         out = []
         for sid in self.ids:
             try:
-                check_resolvable(self.node(sid), reader)
-            except SchemaError:
+                if resolvable(self.node(sid), reader):
+                    out.append(sid)
+            except SchemaError:  # not a schema that the codec reads
                 continue
-            out.append(sid)
         return out
 
 

@@ -89,6 +89,34 @@ def test_licence_notices(spark):
     assert 1 - (1 - licenses.SURE**licenses.ROWS) ** licenses.bands() >= 1 - licenses.MISS
 
 
+def test_licence_tags_titles_and_names(spark):
+    cases = [
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Apache-2.0", ["GPL-2.0", "Apache-2.0"]),
+        ("SPDX-License-Identifier:", []),
+        ("The MIT License (MIT)", ["MIT"]),
+        ("This package is licensed under the MIT license.", ["MIT"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-3.0"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", ["LGPL-2.1"]),
+        ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
+        ("CC0 1.0 Universal", ["CC0-1.0"]),
+        ("the license of a general public library, version 3", []),
+        (None, []),
+    ]
+    found = {}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for row in licenses.license_notices(docs).orderBy("doc_id", "start").collect():
+        found.setdefault(row.doc_id, []).append(row.license)
+    assert [found.get(i, []) for i in range(len(cases))] == [names for _, names in cases]
+    assert licenses.license_notices(docs.limit(0)).count() == 0
+
+
+def test_licence_tags_in_a_very_long_text():
+    text = "some words before it\n// SPDX-License-Identifier: MIT\n" * 20_000
+    found = licenses.tags(text)
+    assert len(found) == 20_000 and {text[a:b] for _, a, b, _ in found} == {"MIT"}
+
+
 def test_licence_headers_and_grants():
     texts = {
         "MIT": """Copyright (c) A. Holder. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

@@ -6,6 +6,8 @@ bands of one or two rows the two almost surely agree in a band: at the
 similarity ``SURE`` the probability of a miss is below ``MISS``. What the bands
 retrieve is verified by the exact share of the template's shingles in the window.
 Words of punctuation only, such as the marks that start comment lines, do not count.
+Licence tags of source files (``SPDX-License-Identifier``) are read by a pattern, as
+they are too short to have shingles.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ FREE = "This program is free software: you can redistribute it and/or modify it
 LATER = FREE + "either version {} of the License, or (at your option) any later version."
 ONLY = FREE.replace("GNU {}", "GNU {}, version {},")
 SHORT = "licensed under the GNU {}, version {}"
+TITLE = "GNU {} Version {}"
+VERSION_FIRST = "version {1} of the GNU {0}"
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
@@ -38,7 +43,7 @@ CREATIVE_TEXT = "You accept and agree to be bound by the terms and conditions of
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return tuple(form.format(name, version) for form in (SHORT, LATER, ONLY))
+    return tuple(form.format(name, version) for form in (SHORT, TITLE, VERSION_FIRST, LATER, ONLY))
 
 
 # Public licence notices: the short forms that documents carry, the standard file headers and the grants of licence texts.
@@ -46,21 +51,36 @@ NOTICES = {
     "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
         You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ),
-    "BSD-2-Clause": BSD,
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", BSD),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         BSD + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
         derived from this software without specific prior written permission.""",
+        "BSD 3-Clause License",
+        "3-Clause BSD License",
     ),
     "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying
         documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software""",
     "CC-BY-4.0": ("Licensed under CC BY 4.0", CREATIVE.format("Attribution"), CREATIVE_TEXT.format("Attribution")),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", CREATIVE.format("Attribution-NonCommercial"), CREATIVE_TEXT.format("Attribution-NonCommercial")),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", CREATIVE.format("Attribution-ShareAlike"), CREATIVE_TEXT.format("Attribution-ShareAlike")),
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        "Creative Commons Zero v1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ),
+    "EPL-2.0": (
+        "Eclipse Public License v2.0",
+        "Eclipse Public License v 2.0",
+        "Eclipse Public License 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
     "GPL-1.0": _gnu("General Public License", "1"),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
@@ -75,6 +95,7 @@ NOTICES = {
     ),
     "MIT": (
         "Released under the MIT License",
+        "The MIT License",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
         (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
@@ -97,6 +118,11 @@ SHINGLE = 3
 CONTAINED = 0.8
 SURE, MISS, ROWS = 0.5, 1e-6, 2
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TAG = "SPDX-License-Identifier:"
+# Names joined by AND or OR, each perhaps with an exception after WITH.
+NAME = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+TAGGED = re.compile(rf"{TAG}[ \t]*({NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{NAME})*)")
+TAG_NAME = re.compile(r"(WITH[ \t]+)?\(*\b(?!(?:AND|OR|WITH)\b)([A-Za-z0-9][A-Za-z0-9.-]*)")
 # How many windows get signatures at a time.
 AT_ONCE = 4096
 
@@ -116,6 +142,20 @@ def _hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, object), categorize=False)
 
 
+def tags(text: str) -> list[tuple[str, int, int, float]]:
+    """The licences named in a text's licence tags, as :meth:`Templates.find` gives notices.
+
+    Names lose the endings that say whether later versions are allowed, so that
+    a tag and a notice of one licence have one name.
+    """
+    found = []
+    for tag in TAGGED.finditer(text):
+        for name in TAG_NAME.finditer(text, *tag.span(1)):
+            if not name[1]:  # what follows WITH is an exception, not a licence
+                found.append((re.sub(r"-(only|or-later)$", "", name[2]), *name.span(2), 1.0))
+    return found
+
+
 class Templates:
     """Templates by their MinHash bands."""
 
@@ -188,9 +228,9 @@ class Templates:
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per notice found: doc_id, license, start, end (code points), containment.
+    """One row per notice or licence tag found: doc_id, license, start, end (code points), containment.
 
-    Null and empty texts have none. ``notices`` maps names to one or several
+    Null and empty texts have none, repeated rows each have their own. ``notices`` maps names to one or several
     template texts of at least three words.
     """
     ship_package(docs.sparkSession)
@@ -199,8 +239,10 @@ def license_notices(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] |
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates(notices)
         for batch in batches:
-            batch = batch.filter(pa.array(templates.may_hold(batch.column(1)), pa.bool_()))
-            rows = [(key, *hit) for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for hit in templates.find(value.as_py())]
+            tagged = pc.fill_null(pc.match_substring(batch.column(1), TAG), False)
+            batch = batch.filter(pc.or_(pa.array(templates.may_hold(batch.column(1)), pa.bool_()), tagged))
+            texts = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
+            rows = [(key, *hit) for key, value in texts for hit in templates.find(value.as_py()) + tags(value.as_py())]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "license", "start", "end", "containment"])

@@ -62,3 +62,30 @@ def test_upgraded_topics_hold_the_same_orders(spark, sf001, tmp_path):
         assert r["offset"] == places.get((r["topic"], r["partition"]), 0)
         places[r["topic"], r["partition"]] = r["offset"] + 1
         assert r["value"] is None or bytes(r["value"][:5]) == struct.pack(">bi", 0, 2)
+
+
+def test_misrouted_records_are_published_once_and_only_when_newest(spark, sf001, tmp_path):
+    root = str(tmp_path / "mixed")
+    reg = common.registry(spark, sf001)
+    rows = changes.misrouted_record_rescue(spark, sf001, root).collect()
+    assert {r["record_type"] for r in rows} == {"customer", "product"} and any(r["published"] for r in rows)
+
+    # The same decision by plain loops over all events.
+    mixed = consume.decode_mixed(common.mixed_log(spark, sf001), reg)
+    seen = {}
+    for kind, (id_col, _) in curated.ENTITY_SPECS.items():
+        for e in curated.entity_events(mixed, kind).select(id_col, "timestamp").collect():
+            seen.setdefault((kind, e[0]), []).append(e["timestamp"])
+    for r in rows:
+        who = (r["record_type"], r["record_id"])
+        at = (r["timestamp"], r["topic"], r["partition"], r["offset"])
+        newer = [o for o in rows if (o["record_type"], o["record_id"]) == who and (o["timestamp"], o["topic"], o["partition"], o["offset"]) > at]
+        outdated = newer or any(t >= r["timestamp"] for t in seen.get(who, []))
+        assert r["published"] == (r["record_id"] >= 0 and not outdated), r
+        assert r["key"] == f"{who[0]}{who[1]}"
+
+    log = spark.read.parquet(f"{root}/log")
+    assert sorted(bytes(r["value"]) for r in log.collect()) == sorted(bytes(r["value"]) for r in rows if r["published"])
+    both = common.mixed_log(spark, sf001).unionByName(log)
+    assert both.groupBy("topic", "partition", "offset").agg(F.count_distinct("value").alias("n")).where("n > 1").count() == 0
+    assert changes.misrouted_record_rescue(spark, sf001, root).where("published").count() == 0

@@ -193,3 +193,21 @@ def test_registry_is_read_again_when_its_files_change(spark, tmp_path):
     assert load_registry(spark, path) is load_registry(spark, path)
     spark.createDataFrame(REGISTRY_ROWS[2:], REGISTRY_DDL).write.mode("append").parquet(path)
     assert load_registry(spark, path).ids == [1, 2, 3, 4, 5]
+
+
+def test_new_schemas_are_tried_as_readers_of_their_topics(spark, sf001):
+    from tidewater.plans import common as C
+    from tidewater.plans.consume import reader_schema_trial
+
+    rows = reader_schema_trial(spark, sf001).collect()
+    sizes = {r["topic"]: r["n"] for r in C.order_log(spark, sf001).select("topic", "partition", "offset").distinct()
+             .groupBy("topic").agg(F.count("*").alias("n")).collect()}
+    tried = spark.read.parquet(f"{sf001}/registry_updates.parquet").collect()
+    for t in tried:
+        mine = [r for r in rows if (f"{r['topic']}-value", r["version"], r["reader_id"]) == (t["subject"], t["version"], t["schema_id"])]
+        assert sum(r["n_messages"] for r in mine) == sizes[t["subject"].removesuffix("-value")]
+        # The field that schema 9 renamed has no default, so it reads only its own messages.
+        readable = {r["writer_id"] for r in mine if r["error"] == "ok"}
+        assert readable <= ({9} if t["schema_id"] == 9 else {1, 2, 7})
+        assert all((r["writer_id"] is None) == (r["error"] in ("tombstone", "too_short", "bad_magic")) for r in mine)
+    assert len(rows) == len({(r["topic"], r["version"], r["writer_id"], r["error"]) for r in rows})

@@ -1,4 +1,4 @@
-"""Jobs that bring a topic up to date: changed master data, and old messages in the current schema."""
+"""Jobs that bring a topic up to date: changed master data, records sent to other topics, old messages in the current schema."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tidewater.plans.publish import record_envelope, encode_records, record_orde
 from tidewater.session import work_dir
 from tidewater.sources import files
 from tidewater.sources.log import ENVELOPE_COLUMNS, read_log
-from tidewater.sources.log_sink import append_log, assign_offsets
+from tidewater.sources.log_sink import append_log, assign_offsets, key_partition
 from tidewater.sources.kafka import write_topic
 
 
@@ -76,6 +76,56 @@ def master_change_publish(spark: SparkSession, sf_dir: str, root: str | None = N
         "record_type", "record_id", "change", F.col("key_text").alias("key"), "value")
 
 
+def misrouted_records(orders: DataFrame, mixed: DataFrame, reg) -> DataFrame:
+    """Customer and product records among the messages of ``orders``, and whether each is to be ``published`` to ``mixed``.
+
+    A record is left out if its id is negative, if ``mixed`` has an event of its
+    type and id that is as new, deletes included, or if a newer record of that
+    type and id was misrouted too.
+    """
+    place = ["topic", "partition", "offset"]
+    who = ["record_type", "record_id"]
+    record_id = F.coalesce("customer_id", "product_id")
+    found = decode_mixed(orders, reg, keep_value=True).where("record_type is not null").select(
+        *place, "record_type", record_id.alias("record_id"), F.concat("record_type", record_id.cast("string")).alias("key"), "value", "timestamp"
+    ).distinct()
+    decoded = decode_mixed(mixed, reg)
+    events = [entity_events(decoded, kind).select(F.lit(kind).alias("record_type"), F.col(id_col).alias("record_id"), "timestamp")
+              for kind, (id_col, _) in ENTITY_SPECS.items()]
+    known = events[0].unionByName(events[1]).groupBy(*who).agg(F.max("timestamp").alias("known"))
+    # The newest record of each id is looked up by its place in the log, so an id sent often makes no hot group.
+    newest = found.groupBy(*who).agg(F.max(F.struct("timestamp", *place)).alias("last")).join(known, who, "left")
+    wanted = newest.where("record_id >= 0 and (known is null or known < last.timestamp)").select("last.*").select(*place, F.lit(True).alias("wanted"))
+    return found.join(wanted, place, "left").withColumn("published", F.coalesce("wanted", F.lit(False))).drop("wanted")
+
+
+def misrouted_record_rescue(spark: SparkSession, sf_dir: str, root: str | None = None, topic: str = "shop.mixed") -> DataFrame:
+    """Publish customer and product records that were sent to the order topics to the mixed topic, unless it holds newer data.
+
+    The topic is the given log and what earlier runs appended under ``root`` (a
+    new folder by default), so a second run publishes nothing. Returns every
+    misrouted record with its place in the order log.
+    """
+    root = root or work_dir(spark, "misrouted_record_rescue")
+    run = work_dir(spark, "misrouted_record_rescue_run")
+    mixed = C.mixed_log(spark, sf_dir)
+    if files.exists(spark, f"{root}/log"):
+        mixed = mixed.unionByName(read_log(spark, f"{root}/log"))
+    misrouted_records(C.order_log(spark, sf_dir), mixed, C.registry(spark, sf_dir)).write.parquet(f"{run}/records")
+    records = spark.read.parquet(f"{run}/records")
+
+    ends = mixed.where(F.col("topic") == topic).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    n_partitions = (mixed.where(F.col("topic") == topic).agg(F.max("partition")).first()[0] or 0) + 1
+    rank = F.when(F.col("record_type") == "customer", 0).otherwise(1)
+    key = F.col("key").cast("binary")
+    messages = records.where("published").select(
+        F.lit(topic).alias("topic"), key_partition(key, n_partitions).alias("partition"), key.alias("key"), "value", "timestamp",
+        F.lit(0).alias("timestampType"), record_order(rank, F.col("record_id")).alias("_order"))
+    assign_offsets(messages, "_order", start=ends).write.parquet(f"{run}/messages")
+    append_log(spark.read.parquet(f"{run}/messages"), f"{root}/log")
+    return records
+
+
 def upgraded_messages(log: DataFrame, reg, schema_id: int = C.ORDERS_V2_ID) -> tuple[DataFrame, DataFrame]:
     """The messages of order topics framed anew with one schema, and those that can't be read with their error and bytes.
 

@@ -16,7 +16,7 @@ from tidewater.functions import envelope as E
 from tidewater.operators.avro_schema import Node
 from tidewater.operators.decode import decode_by_schema_id, distinct_messages
 from tidewater.plans import common as C
-from tidewater.sources.registry import Registry
+from tidewater.sources.registry import Registry, load_registry, subject_name
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 ORDER_COLUMNS = ["order_id", "customer", "description", "price", "products"]
@@ -127,10 +127,12 @@ def mixed_reader(reg: Registry) -> tuple[Node, dict[int, Node], dict[int, str]]:
     return union, {C.ALL_TYPES_ID: wrapper}, {C.ALL_TYPES_ID: wrapped_field}
 
 
-def decode_mixed(messages: DataFrame, reg: Registry) -> DataFrame:
+def decode_mixed(messages: DataFrame, reg: Registry, keep_value: bool = False) -> DataFrame:
+    """Typed customer and product records of messages, or their error; ``keep_value`` keeps the bytes as well."""
     union, readers, unwrap = mixed_reader(reg)
     decoded = decode_by_schema_id(
-        messages.select(*MESSAGE_COLUMNS), "value", reg, union, "member", reader_for_id=readers, unwrap_for_id=unwrap
+        messages.select(*MESSAGE_COLUMNS), "value", reg, union, "member", reader_for_id=readers, unwrap_for_id=unwrap,
+        keep_value=keep_value,
     )
     customer = F.col("member.member0")
     product = F.col("member.member1")
@@ -150,6 +152,7 @@ def decode_mixed(messages: DataFrame, reg: Registry) -> DataFrame:
         product["product_id"].alias("product_id"),
         product["product_name"].alias("product_name"),
         product["product_price"].alias("product_price"),
+        *(["value"] if keep_value else []),
     )
 
 
@@ -175,6 +178,43 @@ def decode_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def trial_counts(log: DataFrame, reg: Registry, reader_id: int) -> DataFrame:
+    """Messages per topic, writer schema id and error ('ok' for none) when read with the schema ``reader_id``.
+
+    The order fields are read past and not built, which finds the same errors.
+    """
+    reader = reg.node(reader_id)
+    first = reader.items.fields[0].name
+    decoded = decode_orders(log, reg, reader, keep_value=True, fields=[first])
+    error = F.coalesce("error", F.lit("ok"))
+    # Unsigned, as an id beyond the int range may stand in a header that names no schema.
+    written = F.conv(F.hex(F.substring("value", 2, 4)), 16, 10).cast("bigint")
+    framed = ~error.isin(E.TOMBSTONE, E.TOO_SHORT, E.BAD_MAGIC)
+    messages = decoded.select("topic", "partition", "offset", F.when(framed, written).alias("writer_id"), error.alias("error")).distinct()
+    return messages.groupBy("topic", "writer_id", "error").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def reader_schema_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Read each order topic's whole log with the schemas newly registered for it, before consumers switch to them.
+
+    One row per new schema version, writer schema and error with the number of
+    messages, so that those a new reader would lose can be seen beforehand.
+    """
+    updates = load_registry(spark, C.table(sf_dir, "registry_updates")).rows
+    reg = Registry(C.registry(spark, sf_dir).rows + updates)
+    suffix = subject_name("")
+    tried = [(r.subject.removesuffix(suffix), r.version, r.schema_id) for r in updates if r.subject.endswith(suffix)]
+    versions = spark.createDataFrame(tried, "topic string, version int, reader_id bigint")
+    log = C.order_log(spark, sf_dir)
+    trials = versions.select("topic", "reader_id", F.lit(None).cast("bigint").alias("writer_id"), F.lit("").alias("error"),
+                             F.lit(0).cast("bigint").alias("n_messages")).limit(0)
+    for reader_id in sorted({sid for _, _, sid in tried}):  # one pass over the log for each new schema
+        topics = [topic for topic, _, sid in tried if sid == reader_id]
+        counts = trial_counts(log.where(F.col("topic").isin(topics)), reg, reader_id)
+        trials = trials.unionByName(counts.withColumn("reader_id", F.lit(reader_id).cast("bigint")))
+    return versions.join(trials, ["topic", "reader_id"]).select("topic", "version", "reader_id", "writer_id", "error", "n_messages")
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per product line of each order, ``line_index`` from 0; orders without products give none."""
     present = orders.schema["products"].dataType.elementType.names

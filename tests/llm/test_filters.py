@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,36 @@ def test_classifier_scores_every_row(corpus, spark):
     assert len(rows) == corpus.count() and all(0 <= r.s <= 1 for r in rows)
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up texts: among 30,000 labelled documents only 40 tell that shouting is junk.
+    n = 30_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.expr("if(id % 750 = 1, 'BUY THIS NOW ', 'we read the book ') || id").alias("text"))
+    labels = docs.select("doc_id", F.expr("int(doc_id % 750 != 1)").alias("quality"))
+    ranking = quality_classifier.train(docs, labels)
+    rows = docs.select("doc_id", "text", quality_classifier.score(F.col("text"), ranking).alias("s")).toPandas()
+    assert ((rows.s >= quality_classifier.THRESHOLD) == (rows.doc_id % 750 != 1)).all()
+    known = docs.where(~quality_classifier.held_out(F.col("doc_id"))).toPandas()
+    whole = quality_classifier.fit_ranking(quality_classifier.features(pa.array(known.text)), (known.doc_id % 750 != 1).to_numpy())
+    assert np.allclose(ranking.weights, whole.weights, rtol=1e-3) and ranking.cut == pytest.approx(whole.cut, rel=1e-3)
+
+
+def test_sums_by_score_range_equal_all_pairs():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 8))
+    good = x[:, 0] - x[:, 3] + rng.normal(size=400) > -1
+    weights = quality_classifier.fit_ranking(x, good).weights
+    d = (x[good][:, None] - x[~good][None]).reshape(-1, 8)
+    slope = d.T @ (1 / (1 + np.exp(d @ weights))) / len(d) - 1e-3 * weights * x.std(axis=0) ** 2
+    assert np.abs(slope).max() < 1e-4
+
+
+def test_middle_of_ordered_values(spark):
+    values = [3.0, -1.0, 3.0, 3.0, 1e9, 0.5, 0.5000001]
+    df = spark.createDataFrame([(v,) for v in values], "value double")
+    for k in range(1, len(values)):
+        assert quality_classifier.middle(df, k) == np.mean(sorted(values)[k - 1 : k + 1])
+
+
 # Made-up personal data; the card number is a public test number.
 TEXT = "mail jo.doe@mail.example.com or +1 (555) 010-2345, host 10.0.0.256 or 10.0.0.7, card 4111 1111 1111 1111, not 4111111111111112."
 

@@ -3,15 +3,18 @@
 A good document should outrank a junk one. For pairs of labelled documents the
 probability of that is the logistic function of the difference of their scores,
 and a score is a weighted sum of text features. The weights maximise the
-likelihood of the observed preferences. The cut between good and junk is the
-score quantile at the labelled share of junk; scores are shifted so that the
-quantile lies at ``THRESHOLD``.
+likelihood of all preferences: every labelled good document over every labelled
+junk one. The pairs are never listed. Each step of the fit sums the documents by
+ranges of their score, and the pairs of two ranges share one probability. The cut
+between good and junk is the score quantile at the labelled share of junk; scores
+are shifted so that the quantile lies at ``THRESHOLD``.
 
 Features come from the text alone: never from labels, ids, language or source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.storage import free_name, table
+from tidewater.llm.storage import table
 from tidewater.llm.words import slices, split_words, windows, word_hashes
 from tidewater.session import ship_package
 
 THRESHOLD = 0.3
-# At most so many labelled documents (the first by a hash of their id) and preference pairs train the weights.
-MAX_LABELLED = 20_000
-MAX_PAIRS = 200_000
+# Ranges of the score per standard deviation, in which the fit sums documents.
+RANGES = 64
 FEATURES = ("symbols", "capitals", "digits", "bare_symbols", "stutter", "repeats", "word_length", "log_words")
 
 
@@ -84,28 +86,69 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(shifted, -500, 500)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, penalty: float = 1e-3, seed: int = 7) -> Ranking:
-    """Fit the weights to pairs of a good and a junk document, by Newton's method on the logistic loss.
+def range_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray, width: float) -> np.ndarray:
+    """Sums over the documents of each score range of ``width``, good and junk apart.
 
-    Without documents of both kinds there is nothing to prefer: all scores are
-    then equal and above the threshold.
+    A row has twice the range's number, plus one if good, then the number of
+    documents, the sum of each feature and that of each product of two features.
+    """
+    ranges, at = np.unique(2 * np.floor(x @ weights / width) + good, return_inverse=True)
+    a, b = np.triu_indices(x.shape[1])
+    sums = np.zeros((len(ranges), 1 + x.shape[1] + len(a)))
+    np.add.at(sums, at, np.column_stack([np.ones(len(x)), x, x[:, a] * x[:, b]]))
+    return np.column_stack([ranges, sums])
+
+
+def _means(sums: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of documents, mean features and mean products of features of each row of ``range_sums``."""
+    n, products = sums[:, 1], np.zeros((len(sums), size, size))
+    a, b = np.triu_indices(size)
+    products[:, a, b] = products[:, b, a] = sums[:, 2 + size :] / n[:, None]
+    return n, sums[:, 2 : 2 + size] / n[:, None], products
+
+
+def _fit_weights(summed: Callable[..., np.ndarray], size: int, penalty: float) -> tuple[np.ndarray, int]:
+    """Weights of ``size`` features by Newton's method on the mean logistic loss of all pairs, and the number of junk documents.
+
+    ``summed(centre, spread, weights, width)`` gives the ``range_sums`` of all
+    labelled documents with standardised features. Without documents of both
+    kinds the weights are zeros.
     """
-    if good.all() or not good.any():
-        return Ranking(np.zeros(x.shape[1]), -1.0)
-    rng = np.random.default_rng(seed)
-    n = min(MAX_PAIRS, 50 * len(x))
-    spread = np.maximum(x.std(axis=0), 1e-6)
-    d = (x[rng.choice(np.flatnonzero(good), n)] - x[rng.choice(np.flatnonzero(~good), n)]) / spread
-    w = np.zeros(x.shape[1])
+    whole = summed(np.zeros(size), np.ones(size), np.zeros(size), 1.0)
+    if len(whole) < 2:
+        return np.zeros(size), 0
+    n, means, products = _means(whole, size)
+    centre = n @ means / n.sum()
+    covariance = np.tensordot(n, products, 1) / n.sum() - np.outer(centre, centre)
+    spread = np.maximum(np.sqrt(np.maximum(np.diag(covariance), 0)), 1e-6)
+    covariance /= np.outer(spread, spread)
+    w = np.zeros(size)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(d @ w, -500, 500)))
-        gradient = d.T @ (1 - p) / n - penalty * w
-        step = np.linalg.solve((d * (p * (1 - p))[:, None]).T @ d / n + penalty * np.eye(len(w)), gradient)
+        deviation = np.sqrt(max(w @ covariance @ w, 0))
+        sums = summed(centre, spread, w, deviation / RANGES or 1.0)
+        (n_junk, junk, junk_products), (n_good, good, good_products) = (_means(sums[sums[:, 0] % 2 == kind], size) for kind in (0, 1))
+        p = 1 / (1 + np.exp(-np.clip(np.subtract.outer(good @ w, junk @ w), -500, 500)))
+        wrong = np.outer(n_good / n_good.sum(), n_junk / n_junk.sum()) * (1 - p)
+        curve = wrong * p
+        gradient = wrong.sum(1) @ good - wrong.sum(0) @ junk - penalty * w
+        crossed = good.T @ curve @ junk
+        hessian = np.tensordot(curve.sum(1), good_products, 1) + np.tensordot(curve.sum(0), junk_products, 1) - crossed - crossed.T
+        step = np.linalg.solve(hessian + penalty * np.eye(size), gradient)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3 * max(1, np.abs(w).max()):
             break
-    w /= spread
-    return Ranking(w, float(np.quantile(x @ w, 1 - good.mean(), method="midpoint")))
+    # Rounded, so that the order in which documents were summed doesn't show.
+    return np.round(w, 4) / spread, int(whole[0, 1])
+
+
+def fit_ranking(x: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> Ranking:
+    """Fit the weights to all pairs of a good and a junk document, given their features.
+
+    Without documents of both kinds there is nothing to prefer: all scores are
+    then equal and above the threshold.
+    """
+    weights, n_junk = _fit_weights(lambda centre, spread, w, width: range_sums((x - centre) / spread, good, w, width), x.shape[1], penalty)
+    return Ranking(weights, float(np.sort(x @ weights)[n_junk - 1 : n_junk + 1].mean()) if n_junk else -1.0)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -113,23 +156,59 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Ranking:
-    """Fit a ranking on labelled documents outside the test fifth.
+def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", penalty: float = 1e-3) -> Ranking:
+    """Fit a ranking on all labelled documents outside the test fifth, as ``fit_ranking`` does.
 
-    ``labels`` has ``doc_id`` and ``quality``; null labels are left out. The
-    chosen ids, at most ``MAX_LABELLED``, are sent to every executor, so that
-    only their texts are read into features.
+    ``labels`` has ``doc_id`` and ``quality``; null labels are left out. Texts are
+    turned into features where they are read. Only sums by score range reach the
+    driver.
     """
     ship_package(docs.sparkSession)
-    key, label = free_name(docs, "labelled_id"), free_name(docs, "label")
-    chosen = (labels.where("quality in (0, 1)").where(~held_out(F.col("doc_id")))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(MAX_LABELLED).select(F.col("doc_id").alias(key), F.col("quality").alias(label)))
-    measure = F.arrow_udf(_feature_lists, "array<double>")
-    rows = (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col(key)).select(F.col(key), F.col(label), measure(F.col(text)).alias("x")).toPandas())
-    if not len(rows):
-        return fit_ranking(np.zeros((0, len(FEATURES))), np.zeros(0, bool))
-    rows = rows.sort_values(list(rows.columns[:2]), kind="stable")
-    return fit_ranking(np.stack(rows["x"]), rows[label].to_numpy() == 1)
+    known = labels.where("quality in (0, 1)").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("labelled_id"), (F.col("quality") == 1).alias("good"))
+    measured = docs.select(F.col(doc_id).alias("id"), F.arrow_udf(_feature_lists, "array<double>")(F.col(text)).alias("x"))
+    rows = measured.join(known, F.col("id") == F.col("labelled_id")).select("good", "x").persist()
+    size = len(FEATURES)
+    columns = [f"c{i}" for i in range(2 + size + size * (size + 1) // 2)]
+
+    def summed(centre: np.ndarray, spread: np.ndarray, w: np.ndarray, width: float) -> np.ndarray:
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                good = batch.column("good").to_numpy(zero_copy_only=False)
+                sums = range_sums((_matrix(batch.column("x")) - centre) / spread, good, w, width)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in sums.T], columns)
+
+        parts = rows.mapInArrow(partial, ", ".join(f"{c} double" for c in columns))
+        return parts.groupBy("c0").agg(*[F.sum(c) for c in columns[1:]]).orderBy("c0").toPandas().to_numpy(float)
+
+    try:
+        weights, n_junk = _fit_weights(summed, size, penalty)
+        if not n_junk:
+            return Ranking(weights, -1.0)
+        return Ranking(weights, middle(rows.select(F.arrow_udf(lambda x: pa.array(_matrix(x) @ weights), "double")("x").alias("value")), n_junk))
+    finally:
+        rows.unpersist()
+
+
+def middle(values: DataFrame, k: int) -> float:
+    """The mean of the ``k``-th lowest ``value`` and the next one; there must be more than ``k``.
+
+    Each pass counts the values in a thousand ranges and goes on in the range of the ``k``-th.
+    """
+    value = F.col("value")
+    low, high, n = values.agg(F.min(value), F.max(value), F.count(value)).first()
+    below = 0
+    while low < high:
+        part = F.floor((value - low) / (high - low) * 1000)
+        for _, n, first, last in values.where(value.between(low, high)).groupBy(part).agg(F.count(value), F.min(value).alias("first"), F.max(value)).orderBy("first").collect():
+            if below + n >= k:
+                low, high = first, last
+                break
+            below += n
+    return low if below + n > k else (low + values.where(value > low).agg(F.min(value)).first()[0]) / 2
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), len(FEATURES))
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:

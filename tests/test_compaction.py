@@ -45,3 +45,17 @@ def test_rows_stay_and_files_get_fewer(spark, sf001, tmp_path, monkeypatch):
 def test_files_near_the_target_stay(spark, sf001):
     for r in ingest.raw_zone_compaction(spark, sf001, target_bytes=40_000, batches=2).collect():
         assert 0 < r["n_files_after"] <= r["n_files_before"] and r["n_orders"] <= r["n_rows"]
+
+
+def test_each_new_file_has_its_own_task(spark, sf001, tmp_path):
+    zone = str(tmp_path / "raw")
+    log, reg = common.order_log(spark, sf001), common.registry(spark, sf001)
+    for n in range(4):
+        ingest.append_raw_dates(spark, log.where(F.col("offset") % 4 == n), reg, zone)
+    rows, before = zone_rows(spark, zone), compaction.live_files(spark, zone)
+    target = max(size for _, size in before.values()) * 2 + 2
+    compaction.compact(spark, zone, target)
+    after = compaction.live_files(spark, zone)
+    tasks = [name.rpartition("/")[2].split("-")[1] for name in after]
+    assert len(set(tasks)) == len(tasks) > len({day for day, _ in after.values()})
+    assert zone_rows(spark, zone) == rows

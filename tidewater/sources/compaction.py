@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import concurrent_writers
 from tidewater.sources import files
 from tidewater.sources.tables import current_version
 
@@ -67,10 +69,13 @@ def compact(spark: SparkSession, zone: str, target_bytes: int) -> int:
     replaced = [name for day in slots for name in small[day]]
     used = [int(d.removeprefix("run-")) for d in files.list_dirs(spark, f"{zone}/{COMPACTED}") if d.startswith("run-")]
     run = f"{COMPACTED}/run-{max(used, default=-1) + 1}"
-    share = F.create_map(*[F.lit(x) for pair in slots.items() for x in pair])[F.col(DATE).cast("string")]
+    # Each new file has a task of its own: the dates take consecutive numbers.
+    first = dict(zip(slots, accumulate(slots.values(), initial=0)))
+    of_date = lambda numbers: F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col(DATE).cast("string")]
+    slot = of_date(first) + F.pmod(F.xxhash64("topic", "partition", "offset"), of_date(slots))
     rows = read_files(spark, zone, replaced)
-    dealt = rows.withColumn("_slot", F.pmod(F.xxhash64("topic", "partition", "offset"), share))
-    dealt.repartition(sum(slots.values()), DATE, "_slot").drop("_slot").write.partitionBy(DATE).parquet(f"{zone}/{run}")
+    with concurrent_writers(spark, 1):
+        rows.repartitionById(sum(slots.values()), slot.cast("int")).write.partitionBy(DATE).parquet(f"{zone}/{run}")
 
     n = current_version(spark, f"{zone}/{MANIFEST}")
     made = [re.search(rf"{DATE}=[^/]+/[^/]+$", path)[0] for path, _, _ in files.list_files(spark, f"{zone}/{run}") if path.endswith(".parquet")]

@@ -237,3 +237,9 @@ def test_daily_summary_adds_up_the_hourly_counts(spark, sf001):
         g = got[(r["day"], r["topic"])]
         assert g["n_messages"] == r["n"]
         assert abs(g["approx_accounts"] - r["k"]) <= 0.05 * max(r["k"], 1)
+
+
+def test_daily_summary_keeps_one_sketch_per_day_and_topic(spark, sf001):
+    plan = I.daily_ingest_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
+    assert sketches and not any("offset#" in line.partition("functions=")[0] for line in sketches)

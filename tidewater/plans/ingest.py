@@ -402,16 +402,24 @@ def daily_ingest_summary(spark: SparkSession, sf_dir: str, rsd: float = 0.01) ->
     Applies the ingest's zone rule to each log position once, decoding only
     ``order_id`` and ``price``. Accounts are message keys counted with a
     HyperLogLog sketch (relative error about ``rsd``), which merges map-side.
+    Messages are counted apart, as a distinct count beside it would need a sketch
+    for each message.
     """
     reg = C.registry(spark, sf_dir)
-    rows = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID), with_index=True, fields=["order_id", "price"])
+    log = C.order_log(spark, sf_dir)
+    rows = ingest_transform(log, reg.node(C.ORDERS_V2_ID), with_index=True, fields=["order_id", "price"])
     zoned = rows.distinct()
     raw = F.col("zone") == RAW
     price = F.col("price")
-    return zoned.groupBy(C.utc_date("timestamp").alias("day"), "topic").agg(
-        F.count_distinct("partition", "offset").alias("n_messages"),
+    messages = log.groupBy(C.utc_date("timestamp").alias("sent"), F.col("topic").alias("sent_to")).agg(
+        F.count_distinct("partition", "offset").alias("n_messages")
+    )
+    found = zoned.groupBy(C.utc_date("timestamp").alias("day"), "topic").agg(
         F.count(F.when(raw, F.lit(1))).alias("raw_orders"),
         F.coalesce(F.sum(F.when(raw & C.finite("price"), price)), F.lit(0.0)).alias("revenue"),
         F.count(F.when(F.col("zone") == DLQ, F.lit(1))).alias("dlq_messages"),
         F.approx_count_distinct("key", rsd).alias("approx_accounts"),
     )
+    return found.join(messages, F.col("day").eqNullSafe(F.col("sent")) & F.col("topic").eqNullSafe(F.col("sent_to"))).select(
+        "day", "topic", "n_messages", "raw_orders", "revenue", "dlq_messages", "approx_accounts"
+    )

@@ -243,3 +243,16 @@ def test_daily_summary_keeps_one_sketch_per_day_and_topic(spark, sf001):
     plan = I.daily_ingest_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
     assert sketches and not any("offset#" in line.partition("functions=")[0] for line in sketches)
+
+
+def test_idempotent_ingest_shuffles_messages_once(spark, sf001, monkeypatch):
+    plans, write = [], I.write_batch
+
+    def record(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *where)
+
+    monkeypatch.setattr(I, "write_batch", record)
+    stored = I.idempotent_ingest(spark, sf001)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert stored.count() == stored.dropDuplicates(I.IDEMPOTENT_KEY).count()

@@ -295,10 +295,11 @@ def dlq_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 IDEMPOTENT_KEY = ["topic", "partition", "offset", "order_index"]
 
 
-def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "0") -> DataFrame:
+def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, batch_id: str = "0", distinct: bool = False) -> DataFrame:
     """Store a batch of zone rows under ``root`` in place of its earlier attempts; returns all stored rows.
 
-    Each (topic, partition, offset, order_index) is taken once. Messages that
+    Each (topic, partition, offset, order_index) is taken once; ``distinct`` says
+    that ``rows`` has none twice, which saves a shuffle. Messages that
     another complete batch has stored are left out, judged by their position, so
     overlapping batches double nothing; only batches that can hold one of its
     offsets are read. A rerun of a batch, or a retry after a
@@ -316,18 +317,22 @@ def idempotent_merge(spark: SparkSession, root: str, rows: DataFrame, batch_id:
             low, high = ranges.agg(F.min("low"), F.max("high")).first()
             pos = ["topic", "partition", "offset"]
             rows = rows.join(others.where(F.col("offset").between(low, high)).select(*pos).distinct(), pos, "left_anti").select(*rows.columns)
-    write_batch(rows.dropDuplicates(IDEMPOTENT_KEY), root, batch_id)
+    write_batch(rows if distinct else rows.dropDuplicates(IDEMPOTENT_KEY), root, batch_id)
     stored = read_batches(spark, root)
     return spark.createDataFrame([], rows.schema) if stored is None else stored.select(*rows.columns)
 
 
 def idempotent_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest with the fixed decode so that repeated log rows and reruns never duplicate zone rows."""
+    """Ingest with the fixed decode so that repeated log rows and reruns never duplicate zone rows.
+
+    One message of each position is decoded. Its orders, which repeat the message's
+    bytes, are then distinct and needn't be shuffled again.
+    """
     root = work_dir(spark, "idempotent_ingest")
     reg = C.registry(spark, sf_dir)
-    messages = distinct_messages(C.order_log(spark, sf_dir), *ENVELOPE_COLUMNS)
+    messages = C.order_log(spark, sf_dir).select(*ENVELOPE_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
     rows = ingest_transform(messages, reg.node(C.ORDERS_V2_ID), with_index=True)
-    return idempotent_merge(spark, f"{root}/zones", rows).select(*IDEMPOTENT_COLUMNS)
+    return idempotent_merge(spark, f"{root}/zones", rows, distinct=True).select(*IDEMPOTENT_COLUMNS)
 
 
 IDEMPOTENT_COLUMNS = ["zone"] + ZONE_COLUMNS[:6] + ["order_index"] + ZONE_COLUMNS[6:]

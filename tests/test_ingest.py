@@ -7,6 +7,8 @@ from frames import spark_rows
 from tidewater.operators.routing import ingest_transform
 from tidewater.plans import common as C
 from tidewater.plans import ingest as I
+from tidewater.session import session_conf
+from tidewater.sources import zones
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -245,6 +247,17 @@ def test_daily_summary_keeps_one_sketch_per_day_and_topic(spark, sf001):
     assert sketches and not any("offset#" in line.partition("functions=")[0] for line in sketches)
 
 
+def test_split_zones_are_decoded_in_small_parts(spark, tmp_path):
+    # Three made-up files that count 16 MB each: two fit into 32 MB, all into the usual 128 MB.
+    row = spark.createDataFrame([(None,) * 11], zones.ZONE_SCHEMA).withColumn("zone", F.lit("raw")).coalesce(1)
+    for _ in range(3):
+        row.write.mode("append").parquet(f"{tmp_path}/batch")
+    with session_conf(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        zones.write_split_zones(spark.read.parquet(f"{tmp_path}/batch"), f"{tmp_path}/raw", f"{tmp_path}/dlq")
+    assert len(list((tmp_path / "raw").glob("*.parquet"))) == 2
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 3
+
+
 def test_idempotent_ingest_shuffles_messages_once(spark, sf001, monkeypatch):
     plans, write = [], I.write_batch
 

@@ -254,8 +254,15 @@ def test_split_zones_are_decoded_in_small_parts(spark, tmp_path):
         row.write.mode("append").parquet(f"{tmp_path}/batch")
     with session_conf(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
         zones.write_split_zones(spark.read.parquet(f"{tmp_path}/batch"), f"{tmp_path}/raw", f"{tmp_path}/dlq")
-    assert len(list((tmp_path / "raw").glob("*.parquet"))) == 2
-    assert spark.read.parquet(f"{tmp_path}/raw").count() == 3
+        assert len(list((tmp_path / "raw").glob("*.parquet"))) == 2
+        assert spark.read.parquet(f"{tmp_path}/raw").count() == 3
+        # A retry reads and stores the same small parts again.
+        batch = spark.read.parquet(f"{tmp_path}/batch")
+        with pytest.raises(RuntimeError):
+            zones.write_split_zones(batch, f"{tmp_path}/retried", f"{tmp_path}/dlq", fail_after_raw=True)
+        zones.write_split_zones(batch, f"{tmp_path}/retried", f"{tmp_path}/dlq")
+    assert len(list((tmp_path / "retried").glob("*.parquet"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/retried").count() == 6
 
 
 def test_idempotent_ingest_shuffles_messages_once(spark, sf001, monkeypatch):

@@ -265,6 +265,20 @@ def test_split_zones_are_decoded_in_small_parts(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/retried").count() == 6
 
 
+def test_a_larger_log_is_decoded_in_more_parts(spark, sf001, tmp_path, monkeypatch):
+    # One file with one row group, which a scan can't divide.
+    C.order_log(spark, sf001).coalesce(1).write.parquet(f"{tmp_path}/tables/order_log.parquet")
+    spark.read.parquet(f"{sf001}/registry_schemas.parquet").write.parquet(f"{tmp_path}/tables/registry_schemas.parquet")
+    monkeypatch.setattr(I, "work_dir", lambda spark, job: f"{tmp_path}/work")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with session_conf(spark, small):
+        stored = spark_rows(I.ingest_retry_duplicates(spark, f"{tmp_path}/tables"))
+    # Three writes of the raw zone, each with more files than the session has cores.
+    assert len(list((tmp_path / "work/raw").glob("*.parquet"))) > 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.undo()
+    assert stored == spark_rows(I.ingest_retry_duplicates(spark, sf001))
+
+
 def test_idempotent_ingest_shuffles_messages_once(spark, sf001, monkeypatch):
     plans, write = [], I.write_batch
 

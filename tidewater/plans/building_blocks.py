@@ -86,7 +86,7 @@ def console_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Print the batch's dead-letter rows, then its accepted rows, while writing both zones; returns both zones."""
     root = work_dir(spark, "console_preview")
     reg = C.registry(spark, sf_dir)
-    zoned = ingest_transform(C.order_log(spark, sf_dir), reg.node(C.ORDERS_V2_ID))
+    zoned = ingest_transform(C.order_log(spark, sf_dir).hint("rebalance"), reg.node(C.ORDERS_V2_ID))
     write_split_zones(zoned, f"{root}/raw", f"{root}/dlq", preview=True)
     return spark.read.parquet(f"{root}/raw").withColumn("zone", F.lit("raw")).unionByName(
         spark.read.parquet(f"{root}/dlq").withColumn("zone", F.lit("dlq"))

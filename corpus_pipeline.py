@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import ngram_join, packing, personal_data, quality_classifier, quality_rules
 from tidewater.llm.storage import Workspace, table
+from tidewater.session import text_batches
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches of documents in Python workers small.
+
+    The limit stays set in the session, as a stage's result is computed after the stage returns.
+    """
+    for name, rows in text_batches(spark).settings.items():
+        spark.conf.set(name, rows)
 
 
 def quality_rule_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,23 +37,27 @@ def quality_classifier_stage(spark: SparkSession, docs: DataFrame, tables_dir: s
     It learns from the raw documents, as the rules have already removed the junk
     that it has to tell from good text.
     """
+    limit_batches(spark)
     ranking = quality_classifier.train(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     return quality_classifier.keep_ranked_documents(docs, ranking)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return ngram_join.drop_near_duplicates(docs)
 
 
 def personal_data_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
+    limit_batches(spark)
     clean = docs.withColumn("text", personal_data.redacted(F.col("text"), personal_data.train_spans(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences."""
+    limit_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
 
 

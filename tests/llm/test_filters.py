@@ -128,3 +128,18 @@ def test_proposed_spans_equal_a_comparison_with_all():
                     expected.append((m.start(), personal_data.KINDS.index(kind), m.end()))
         found = personal_data.proposed_spans(text, fixed)
         assert set(found) <= set(expected) and all(personal_data.KINDS[k] == "email" for _, k, _ in set(expected) - set(found))
+
+
+def test_training_measures_few_texts_at_a_time(spark, monkeypatch):
+    measure = quality_classifier._feature_lists
+
+    def counted(texts):
+        if len(texts) > 2000:
+            raise ValueError(f"{len(texts)} texts at once")
+        return measure(texts)
+
+    monkeypatch.setattr(quality_classifier, "_feature_lists", counted)
+    # Made-up texts: every other one is junk.
+    docs = spark.range(0, 5000, 1, 1).selectExpr("id as doc_id", "if(id % 2 = 0, '## $$ || ##', 'a plain text of words') as text")
+    labels = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    assert np.any(quality_classifier.train(docs, labels).weights != 0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.storage import table
 from tidewater.llm.words import slices, split_words, windows, word_hashes
-from tidewater.session import ship_package
+from tidewater.session import ship_package, text_batches
 
 THRESHOLD = 0.3
 # Ranges of the score per standard deviation, in which the fit sums documents.
@@ -181,10 +181,11 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return parts.groupBy("c0").agg(*[F.sum(c) for c in columns[1:]]).orderBy("c0").toPandas().to_numpy(float)
 
     try:
-        weights, n_junk = _fit_weights(summed, size, penalty)
-        if not n_junk:
-            return Ranking(weights, -1.0)
-        return Ranking(weights, middle(rows.select(F.arrow_udf(lambda x: pa.array(_matrix(x) @ weights), "double")("x").alias("value")), n_junk))
+        with text_batches(docs.sparkSession):
+            weights, n_junk = _fit_weights(summed, size, penalty)
+            if not n_junk:
+                return Ranking(weights, -1.0)
+            return Ranking(weights, middle(rows.select(F.arrow_udf(lambda x: pa.array(_matrix(x) @ weights), "double")("x").alias("value")), n_junk))
     finally:
         rows.unpersist()
 

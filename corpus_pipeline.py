@@ -22,8 +22,8 @@ def limit_batches(spark: SparkSession) -> None:
 
     The limit stays set in the session, as a stage's result is computed after the stage returns.
     """
-    for name, rows in text_batches(spark).settings.items():
-        spark.conf.set(name, rows)
+    for name, limit in text_batches(spark).settings.items():
+        spark.conf.set(name, limit)
 
 
 def quality_rule_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

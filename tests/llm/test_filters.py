@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import personal_data, quality_classifier, quality_rules
+from tidewater.session import text_batches
 
 
 def test_rule_counts_of_odd_texts(corpus):
@@ -143,3 +144,19 @@ def test_training_measures_few_texts_at_a_time(spark, monkeypatch):
     docs = spark.range(0, 5000, 1, 1).selectExpr("id as doc_id", "if(id % 2 = 0, '## $$ || ##', 'a plain text of words') as text")
     labels = spark.range(5000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
     assert np.any(quality_classifier.train(docs, labels).weights != 0)
+
+
+def test_training_scores_each_document_once(spark, monkeypatch):
+    middle, stored = quality_classifier.middle, []
+    monkeypatch.setattr(quality_classifier, "middle", lambda values, k: stored.append(values.is_cached) or middle(values, k))
+    # Made-up texts: every other one is junk.
+    docs = spark.range(200).selectExpr("id as doc_id", "if(id % 2 = 0, '## $$ || ##', 'a plain text of words') as text")
+    quality_classifier.train(docs, spark.range(200).selectExpr("id as doc_id", "cast(id % 2 as int) as quality"))
+    assert stored == [True]
+
+
+def test_long_texts_are_sent_in_small_batches(spark):
+    docs = spark.range(0, 400, 1, 1).selectExpr("repeat('word ', 10000) as text")
+    with text_batches(spark):
+        sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"size": pa.array([b.nbytes])}) for b in batches), "size long").collect()
+    assert sum(s.size for s in sizes) >= 20_000_000 and max(s.size for s in sizes) < 5_000_000

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.components import connected_components
 from tidewater.llm.storage import Workspace, free_name, table
 from tidewater.llm.words import shingle_sets
-from tidewater.session import ship_package
+from tidewater.session import ship_package, text_batches
 
 WIDTH = 5
 # Documents link when SHARED * |A and B| >= ALIKE * |A or B|.
@@ -195,8 +195,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     spark = docs.sparkSession
     ship_package(spark)
-    work = Workspace(spark, "similar_documents")
-    docs = docs.select(doc_id, text)
+    with text_batches(spark):
+        return _placed(docs.select(doc_id, text), doc_id, text, Workspace(spark, "similar_documents"))
+
+
+def _placed(docs: DataFrame, doc_id: str, text: str, work: Workspace) -> DataFrame:
+    """The rows of ``similar_documents``; all steps in Python have run when it returns."""
     signed = work.stage(signatures(docs, doc_id, text, rarity(count_cells(docs, text))), "signed")
     classes = work.stage(signed.where("n > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")), "classes")
     chosen = classes.where("rep is not null").withColumnRenamed("rep", "doc_id")

@@ -180,12 +180,18 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         parts = rows.mapInArrow(partial, ", ".join(f"{c} double" for c in columns))
         return parts.groupBy("c0").agg(*[F.sum(c) for c in columns[1:]]).orderBy("c0").toPandas().to_numpy(float)
 
+    # Features and scores are stored by jobs of their own: a task with two Python steps keeps two workers in memory.
     try:
         with text_batches(docs.sparkSession):
+            rows.count()
             weights, n_junk = _fit_weights(summed, size, penalty)
             if not n_junk:
                 return Ranking(weights, -1.0)
-            return Ranking(weights, middle(rows.select(F.arrow_udf(lambda x: pa.array(_matrix(x) @ weights), "double")("x").alias("value")), n_junk))
+            values = rows.select(F.arrow_udf(lambda x: pa.array(_matrix(x) @ weights), "double")("x").alias("value")).persist()
+            try:
+                return Ranking(weights, middle(values, n_junk))
+            finally:
+                values.unpersist()
     finally:
         rows.unpersist()
 
